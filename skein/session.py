@@ -63,6 +63,25 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``skein`` importable in Python workers (for ``mapInPandas`` steps)
+    by adding a zip of the package to the session once."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="skein-pkg-")
+    archive = shutil.make_archive(os.path.join(stage, "skein"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="skein")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder.
 
