@@ -44,12 +44,12 @@ ACCOUNT_FLAT_SQL = (
 )
 
 # The account id as an integer key: trimmed, optional sign and digits.
-_ACCOUNT_KEY = ("CASE WHEN regexp_full_match(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
+ACCOUNT_KEY_EXPR = ("CASE WHEN regexp_full_match(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
                 "THEN TRY_CAST(regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS BIGINT) END")
 
 # Accounts of the latest poll with their integer key, as the joins see them.
 LATEST_POLL_ACCOUNTS_SQL = (
-    f"SELECT id, latitude, longitude, region, {_ACCOUNT_KEY} AS account_key "
+    f"SELECT id, latitude, longitude, region, {ACCOUNT_KEY_EXPR} AS account_key "
     f"FROM ({ACCOUNT_FLAT_SQL}) WHERE poll_id = (SELECT max(poll_id) FROM account_feed)"
 )
 
