@@ -44,7 +44,8 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_write(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite ``path`` with CSV files; values with commas, quotes or line
-    breaks are quoted so they read back unchanged."""
-    (df.write.mode("overwrite").option("header", header)
-       .option("escape", '"').option("quoteAll", False)
-       .option("emptyValue", '""').csv(path))
+    breaks are quoted and surrounding spaces kept, so they read back
+    unchanged (read with ``multiLine`` and ``escape='"'``)."""
+    (df.write.mode("overwrite").option("header", header).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
