@@ -33,20 +33,20 @@ RATE_ENTRIES_SQL = (
     f"FROM ({RATE_FETCHES_SQL}) WHERE outcome = 'ok')"
 )
 
-_RATE = f"CASE WHEN kind IN {_NUMBER} THEN CAST(v AS DOUBLE) END"
+RATE_VALUE_EXPR = f"CASE WHEN kind IN {_NUMBER} THEN CAST(v AS DOUBLE) END"
 
-RATE_ROWS_SQL = f"SELECT doc_id, base_code, currency, {_RATE} AS rate FROM ({RATE_ENTRIES_SQL})"
+RATE_ROWS_SQL = f"SELECT doc_id, base_code, currency, {RATE_VALUE_EXPR} AS rate FROM ({RATE_ENTRIES_SQL})"
 
 RATES_LATEST_SQL = (
     "SELECT base_code, currency, rate, t AS time_last_update_unix FROM ("
-    f"SELECT *, {_RATE} AS rate, row_number() OVER (PARTITION BY base_code, currency "
+    f"SELECT *, {RATE_VALUE_EXPR} AS rate, row_number() OVER (PARTITION BY base_code, currency "
     "ORDER BY t DESC, fetched_at DESC, doc_id DESC) AS rn "
     f"FROM ({RATE_ENTRIES_SQL}) WHERE t IS NOT NULL) WHERE rn = 1"
 )
 
 RATES_HISTORY_MERGE_SQL = (
     "SELECT base_code, t AS time_last_update_unix, currency, rate, doc_id FROM ("
-    f"SELECT *, {_RATE} AS rate, row_number() OVER (PARTITION BY base_code, t, currency "
+    f"SELECT *, {RATE_VALUE_EXPR} AS rate, row_number() OVER (PARTITION BY base_code, t, currency "
     "ORDER BY fetched_at DESC, doc_id DESC) AS rn "
     f"FROM ({RATE_ENTRIES_SQL}) WHERE t IS NOT NULL) WHERE rn = 1"
 )
@@ -61,7 +61,7 @@ RATE_VALUE_QUARANTINE_SQL = (
 
 # Rate rows of each base's most recently fetched ok document.
 RATES_TO_PARQUET_SQL = (
-    f"SELECT base_code, currency, {_RATE} AS rate, t AS time_last_update_unix, doc_id "
+    f"SELECT base_code, currency, {RATE_VALUE_EXPR} AS rate, t AS time_last_update_unix, doc_id "
     f"FROM ({RATE_ENTRIES_SQL}) WHERE doc_id IN ("
     "SELECT doc_id FROM (SELECT doc_id, row_number() OVER (PARTITION BY "
     f"{_BASE} ORDER BY fetched_at DESC, doc_id DESC) AS rn "

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.bytes import decode_long, utf8_text
-from skein.functions.fetch import fetch_error_text, fetch_outcome
+from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
 from skein.operators.dedup import latest_per_key, merge_by_key
 from skein.session import work_dir
@@ -184,17 +184,17 @@ def route_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_per_key(load_requests(spark, tables_dir)).join(keys, "route_key", "left_anti")
 
 
-def enrich_requests(requests: DataFrame, writes: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Serve each distinct request's route length from the cache.
+def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Serve classified, distinct requests given the cache ``hits``
+    (route_key, distance_m) that decode.
 
-    Keys whose current entry decodes are hits. For the rest, requests are
-    fetched in ``order`` until the first ok reply, whose length then fills
-    the cache and serves every later request of that key. Returns the served
-    requests and the new cache entries (one per newly filled key).
+    Hit keys are served from the cache. For the rest, requests are fetched
+    in ``order`` until the first ok reply, whose length then fills the cache
+    and serves every later request of that key. Returns the served requests
+    and the new cache entries (one per newly filled key).
     """
-    c = classify_requests(distinct_requests(requests))
-    hits = decoded_cache(writes).select(F.col("key").alias("route_key"),
-                                        F.col("distance_m").alias("_hit"))
+    c = classified
+    hits = hits.select("route_key", F.col("distance_m").alias("_hit"))
     seq = F.struct(*[F.col(o) for o in order])
     first_ok = (c.where(F.col("outcome") == "ok")
                 .groupBy("route_key")
@@ -203,18 +203,36 @@ def enrich_requests(requests: DataFrame, writes: DataFrame, order: list[str]) ->
                 .join(hits, "route_key", "left_anti"))
     j = c.join(hits, "route_key", "left").join(first_ok, "route_key", "left")
     after_fill = F.col("_first_at").isNotNull() & (seq > F.col("_first_at"))
+    from_cache = F.col("_hit").isNotNull() | after_fill
     served = j.select(
         "request_id", "route_key",
         F.when(F.col("_hit").isNotNull(), F.col("_hit"))
          .when(after_fill, F.col("_fill"))
          .otherwise(F.col("length_m")).alias("distance_m"),
-        F.when(F.col("_hit").isNotNull() | after_fill, "cache").otherwise("fetch").alias("source"),
-        F.when(F.col("_hit").isNotNull() | after_fill, "ok").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(from_cache, "cache").otherwise("fetch").alias("source"),
+        F.when(from_cache, "ok").otherwise(F.col("outcome")).alias("outcome"),
     )
     fills = first_ok.select(F.col("route_key").alias("key"), F.col("_fill").alias("distance_m"))
     return served, fills
 
 
+def enrich_requests(requests: DataFrame, writes: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Serve each distinct request's route length from the cache as of the
+    write log (see ``serve_requests``)."""
+    hits = decoded_cache(writes).select(F.col("key").alias("route_key"), "distance_m")
+    return serve_requests(classify_requests(distinct_requests(requests)), hits, order)
+
+
+def new_cache_writes(fills: DataFrame, writes: DataFrame) -> DataFrame:
+    """Cache writes for newly filled keys: the distance as text bytes, with
+    the next version of the key."""
+    versions = writes.groupBy("key").agg(F.max("version").alias("_v"))
+    return (fills.join(versions, "key", "left")
+            .select("key", F.col("distance_m").cast("string").cast("binary").alias("value"),
+                    (F.coalesce(F.col("_v"), F.lit(0)) + 1).alias("version"),
+                    F.current_timestamp().alias("written_at")))
+
+
 def route_distance_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole route-distance job: requests in order of requested_at, then
     request_id, served from the cache or fetched until the first success,
@@ -223,13 +241,8 @@ def route_distance_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     writes = load_cache_writes(spark, tables_dir)
     served, fills = enrich_requests(load_requests(spark, tables_dir), writes,
                                     ["requested_at", "request_id"])
-    versions = writes.groupBy("key").agg(F.max("version").alias("_v"))
-    new_writes = (fills.join(versions, "key", "left")
-                  .select("key", F.col("distance_m").cast("string").cast("binary").alias("value"),
-                          (F.coalesce(F.col("_v"), F.lit(0)) + 1).alias("version"),
-                          F.current_timestamp().alias("written_at")))
     out = work_dir(spark, "route-enrich")
-    parquet_overwrite(new_writes, f"{out}/cache_writes")
+    parquet_overwrite(new_cache_writes(fills, writes), f"{out}/cache_writes")
     parquet_overwrite(served, f"{out}/served")
     return spark.read.parquet(f"{out}/served")
 

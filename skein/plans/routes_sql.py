@@ -72,23 +72,43 @@ ROUTE_CACHE_MISSES_SQL = (
     "WHERE route_key NOT IN (SELECT key FROM cache_writes)"
 )
 
-ROUTE_DISTANCE_ENRICH_SQL = (
-    "WITH c AS (" + CLASSIFIED_REQUESTS_SQL + "), "
-    "h AS (" + DECODED_CACHE_SQL + "), "
-    "f AS (SELECT route_key, requested_at AS ft, request_id AS fid, length_m AS fill FROM ("
-    "SELECT *, row_number() OVER (PARTITION BY route_key ORDER BY requested_at, request_id) AS rn "
-    "FROM c WHERE outcome = 'ok' AND route_key NOT IN (SELECT key FROM h)) WHERE rn = 1) "
-    "SELECT c.request_id, c.route_key, "
-    "CASE WHEN h.key IS NOT NULL THEN h.distance_m "
-    "WHEN f.ft IS NOT NULL AND (c.requested_at, c.request_id) > (f.ft, f.fid) THEN f.fill "
-    "ELSE c.length_m END AS distance_m, "
-    "CASE WHEN h.key IS NOT NULL OR (f.ft IS NOT NULL AND (c.requested_at, c.request_id) > (f.ft, f.fid)) "
-    "THEN 'cache' ELSE 'fetch' END AS source, "
-    "CASE WHEN h.key IS NOT NULL OR (f.ft IS NOT NULL AND (c.requested_at, c.request_id) > (f.ft, f.fid)) "
-    "THEN 'ok' ELSE c.outcome END AS outcome "
-    "FROM c LEFT JOIN h ON c.route_key = h.key LEFT JOIN f ON c.route_key = f.route_key"
+def enrich_sql(by_time: bool) -> str:
+    """Requests served from the cache or fetched until the first success per
+    key; service order is (requested_at, request_id), or request_id alone."""
+    order = "requested_at, request_id" if by_time else "request_id"
+    after = ("(f.fid IS NOT NULL AND (c.requested_at, c.request_id) > (f.ft, f.fid))" if by_time
+             else "(f.fid IS NOT NULL AND c.request_id > f.fid)")
+    return (
+        "WITH c AS (" + CLASSIFIED_REQUESTS_SQL + "), "
+        "h AS (" + DECODED_CACHE_SQL + "), "
+        "f AS (SELECT route_key, requested_at AS ft, request_id AS fid, length_m AS fill FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY route_key ORDER BY {order}) AS rn "
+        "FROM c WHERE outcome = 'ok' AND route_key NOT IN (SELECT key FROM h)) WHERE rn = 1) "
+        "SELECT c.request_id, c.route_key, "
+        f"CASE WHEN h.key IS NOT NULL THEN h.distance_m WHEN {after} THEN f.fill ELSE c.length_m END AS distance_m, "
+        f"CASE WHEN h.key IS NOT NULL OR {after} THEN 'cache' ELSE 'fetch' END AS source, "
+        f"CASE WHEN h.key IS NOT NULL OR {after} THEN 'ok' ELSE c.outcome END AS outcome "
+        "FROM c LEFT JOIN h ON c.route_key = h.key LEFT JOIN f ON c.route_key = f.route_key"
+    )
+
+
+ROUTE_DISTANCE_ENRICH_SQL = enrich_sql(by_time=True)
+ROUTE_ENRICH_STREAM_SQL = enrich_sql(by_time=False)
+
+# The busiest key's decoded cache entry as of the end of every minute from
+# its first write to the last write of the whole log.
+CACHE_WATCH_SQL = (
+    "WITH k AS (SELECT route_key FROM (" + REQUESTS_PER_KEY_SQL + ") ORDER BY requests DESC, route_key LIMIT 1), "
+    "w AS (SELECT * FROM cache_writes WHERE key = (SELECT route_key FROM k)), "
+    "g AS (SELECT unnest(generate_series(date_trunc('minute', (SELECT min(written_at) FROM w)), "
+    "date_trunc('minute', (SELECT max(written_at) FROM cache_writes)), INTERVAL 1 MINUTE)) AS minute), "
+    "cur AS (SELECT g.minute, (SELECT value FROM w WHERE written_at < g.minute + INTERVAL 1 MINUTE "
+    "ORDER BY version DESC, value DESC NULLS LAST, written_at DESC LIMIT 1) AS value FROM g) "
+    f"SELECT minute, (SELECT route_key FROM k) AS key, {_LONG} AS distance_m "
+    f"FROM (SELECT *, {_TEXT} AS txt FROM cur) WHERE {_LONG} IS NOT NULL"
 )
 
+
 CACHE_REFRESH_PASSES_SQL = (
     "WITH c AS (" + CLASSIFIED_REQUESTS_SQL + "), "
     "h AS (" + DECODED_CACHE_SQL + "), "
