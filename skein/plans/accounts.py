@@ -10,8 +10,8 @@ Scale notes: per-key choices are ``max(struct)`` aggregates combined
 map-side. Poll-to-poll comparison is a full outer equi-join of each poll
 with the previous one (poll ids shifted by one), keyed by (poll, account),
 which spreads evenly. The location history is merged poll by poll, the way
-it runs in production as each poll lands; lineage is cut with
-``checkpoint()`` after every merge.
+it runs in production as each poll lands; each merged history is written to
+the shared work folder and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from skein.functions.ids import decimal_long
 from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_json_object, kind_is_number,
                                   read_json_object, variant_kind)
 from skein.operators.dedup import latest_per_key, merge_by_key
-from skein.plans.care import flatten_accounts, parse_accounts
+from skein.plans.care import located_accounts
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite
+from skein.sinks.files import parquet_overwrite, stage
 from skein.sources.tables import read_table
 
 LOCATION = ["latitude", "longitude", "region"]
@@ -36,7 +36,7 @@ LOCATION = ["latitude", "longitude", "region"]
 def keyed_accounts(feed: DataFrame) -> DataFrame:
     """Flattened accounts with ``account_id`` (integer ids only), one row per
     (poll_id, account_id): the delivery with the greatest landing_id."""
-    flat = flatten_accounts(parse_accounts(feed))
+    flat = located_accounts(feed, extra=("role", "is_active"))
     keyed = flat.withColumn("account_id", decimal_long(F.col("id"))).where(F.col("account_id").isNotNull())
     return latest_per_key(keyed.select("poll_id", "account_id", "landing_id", *LOCATION, "role", "is_active"),
                           ["poll_id", "account_id"], ["landing_id"])
@@ -166,10 +166,12 @@ def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     location; built by merging each poll into the history in turn."""
     feed = load_feed(spark, tables_dir)
     polls = poll_ids(feed)
-    keyed = keyed_accounts(feed).checkpoint()
+    out = work_dir(spark, "location-history")
+    keyed = stage(keyed_accounts(feed).select("poll_id", "account_id", *LOCATION), f"{out}/keyed")
     history = spark.createDataFrame([], HISTORY_SCHEMA)
     for p in polls:
-        history = merge_poll_into_history(history, keyed.where(F.col("poll_id") == p), p).checkpoint()
+        history = stage(merge_poll_into_history(history, keyed.where(F.col("poll_id") == p), p),
+                        f"{out}/history-{p}")
     last = polls[-1] if polls else None
     return history.withColumn("is_current", F.col("to_poll") == F.lit(last))
 

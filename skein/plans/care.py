@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skein.functions.ids import decimal_long
-from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, read_json_object
+from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, read_json_object
 from skein.operators.columns import drop_columns, flatten_nested, keep_columns, prefix_columns
 from skein.sources.tables import read_table
 
@@ -31,6 +32,15 @@ LOCATION_PATHS = {
 }
 # What survives personal-data stripping: the id and the location.
 LOCATED_ACCOUNT_COLUMNS = ["id", "latitude", "longitude", "region"]
+# The part of the declared account schema that the located views read.
+LOCATED_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("address", T.StructType([
+        T.StructField("location", LOCATION_TYPE),
+        T.StructField("region", T.StringType()),
+    ])),
+])
+LOCATED_READ = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 # Audit and personal columns dropped from the role feeds before joining.
 PATIENT_DROP = ["created", "updated", "guardian_phone_number"]
 COUNCILLOR_DROP = ["created", "guardian_phone_number", "updated", "specialization", "description"]
@@ -66,9 +76,21 @@ def strip_personal(flat: DataFrame) -> DataFrame:
     return keep_columns(flat, ["landing_id", "poll_id", *LOCATED_ACCOUNT_COLUMNS])
 
 
-def located_accounts(feed: DataFrame) -> DataFrame:
-    """Accounts reduced to landing_id, poll_id, id and location."""
-    return strip_personal(flatten_accounts(parse_accounts(feed)))
+def located_accounts(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accounts reduced to landing_id, poll_id, id and location, plus the
+    ``extra`` top-level string fields asked for.
+
+    Reads only those fields of the declared schema: values are the same as a
+    full read (a wrongly typed field nulls only itself), and the JSON reader
+    skips every personal field instead of building it.
+    """
+    schema = T.StructType(LOCATED_SCHEMA.fields + [T.StructField(f, T.StringType()) for f in extra])
+    rec = F.from_json(F.col("body"), schema, LOCATED_READ)
+    return feed.select("landing_id", "poll_id", rec["id"].alias("id"),
+                       rec["address"]["location"]["lat"].alias("latitude"),
+                       rec["address"]["location"]["lng"].alias("longitude"),
+                       rec["address"]["region"].alias("region"),
+                       *[rec[f].alias(f) for f in extra])
 
 
 def latest_poll(feed: DataFrame) -> int | None:

@@ -25,7 +25,7 @@ from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
 from skein.operators.dedup import latest_per_key, merge_by_key
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite
+from skein.sinks.files import parquet_overwrite, stage
 from skein.sources.tables import read_table
 
 LENGTH_PATH = "$.routes[0].summary.lengthInMeters"
@@ -254,34 +254,33 @@ def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3)
     does not decode. Pass i tries, for every unresolved key, its next reply
     in order of requested_at, then request_id (one grouped ``min`` per pass,
     combined map-side); a key resolves at its first ok reply. Each pass
-    writes its resolved keys to the cache folder and checkpoints the
-    remaining keys, and the loop stops early when none is left.
+    writes its resolved keys to the cache folder and stages the keys it tried
+    as a table (cutting the lineage), and the loop stops early when none is
+    left.
     """
     writes = load_cache_writes(spark, tables_dir)
     requests = classify_requests(distinct_requests(load_requests(spark, tables_dir)))
     good = decoded_cache(writes).select(F.col("key").alias("route_key"))
     wanted = requests.select("route_key").distinct().join(good, "route_key", "left_anti")
-    replies = (requests.join(wanted, "route_key", "left_semi")
-               .select("route_key", F.struct("requested_at", "request_id").alias("_at"),
-                       "outcome", "length_m")
-               .checkpoint())
     out = work_dir(spark, "cache-refresh")
+    wanted = stage(wanted, f"{out}/wanted")
+    replies = stage(requests.join(wanted, "route_key", "left_semi")
+                    .select("route_key", F.struct("requested_at", "request_id").alias("_at"),
+                            "outcome", "length_m"), f"{out}/replies")
     schema = "route_key string, resolved_pass int, distance_m bigint"
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/resolved")
     pending = wanted.select("route_key", F.lit(None).cast(replies.schema["_at"].dataType).alias("_last"))
-    pending = pending.checkpoint()
     for i in range(1, passes + 1):
         nxt = (replies.join(pending, "route_key")
                .where(F.col("_last").isNull() | (F.col("_at") > F.col("_last")))
                .groupBy("route_key")
                .agg(F.min(F.struct("_at", "outcome", "length_m")).alias("_r"))
                .select("route_key", "_r._at", "_r.outcome", "_r.length_m"))
-        tried = nxt.checkpoint()
+        tried = stage(nxt, f"{out}/tried-{i}")
         (tried.where(F.col("outcome") == "ok")
          .select("route_key", F.lit(i).alias("resolved_pass"), F.col("length_m").alias("distance_m"))
          .write.mode("append").parquet(f"{out}/resolved"))
-        pending = (tried.where(F.col("outcome") != "ok")
-                   .select("route_key", F.col("_at").alias("_last")).checkpoint())
+        pending = tried.where(F.col("outcome") != "ok").select("route_key", F.col("_at").alias("_last"))
         if pending.isEmpty():
             break
     resolved = spark.read.schema(schema).parquet(f"{out}/resolved")

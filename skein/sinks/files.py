@@ -49,3 +49,11 @@ def csv_write(df: DataFrame, path: str, header: bool = True) -> None:
     (df.write.mode("overwrite").option("header", header).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back: one job, and the
+    returned frame's lineage starts at the written files (cheaper than an
+    RDD checkpoint, which computes its input a second time to save it)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
