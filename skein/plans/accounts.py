@@ -25,7 +25,7 @@ from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_js
 from skein.operators.dedup import latest_per_key, merge_by_key
 from skein.plans.care import located_accounts
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite, stage
+from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
 from skein.sources.tables import read_table
 
 LOCATION = ["latitude", "longitude", "region"]
@@ -179,12 +179,13 @@ def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad account records with one reason each. Good accounts and the
     quarantine are written apart; together they equal the input rows."""
-    judged = account_id_reason(load_feed(spark, tables_dir))
+    judged = account_id_reason(load_feed(spark, tables_dir)).select(
+        "landing_id", "poll_id", "reason", "body", "fetched_at")
     out = work_dir(spark, "account-quarantine")
-    parquet_overwrite(judged.where(F.col("reason").isNull()).drop("reason"), f"{out}/accounts")
-    parquet_overwrite(judged.where(F.col("reason").isNotNull()).select("landing_id", "poll_id", "reason", "body"),
-                      f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    write_apart(judged, out, F.col("reason").isNull(), ("accounts", "quarantine"))
+    return read_side(spark, out, "quarantine",
+                     "landing_id bigint, poll_id bigint, reason string, body string, fetched_at timestamp"
+                     ).drop("fetched_at")
 
 
 def account_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from skein.functions.json import is_json_object, kind_is_integer, kind_is_number
 from skein.operators.dedup import latest_per_key, merge_by_key
 from skein.session import work_dir
 from skein.sinks.files import (file_manifest, parquet_compact, parquet_overwrite,
-                               parquet_partitions_replace)
+                               parquet_partitions_replace, read_side, write_apart)
 from skein.sources.tables import read_table
 
 # Envelope fields read as text and as 64-bit integers, in document order.
@@ -97,9 +97,9 @@ def rate_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = classify_rate_fetches(load_rate_docs(spark, tables_dir)).select(
         "doc_id", "url", "status", "outcome", "error")
     out = work_dir(spark, "rate-fetches")
-    parquet_overwrite(c.where(F.col("outcome") == "ok"), f"{out}/good")
-    parquet_overwrite(c.where(F.col("outcome") != "ok"), f"{out}/rejects")
-    return spark.read.parquet(f"{out}/good").unionByName(spark.read.parquet(f"{out}/rejects"))
+    write_apart(c, out, F.col("outcome") == "ok")
+    schema = "doc_id bigint, url string, status int, outcome string, error string"
+    return read_side(spark, out, "good", schema).unionByName(read_side(spark, out, "rejects", schema))
 
 
 def rate_map_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,10 +142,9 @@ def rate_value_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.when(kind != "VOID", F.to_json(F.col("value"))).alias("raw"),
                       rate_value(F.col("value")).alias("rate"))
     out = work_dir(spark, "rate-values")
-    parquet_overwrite(judged.where(F.col("reason").isNull()).select("doc_id", "currency", "rate"),
-                      f"{out}/valid")
-    parquet_overwrite(judged.where(F.col("reason").isNotNull()).drop("rate"), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    write_apart(judged, out, F.col("reason").isNull(), ("valid", "quarantine"))
+    return read_side(spark, out, "quarantine",
+                     "doc_id bigint, currency string, reason string, raw string, rate double").drop("rate")
 
 
 def latest_rates(classified: DataFrame) -> DataFrame:

@@ -25,11 +25,13 @@ from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
 from skein.operators.dedup import latest_per_key, merge_by_key
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite, stage
+from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
 from skein.sources.tables import read_table
 
 LENGTH_PATH = "$.routes[0].summary.lengthInMeters"
 REQUEST_COLUMNS = ["request_id", "requested_at", "route_key", "status", "body", "error"]
+CLASSIFIED_COLUMNS = ["request_id", "route_key", "status", "outcome", "length_m"]
+CLASSIFIED_SCHEMA = "request_id bigint, route_key string, status int, outcome string, length_m bigint"
 
 
 # ---------------------------------------------------------------- operators
@@ -82,12 +84,11 @@ def decoded_cache(writes: DataFrame) -> DataFrame:
 def route_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request classified; ok rows and rejects are written
     apart and returned together (ok plus rejected equal the requests)."""
-    c = classify_requests(distinct_requests(load_requests(spark, tables_dir))).select(
-        "request_id", "route_key", "status", "outcome", "length_m")
+    c = classify_requests(distinct_requests(load_requests(spark, tables_dir))).select(*CLASSIFIED_COLUMNS)
     out = work_dir(spark, "route-fetches")
-    parquet_overwrite(c.where(F.col("outcome") == "ok"), f"{out}/ok")
-    parquet_overwrite(c.where(F.col("outcome") != "ok"), f"{out}/rejects")
-    return spark.read.parquet(f"{out}/ok").unionByName(spark.read.parquet(f"{out}/rejects"))
+    write_apart(c, out, F.col("outcome") == "ok", ("ok", "rejects"))
+    return read_side(spark, out, "ok", CLASSIFIED_SCHEMA).unionByName(
+        read_side(spark, out, "rejects", CLASSIFIED_SCHEMA))
 
 
 def route_length_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,9 +240,14 @@ def route_distance_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     which is cached (failures never are). New entries are written as cache
     writes with the next version of their key."""
     writes = load_cache_writes(spark, tables_dir)
-    served, fills = enrich_requests(load_requests(spark, tables_dir), writes,
-                                    ["requested_at", "request_id"])
     out = work_dir(spark, "route-enrich")
+    # Replies are parsed once; both the per-key first success and the
+    # per-request service read the staged table.
+    classified = stage(classify_requests(distinct_requests(load_requests(spark, tables_dir)))
+                       .select("request_id", "requested_at", "route_key", "outcome", "length_m"),
+                       f"{out}/requests")
+    hits = decoded_cache(writes).select(F.col("key").alias("route_key"), "distance_m")
+    served, fills = serve_requests(classified, hits, ["requested_at", "request_id"])
     parquet_overwrite(new_cache_writes(fills, writes), f"{out}/cache_writes")
     parquet_overwrite(served, f"{out}/served")
     return spark.read.parquet(f"{out}/served")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows per Parquet file when publishing rate tables.
@@ -57,3 +57,18 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     RDD checkpoint, which computes its input a second time to save it)."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_apart(df: DataFrame, path: str, side: Column, sides: tuple[str, str] = ("good", "rejects")) -> None:
+    """Write the rows of ``df`` into two tables under ``path`` in one pass:
+    ``path/<sides[0]>`` where ``side`` is true and ``path/<sides[1]>``
+    otherwise (a partitioned write, so the input is computed once)."""
+    kind = F.when(side, F.lit(sides[0])).otherwise(F.lit(sides[1]))
+    df.withColumn("_side", kind).write.mode("overwrite").partitionBy("_side").parquet(path)
+
+
+def read_side(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """One table written by ``write_apart`` (empty when no row went there);
+    the side is a partition, so only its files are read."""
+    return (spark.read.schema(f"{schema}, _side string").parquet(path)
+            .where(F.col("_side") == name).drop("_side"))
