@@ -7,10 +7,11 @@ patient or councillor to the location of its account.
 
 Scale notes: every step is a projection except the two joins, which are
 equi-joins on a 64-bit key. One account is referenced by far more patients
-than any other; adaptive execution splits that hot partition of the patient
-side (skew join) instead of sending it to one task. The latest poll is found
-with a one-column aggregate, then pushed down to the Parquet scan as a
-literal filter.
+than any other; the joins find such keys with a combined count and spread
+their rows over several tasks (``skein.operators.joins``), and adaptive
+execution can further split skewed partitions. Only the id and location of
+each body are parsed. The latest poll is found with a one-column aggregate,
+then pushed down to the Parquet scan as a literal filter.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from skein.functions.ids import decimal_long
 from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, read_json_object
 from skein.operators.columns import drop_columns, flatten_nested, keep_columns, prefix_columns
+from skein.operators.joins import ROWS_PER_TASK, hot_key_join
 from skein.sources.tables import read_table
 
 # Fields lifted out of the nested address, by output name.
@@ -118,27 +120,29 @@ def trim_councillors(councillors: DataFrame) -> DataFrame:
     return out.select("councilors_id", "councilors_user_id", "fetched_at")
 
 
-def locate_patients(accounts: DataFrame, patients: DataFrame) -> DataFrame:
+def locate_patients(accounts: DataFrame, patients: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join of keyed accounts to trimmed patients on the account key.
 
     Repeated rows on either side multiply; null and unmatched keys vanish.
+    An account referenced by more patients than one task should take has
+    its patients split over several tasks (``hot_key_join``).
     """
-    j = accounts.join(patients, accounts["account_key"] == patients["patients_user_id"], "inner")
+    j = hot_key_join(patients, accounts, "patients_user_id", "account_key", "inner", rows_per_task)
     return j.select(
-        accounts["id"],
-        accounts["latitude"].alias("patients_latitude"),
-        accounts["longitude"].alias("patients_longitude"),
-        accounts["region"].alias("patients_region"),
+        "id",
+        F.col("latitude").alias("patients_latitude"),
+        F.col("longitude").alias("patients_longitude"),
+        F.col("region").alias("patients_region"),
         "patients_id", "patients_user_id", "ward",
     )
 
 
-def locate_councillors(accounts: DataFrame, councillors: DataFrame) -> DataFrame:
+def locate_councillors(accounts: DataFrame, councillors: DataFrame,
+                       rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join of keyed accounts to trimmed councillors; location columns
     stay unprefixed."""
-    j = accounts.join(councillors, accounts["account_key"] == councillors["councilors_user_id"], "inner")
-    return j.select(accounts["id"], "latitude", "longitude", "region",
-                    "councilors_id", "councilors_user_id")
+    j = hot_key_join(councillors, accounts, "councilors_user_id", "account_key", "inner", rows_per_task)
+    return j.select("id", "latitude", "longitude", "region", "councilors_id", "councilors_user_id")
 
 
 def orphans(roles: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from skein.functions.bytes import decode_long, utf8_text
 from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
 from skein.operators.dedup import latest_per_key, merge_by_key
+from skein.operators.joins import hot_key_join
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
 from skein.sources.tables import read_table
@@ -173,10 +174,9 @@ def cache_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_cache_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose key is in the cache, with the current stored entry."""
-    cur = current_cache(load_cache_writes(spark, tables_dir)).select(
-        F.col("key").alias("route_key"), "value", "version")
-    return load_requests(spark, tables_dir).select("request_id", "route_key").join(cur, "route_key").select(
-        "request_id", "route_key", "value", "version")
+    cur = current_cache(load_cache_writes(spark, tables_dir)).select("key", "value", "version")
+    requests = load_requests(spark, tables_dir).select("request_id", "route_key")
+    return hot_key_join(requests, cur, "route_key", "key").select("request_id", "route_key", "value", "version")
 
 
 def route_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

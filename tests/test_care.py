@@ -88,3 +88,19 @@ def test_join_matches_padded_and_signed_ids(spark):
     out = care.locate_patients(accounts, care.trim_patients(patients))
     got = sorted((r.id, r.patients_id) for r in out.collect())
     assert got == [(" 7 ", 1), (" 7 ", 2), ("007", 1), ("007", 2), ("8", 5)]
+
+
+def test_hot_key_join_splits_and_matches_plain_join(spark):
+    from skein.operators.joins import hot_key_join, hot_keys
+
+    # A hot key (7) with many patients, including exact copies, plus cold keys.
+    patients = spark.createDataFrame(
+        [(i, 7, "A") for i in range(40)] + [(1, 7, "A")] * 10 + [(100 + i, i % 3, "B") for i in range(9)]
+        + [(200, None, "C")], "patients_id bigint, patients_user_id bigint, ward string")
+    accounts = spark.createDataFrame([("7", 7), ("007", 7), ("0", 0), ("1", 1), ("x", None)],
+                                     "id string, account_key bigint")
+    assert [tuple(r) for r in hot_keys(patients, "patients_user_id", 5).collect()] == [(7, 10)]
+    split = hot_key_join(patients, accounts, "patients_user_id", "account_key", "inner", 5)
+    plain = patients.join(accounts, patients["patients_user_id"] == accounts["account_key"])
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    assert split.count() == 2 * 50 + 6
