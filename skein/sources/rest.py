@@ -112,3 +112,86 @@ def fetch_rows(df: DataFrame, url: Column, partitions: int | None = None, timeou
 def fill_template(template: Column, placeholder: str, value: Column) -> Column:
     """Replace ``{placeholder}`` in a URL template with a URL-quoted value."""
     return F.replace(template, F.lit("{" + placeholder + "}"), F.url_encode(value))
+
+
+def multi_feed_scan(spark: SparkSession, feeds: dict[str, str], timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Fetch several JSON-array feeds (name -> URL), one task per URL, into
+    (feed, url, failed, record) rows: one row per array element, kept as its
+    JSON text, plus one failed row per feed whose fetch or parse failed."""
+    names = spark.createDataFrame(list(feeds.items()), "feed string, url string")
+    fetched = read_urls(spark, list(feeds.values()), timeout).join(names, "url")
+    elements = F.from_json(F.col("body"), "array<string>")
+    ok = F.coalesce(F.col("status").between(200, 299), F.lit(False)) & elements.isNotNull()
+    good = fetched.where(ok).select("feed", "url", F.lit(False).alias("failed"),
+                                    F.explode(elements).alias("record"))
+    bad = fetched.where(~ok).select("feed", "url", F.lit(True).alias("failed"),
+                                    F.coalesce("error", "body").alias("record"))
+    return good.unionByName(bad)
+
+
+POLL_SCHEMA = "url string, tick bigint, status int, body string, error string"
+
+
+class RestPollStreamReader:
+    """Stream offsets are clock ticks (``interval`` seconds since the epoch),
+    so a restart resumes from the checkpointed tick instead of a counter
+    that would start from zero. Each micro-batch polls every URL once, for
+    the newest tick only: a 'latest' endpoint cannot be replayed for ticks
+    missed while the query was down."""
+
+    def __init__(self, options: dict):
+        self.urls = json.loads(options["urls"])
+        self.interval = float(options.get("interval", 60))
+        self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
+
+    def _now(self) -> int:
+        import time
+
+        return int(time.time() // self.interval)
+
+    def initialOffset(self):
+        return {"tick": self._now() - 1}
+
+    def latestOffset(self):
+        return {"tick": self._now()}
+
+    def partitions(self, start, end):
+        if end["tick"] <= start["tick"]:
+            return []
+        return [RestPartition(json.dumps([u, end["tick"]])) for u in self.urls]
+
+    def read(self, partition):
+        url, tick = json.loads(partition.url)
+        status, body, error = http_get(url, self.timeout)
+        yield (url, tick, status, body, error)
+
+    def commit(self, end):
+        return None
+
+
+class RestPollSource(DataSource):
+    """``spark.readStream.format("rest_poll").option("urls", json_list)
+    .option("interval", seconds).load()``: one poll of every URL per tick."""
+
+    @classmethod
+    def name(cls):
+        return "rest_poll"
+
+    def schema(self):
+        return POLL_SCHEMA
+
+    def streamReader(self, schema):
+        from pyspark.sql.datasource import DataSourceStreamReader
+
+        reader = type("RestPollReader", (RestPollStreamReader, DataSourceStreamReader), {})
+        return reader(self.options)
+
+
+def poll_urls(spark: SparkSession, urls: list[str], interval_seconds: float = 60,
+              timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """A stream of (url, tick, status, body, error): every URL polled once
+    per ``interval_seconds`` tick, each fetch in its own task."""
+    ship_package(spark)
+    spark.dataSource.register(RestPollSource)
+    return (spark.readStream.format("rest_poll").option("urls", json.dumps(list(urls)))
+            .option("interval", str(interval_seconds)).option("timeout", str(timeout)).load())
