@@ -38,6 +38,12 @@ def small_tables():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="skein-case-")

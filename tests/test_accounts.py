@@ -28,11 +28,8 @@ def test_job_matches_sql(spark, tables, name, job, sql):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql_on_odd_tables(spark, name, job, sql):
-    from conftest import data_root
-    import os
-    odd = os.path.join(data_root(), "odd")
-    assert_matches_sql(job(spark, odd), odd, sql)
+def test_job_matches_sql_on_odd_tables(spark, odd_tables, name, job, sql):
+    assert_matches_sql(job(spark, odd_tables), odd_tables, sql)
 
 
 def test_merge_is_idempotent_and_order_free(spark):
