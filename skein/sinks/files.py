@@ -26,8 +26,11 @@ def parquet_compact(df: DataFrame, path: str, writers: int = 1,
 def parquet_partitions_replace(df: DataFrame, path: str, partition_by: str,
                                max_records: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite), so
-    publishing one base or feed leaves the others in place."""
-    (df.repartition(partition_by).write.mode("overwrite")
+    publishing one base or feed leaves the others in place. Each task writes
+    its own rows of every partition (no shuffle by the partition column, so
+    a partition holding most rows is still written by many tasks), and no
+    file exceeds ``max_records`` rows."""
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records)
        .partitionBy(partition_by).parquet(path))
