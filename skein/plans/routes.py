@@ -52,8 +52,11 @@ def reply_length(body) -> F.Column:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; re-delivered copies are identical."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id. Re-delivered copies of a request are identical
+    rows, so a plain ``distinct`` removes them: it runs as a hash aggregate
+    combined map-side, where dropping duplicates by one column would sort
+    the whole log to pick a first row per id."""
+    return requests.distinct()
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def route_request_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_per_key(requests: DataFrame) -> DataFrame:
     """(route_key, requests): distinct request ids per key. The distinct is
     on request_id (even), the count is combined map-side (skew-safe)."""
-    return (requests.select("request_id", "route_key").dropDuplicates(["request_id"])
+    return (requests.select("request_id", "route_key").distinct()
             .groupBy("route_key").agg(F.count(F.lit(1)).alias("requests")))
 
 
