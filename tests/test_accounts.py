@@ -65,6 +65,7 @@ def test_changes_and_runs_with_gap(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Bodies made up for the test, including deliberately broken ones.
     feed = spark.createDataFrame(
         [(1, 1, None, None), (2, 1, None, "[1]"), (3, 1, None, '{"id": "1", "address": {"location": {"lat": "x"}}}'),
          (4, 1, None, '{"email": "a"}'), (5, 1, None, '{"id": "acct-1"}'), (6, 1, None, '{"id": " 12 "}'),

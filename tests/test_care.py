@@ -51,6 +51,7 @@ def _feed(spark, bodies):
 
 
 def test_parse_edge_cases(spark):
+    # Bodies made up for the test, including deliberately broken JSON.
     bodies = [
         json.dumps({"id": 7, "is_active": True, "avatar_url": "x",
                     "address": {"location": {"lat": 3, "lng": 4.5}, "region": " Old Town"}}),

@@ -52,6 +52,7 @@ def test_blob_put_round_trip(spark, tables):
 
 
 def test_size_edges(spark):
+    # File contents made up for the test: real signatures followed by filler.
     rows = [(1, "a.pdf", b"%PDF-" + b" " * n) for n in (0,)] + [
         (2, "a.pdf", b""), (3, "b.pdf", b"%PDF-" + b" " * (1048576 - 5)),
         (4, "c.pdf", b"%PDF-" + b" " * (1048577 - 5)), (5, None, b"%PDF-"), (6, "", b"%PDF-"),

@@ -50,6 +50,7 @@ def test_rate_doc_scan_envelope(spark):
                        "time_last_update_utc": "Wed, 15 Nov 2023 00:00:00 +0000",
                        "time_eol_unix": "soon", "base_code": "USD",
                        "rates": {"USD": 1, "AAA": 3.6725, "BBB": None, "CCC": "n/a", "DDD": -2}})
+    # Fetches made up for the test: failures, an error document, a truncated body.
     docs = spark.createDataFrame(
         [(1, None, "u", 200, body, None), (2, None, "u", 200, '{"result": "error"}', None),
          (3, None, "u", 200, '{"rates": {}}', None), (4, None, "u", None, None, "timeout"),
@@ -122,6 +123,7 @@ def test_decode_edge_bytes(spark):
 
 
 def test_enrich_fetches_until_first_success(spark):
+    # Requests and cache writes made up for the test.
     reqs = spark.createDataFrame(
         [(1, 1, "k", 503, "busy", None), (2, 2, "k", 200, '{"routes": []}', None),
          (3, 3, "k", 200, '{"routes": [{"summary": {"lengthInMeters": 10}}, {"summary": {"lengthInMeters": 1}}]}', None),
