@@ -130,7 +130,9 @@ def route_distinct_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     merged map-side. ``rsd`` 0.01 keeps estimates well inside 5%.
     """
     r = load_requests(spark, tables_dir)
-    return (r.groupBy(F.to_date("requested_at").alias("day"))
+    # The UTC calendar day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("requested_at")) / 86400).cast("int"))
+    return (r.groupBy(day.alias("day"))
             .agg(F.approx_count_distinct("route_key", rsd).cast("double").alias("approx_routes")))
 
 
