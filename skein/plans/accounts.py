@@ -10,8 +10,9 @@ Scale notes: per-key choices are ``max(struct)`` aggregates combined
 map-side. Poll-to-poll comparison is a full outer equi-join of each poll
 with the previous one (poll ids shifted by one), keyed by (poll, account),
 which spreads evenly. The location history is merged poll by poll, the way
-it runs in production as each poll lands; each merged history is written to
-the shared work folder and read back, which cuts the lineage.
+it runs in production as each poll lands: closed runs are appended once and
+only the open runs are rewritten per poll, each round written to the shared
+work folder and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -68,28 +69,35 @@ def poll_changes(keyed: DataFrame, polls: list[int]) -> DataFrame:
 HISTORY_SCHEMA = "account_id bigint, from_poll bigint, to_poll bigint, latitude double, longitude double, region string"
 
 
-def merge_poll_into_history(history: DataFrame, poll: DataFrame, p: int) -> DataFrame:
-    """Merge the accounts of poll ``p`` into the run history.
+def advance_runs(open_runs: DataFrame, poll: DataFrame, p: int) -> tuple[DataFrame, DataFrame]:
+    """Advance the runs open at poll p-1 with the accounts of poll ``p``.
 
-    Runs open at p-1 whose account is present in p with the same location
-    are extended to p; runs whose account changed or vanished stay closed
-    at p-1; changed and new accounts open a run (p, p). Earlier runs pass
-    through untouched.
+    Returns (open, closed): runs whose account is present in p with the same
+    location are extended to p and stay open, as do the new runs (p, p) of
+    changed and new accounts; runs whose account changed or vanished are
+    closed at p-1. Runs that are not open at p-1 must not be passed in.
     """
-    open_runs = history.where(F.col("to_poll") == p - 1).alias("o")
+    o = open_runs.alias("o")
     now = poll.select("account_id", *LOCATION, F.lit(True).alias("_here")).alias("n")
-    j = open_runs.join(now, "account_id", "full_outer")
+    j = o.join(now, "account_id", "full_outer")
     had, has = F.col("o.from_poll").isNotNull(), F.col("n._here").isNotNull()
     same = had & has & same_location("o", "n")
     extended = j.where(same).select("account_id", "o.from_poll", F.lit(p).cast("bigint").alias("to_poll"),
                                     *[F.col(f"o.{c}").alias(c) for c in LOCATION])
-    closed = j.where(had & ~same).select("account_id", "o.from_poll", "o.to_poll",
-                                         *[F.col(f"o.{c}").alias(c) for c in LOCATION])
     opened = j.where(has & ~same).select("account_id", F.lit(p).cast("bigint").alias("from_poll"),
                                          F.lit(p).cast("bigint").alias("to_poll"),
                                          *[F.col(f"n.{c}").alias(c) for c in LOCATION])
+    closed = j.where(had & ~same).select("account_id", "o.from_poll", "o.to_poll",
+                                         *[F.col(f"o.{c}").alias(c) for c in LOCATION])
+    return extended.unionByName(opened), closed
+
+
+def merge_poll_into_history(history: DataFrame, poll: DataFrame, p: int) -> DataFrame:
+    """Merge the accounts of poll ``p`` into a whole run history: runs open
+    at p-1 advance (see ``advance_runs``), earlier runs pass through."""
+    still_open, closed = advance_runs(history.where(F.col("to_poll") == p - 1), poll, p)
     earlier = history.where(F.col("to_poll") != p - 1)
-    return earlier.unionByName(closed).unionByName(extended).unionByName(opened)
+    return earlier.unionByName(closed).unionByName(still_open)
 
 
 def account_id_reason(feed: DataFrame) -> DataFrame:
@@ -168,10 +176,17 @@ def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = poll_ids(feed)
     out = work_dir(spark, "location-history")
     keyed = stage(keyed_accounts(feed).select("poll_id", "account_id", *LOCATION), f"{out}/keyed")
-    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{out}/closed")
+    open_runs = spark.createDataFrame([], HISTORY_SCHEMA)
     for p in polls:
-        history = stage(merge_poll_into_history(history, keyed.where(F.col("poll_id") == p), p),
-                        f"{out}/history-{p}")
+        advancing = open_runs.where(F.col("to_poll") == p - 1)
+        still_open, closed = advance_runs(advancing, keyed.where(F.col("poll_id") == p), p)
+        # Closed runs never change again: append them once; only open runs
+        # are rewritten at each poll.
+        (closed.unionByName(open_runs.where(F.col("to_poll") != p - 1))
+         .write.mode("append").parquet(f"{out}/closed"))
+        open_runs = stage(still_open, f"{out}/open-{p}")
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/closed").unionByName(open_runs)
     last = polls[-1] if polls else None
     return history.withColumn("is_current", F.col("to_poll") == F.lit(last))
 
