@@ -176,17 +176,19 @@ def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = poll_ids(feed)
     out = work_dir(spark, "location-history")
     keyed = stage(keyed_accounts(feed).select("poll_id", "account_id", *LOCATION), f"{out}/keyed")
-    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{out}/closed")
     open_runs = spark.createDataFrame([], HISTORY_SCHEMA)
     for p in polls:
         advancing = open_runs.where(F.col("to_poll") == p - 1)
         still_open, closed = advance_runs(advancing, keyed.where(F.col("poll_id") == p), p)
-        # Closed runs never change again: append them once; only open runs
-        # are rewritten at each poll.
-        (closed.unionByName(open_runs.where(F.col("to_poll") != p - 1))
-         .write.mode("append").parquet(f"{out}/closed"))
-        open_runs = stage(still_open, f"{out}/open-{p}")
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/closed").unionByName(open_runs)
+        # Closed runs never change again: each round writes them once, next
+        # to the runs still open, in one pass; only open runs carry forward.
+        closed = closed.unionByName(open_runs.where(F.col("to_poll") != p - 1))
+        rnd = f"{out}/round-{p}"
+        write_apart(still_open.unionByName(closed), rnd, F.col("to_poll") == F.lit(p), ("open", "closed"))
+        open_runs = read_side(spark, rnd, "open", HISTORY_SCHEMA)
+    history = open_runs
+    for p in polls:
+        history = history.unionByName(read_side(spark, f"{out}/round-{p}", "closed", HISTORY_SCHEMA))
     last = polls[-1] if polls else None
     return history.withColumn("is_current", F.col("to_poll") == F.lit(last))
 
