@@ -9,15 +9,15 @@ to the one with the greatest landing_id.
 Scale notes: per-key choices are ``max(struct)`` aggregates combined
 map-side. Poll-to-poll comparison is a full outer equi-join of each poll
 with the previous one (poll ids shifted by one), keyed by (poll, account),
-which spreads evenly. The location history is merged poll by poll, the way
-it runs in production as each poll lands: closed runs are appended once and
-only the open runs are rewritten per poll, each round written to the shared
-work folder and read back, which cuts the lineage.
+which spreads evenly. The location history up to the previous poll is built
+in one pass with a window per account (at most one row per poll each), and
+the newest poll is merged into it with ``advance_runs``, the step a daily run
+applies to the stored history when a poll lands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.ids import decimal_long
@@ -169,27 +169,42 @@ def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_changes(keyed_accounts(feed), poll_ids(feed))
 
 
+def backfill_runs(keyed: DataFrame) -> DataFrame:
+    """Run history of keyed accounts over all their polls in one pass.
+
+    A run breaks where the account was absent from the previous poll id or
+    its location changed (nulls equal nulls). The window is per account and
+    an account has at most one row per poll, so no window group grows with
+    the size of a poll.
+    """
+    w = Window.partitionBy("account_id").orderBy("poll_id")
+    prev = F.lag(F.struct("poll_id", *LOCATION)).over(w)
+    same = (prev.isNotNull() & (prev["poll_id"] == F.col("poll_id") - 1)
+            & prev["latitude"].eqNullSafe(F.col("latitude")) & prev["longitude"].eqNullSafe(F.col("longitude"))
+            & prev["region"].eqNullSafe(F.col("region")))
+    flagged = keyed.select("account_id", "poll_id", *LOCATION,
+                           F.when(same, 0).otherwise(1).alias("_start"))
+    numbered = flagged.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("account_id", "_run")
+            .agg(F.min("poll_id").alias("from_poll"), F.max("poll_id").alias("to_poll"),
+                 *[F.max(c).alias(c) for c in LOCATION])
+            .select("account_id", "from_poll", "to_poll", *LOCATION))
+
+
 def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per unbroken run of polls in which an account keeps the same
-    location; built by merging each poll into the history in turn."""
+    location. The history up to the previous poll is built in one pass, and
+    the newest poll is merged into it, closing changed runs, as the job does
+    each time a poll lands."""
     feed = load_feed(spark, tables_dir)
     polls = poll_ids(feed)
+    if not polls:
+        return spark.createDataFrame([], f"{HISTORY_SCHEMA}, is_current boolean")
+    last = polls[-1]
     out = work_dir(spark, "location-history")
     keyed = stage(keyed_accounts(feed).select("poll_id", "account_id", *LOCATION), f"{out}/keyed")
-    open_runs = spark.createDataFrame([], HISTORY_SCHEMA)
-    for p in polls:
-        advancing = open_runs.where(F.col("to_poll") == p - 1)
-        still_open, closed = advance_runs(advancing, keyed.where(F.col("poll_id") == p), p)
-        # Closed runs never change again: each round writes them once, next
-        # to the runs still open, in one pass; only open runs carry forward.
-        closed = closed.unionByName(open_runs.where(F.col("to_poll") != p - 1))
-        rnd = f"{out}/round-{p}"
-        write_apart(still_open.unionByName(closed), rnd, F.col("to_poll") == F.lit(p), ("open", "closed"))
-        open_runs = read_side(spark, rnd, "open", HISTORY_SCHEMA)
-    history = open_runs
-    for p in polls:
-        history = history.unionByName(read_side(spark, f"{out}/round-{p}", "closed", HISTORY_SCHEMA))
-    last = polls[-1] if polls else None
+    earlier = backfill_runs(keyed.where(F.col("poll_id") < last))
+    history = merge_poll_into_history(earlier, keyed.where(F.col("poll_id") == last), last)
     return history.withColumn("is_current", F.col("to_poll") == F.lit(last))
 
 

@@ -62,6 +62,7 @@ def test_changes_and_runs_with_gap(spark):
         history = accounts.merge_poll_into_history(history, keyed.where(f"poll_id = {p}"), p)
     runs = sorted((r.account_id, r.from_poll, r.to_poll) for r in history.collect())
     assert runs == [(7, 1, 2), (7, 3, 3), (7, 5, 5), (8, 3, 4)]
+    assert normalize(accounts.backfill_runs(keyed).collect()) == normalize(history.collect())
 
 
 def test_quarantine_reasons(spark):
