@@ -7,7 +7,6 @@ import json
 import os
 
 from oracle import assert_matches_sql, duck, normalize
-from pyspark.sql import functions as F
 
 from skein.operators.snapshot import snapshot_decode, snapshot_encode
 from skein.plans import care_sql, directory, directory_sql
