@@ -74,3 +74,34 @@ def test_enrich_stream_restart_serves_later_requests_from_cache(spark, tables, s
     final = stream_routes.enrich_stream(landing, writes, out, spark)
     _, want = duck(tables, routes_sql.ROUTE_ENRICH_STREAM_SQL)
     assert normalize(final.collect()) == normalize(want)
+
+
+def test_watch_stream_restart_keeps_one_row_per_minute(spark, tables, scratch_dir):
+    writes = spark.read.parquet(os.path.join(tables, "cache_writes.parquet"))
+    secs = F.unix_seconds(F.col("written_at"))
+    mid = writes.select(secs.alias("s")).approxQuantile("s", [0.5], 0.0)[0]
+    stage = os.path.join(scratch_dir, "stage")
+    writes.where(secs <= F.lit(mid)).coalesce(1).write.parquet(os.path.join(stage, "a"))
+    writes.where(secs > F.lit(mid)).coalesce(1).write.parquet(os.path.join(stage, "b"))
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    key = stream_routes.busiest_route_key(spark, tables)
+    _arrive((os.path.join(stage, "a"), os.path.join(landing, "part-1.parquet")), landing)
+    stream_routes.watch_stream(landing, key, out, spark).count()
+    _arrive((os.path.join(stage, "b"), os.path.join(landing, "part-2.parquet")), landing)
+    final = stream_routes.watch_stream(landing, key, out, spark)
+    _, want = duck(tables, routes_sql.CACHE_WATCH_SQL)
+    assert normalize(final.collect()) == normalize(want)
+
+
+def test_upload_stream_restart_stores_each_object_once(spark, tables, scratch_dir):
+    staged = _split(spark, tables, "uploads", "upload_id", os.path.join(scratch_dir, "stage"))
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    store = os.path.join(out, "store")
+    _arrive(staged[0], landing)
+    ingest.intake_uploads(landing, out, store, spark).count()
+    _arrive(staged[1], landing)
+    final = ingest.intake_uploads(landing, out, store, spark)
+    batch = intake.blob_ingest(spark, tables)
+    assert normalize(final.collect()) == normalize(batch.collect())
+    stored = sum(len(fs) for _, _, fs in os.walk(store))
+    assert stored == batch.where("accepted").count()
