@@ -33,3 +33,8 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     ``order`` wins. Applying the same updates again, or in another order,
     gives the same table (the merge is idempotent and commutative)."""
     return latest_per_key(target.unionByName(updates), keys, order)
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty frame with ``df``'s schema: the target of a first merge."""
+    return df.sparkSession.createDataFrame([], df.schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skein.functions.ids import decimal_long
 from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_json_object, kind_is_number,
                                   read_json_object, variant_kind)
-from skein.operators.dedup import latest_per_key, merge_by_key
+from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
 from skein.plans.care import located_accounts
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
@@ -159,7 +159,7 @@ def account_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["account_id", "last_poll", *LOCATION, "role", "is_active", "landing_id"]
     updates = keyed.select(*cols)
     path = work_dir(spark, "accounts-current")
-    parquet_overwrite(merge_by_key(updates.limit(0), updates, ["account_id"], ["last_poll", "landing_id"]), path)
+    parquet_overwrite(merge_by_key(empty_like(updates), updates, ["account_id"], ["last_poll", "landing_id"]), path)
     return spark.read.parquet(path).drop("landing_id")
 
 
@@ -252,5 +252,5 @@ def patient_directory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("latitude").alias("patients_latitude"), F.col("longitude").alias("patients_longitude"),
         F.col("region").alias("patients_region"), "ward", F.col("fetched_at").alias("_as_of"))
     path = work_dir(spark, "patient-directory")
-    parquet_overwrite(merge_by_key(located.limit(0), located, ["patients_id"], ["_as_of"]), path)
+    parquet_overwrite(merge_by_key(empty_like(located), located, ["patients_id"], ["_as_of"]), path)
     return spark.read.parquet(path).select(*DIRECTORY_COLUMNS)

@@ -97,7 +97,7 @@ def availability_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_availability(read_table(spark, tables_dir, "schedule_feed"))
 
 
-def feed_landing(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the five feeds unchanged in one raw table partitioned by feed,
     tagged with each feed's endpoint URL. Reloading a feed replaces only its
     partition (dynamic partition overwrite)."""
@@ -105,13 +105,12 @@ def feed_landing(spark: SparkSession, tables_dir: str, destination: str | None =
     # The endpoint table is fixed (one row per feed), so broadcasting it is
     # bounded whatever the feed sizes.
     raw = landed_feeds(spark, tables_dir).join(F.broadcast(endpoints), "feed", "left")
-    out = destination or work_dir(spark, "raw-feeds")
+    out = work_dir(spark, "raw-feeds")
     parquet_partitions_replace(raw.select(*FEED_COLUMNS), out, "feed")
     return spark.read.parquet(out).select(*FEED_COLUMNS)
 
 
-def account_csv_export(spark: SparkSession, tables_dir: str, poll_id: int | None = None,
-                       destination: str | None = None) -> DataFrame:
+def account_csv_export(spark: SparkSession, tables_dir: str, poll_id: int | None = None) -> DataFrame:
     """One poll's parsed accounts as CSV with a header (address as JSON text),
     read back with every column as text."""
     feed = read_table(spark, tables_dir, "account_feed")
@@ -120,7 +119,7 @@ def account_csv_export(spark: SparkSession, tables_dir: str, poll_id: int | None
     cols = [f.name for f in ACCOUNT_SCHEMA.fields]
     out = rows.select(*[F.to_json(F.col(c), {"ignoreNullFields": "false"}).alias(c) if c == "address" else c
                         for c in cols])
-    path = destination or work_dir(spark, "accounts-csv")
+    path = work_dir(spark, "accounts-csv")
     csv_write(out, path, header=True)
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .schema(", ".join(f"{c} string" for c in cols)).csv(path))

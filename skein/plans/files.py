@@ -13,16 +13,18 @@ from skein.sources.files import csv_inferred_scan
 
 def csv_to_parquet(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Read headerless CSV files with inferred types and replace the Parquet
-    dataset at ``destination`` with them; returns the destination read back."""
+    dataset at ``destination`` with them; returns the destination read back.
+    The destination must be new or written earlier in this run by these
+    sinks: files the job did not make are never removed."""
     parquet_overwrite(csv_inferred_scan(spark, source), destination)
     return spark.read.parquet(destination)
 
 
-def parquet_overwrite_requests(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+def parquet_overwrite_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the whole request log to a Parquet path, then replace it with
     only the requests answered with status 200; returns the path read back
     (no row of the first write survives)."""
-    path = destination or work_dir(spark, "requests-parquet")
+    path = work_dir(spark, "requests-parquet")
     requests = load_requests(spark, tables_dir).select(*REQUEST_COLUMNS)
     parquet_overwrite(requests, path)
     parquet_overwrite(requests.where(F.col("status") == 200), path)

@@ -153,12 +153,12 @@ def upload_object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return u.select("upload_id", upload_key(F.col("upload_id"), F.col("ext")).alias("object_key"))
 
 
-def blob_ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def blob_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole intake job: validate, store accepted files, write the manifest
     and the rejects; one row per upload with its verdict and key."""
     out = work_dir(spark, "intake")
     judged = judge_uploads(load_uploads(spark, tables_dir))
-    return ingest(judged, store_root or f"{out}/store", out)
+    return ingest(judged, f"{out}/store", out)
 
 
 def upload_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

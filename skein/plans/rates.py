@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.fetch import fetch_error_text, fetch_outcome
 from skein.functions.json import is_json_object, kind_is_integer, kind_is_number, variant_kind
-from skein.operators.dedup import latest_per_key, merge_by_key
+from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
 from skein.session import work_dir
 from skein.sinks.files import (file_manifest, parquet_compact, parquet_overwrite,
                                parquet_partitions_replace, read_side, write_apart)
@@ -183,7 +183,7 @@ def rates_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     updates = rates_history(classify_rate_fetches(load_rate_docs(spark, tables_dir)))
     path = work_dir(spark, "rates-history")
-    empty = updates.limit(0)
+    empty = empty_like(updates)
     parquet_overwrite(merge_by_key(empty, updates, HISTORY_KEY, HISTORY_ORDER), f"{path}/v1")
     v1 = spark.read.parquet(f"{path}/v1")
     parquet_overwrite(merge_by_key(v1, updates, HISTORY_KEY, HISTORY_ORDER), f"{path}/v2")
@@ -201,12 +201,12 @@ def published_rates(classified: DataFrame) -> DataFrame:
                        "doc_id")
 
 
-def rates_to_parquet(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+def rates_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole exchange-rate job: classify fetches, record rejects, publish the
     latest table per base as Parquet (each publish replaces that base's
     files, at most 100,000 rows per file) and return the published table."""
     c = classify_rate_fetches(load_rate_docs(spark, tables_dir))
-    out = destination or work_dir(spark, "rates-published")
+    out = work_dir(spark, "rates-published")
     parquet_overwrite(c.where(F.col("outcome") != "ok").select("doc_id", "url", "status", "outcome", "error"),
                       f"{out}/_rejects")
     parquet_partitions_replace(published_rates(c), f"{out}/rates", "base_code")
@@ -223,11 +223,11 @@ def parquet_compact_rates(spark: SparkSession, tables_dir: str, writers: int = 1
     return file_manifest(spark, path).select("file_rows")
 
 
-def object_store_publish(spark: SparkSession, tables_dir: str, uri: str | None = None) -> DataFrame:
+def object_store_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the latest rate tables straight to a URI twice; the second
     publish replaces the first. Returns the manifest of the files now there."""
     table = published_rates(classify_rate_fetches(load_rate_docs(spark, tables_dir)))
-    dest = uri or work_dir(spark, "object-store")
+    dest = work_dir(spark, "object-store")
     parquet_overwrite(table, dest)
     parquet_overwrite(table, dest)
     return file_manifest(spark, dest).select("file_rows")

@@ -23,7 +23,7 @@ from pyspark.sql import Window
 from skein.functions.bytes import decode_long, utf8_text
 from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
-from skein.operators.dedup import latest_per_key, merge_by_key
+from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
 from skein.operators.joins import hot_key_join
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
@@ -164,7 +164,7 @@ def cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     key), upserting into the stored cache and returning it."""
     writes = load_cache_writes(spark, tables_dir).select("key", "value", "version", "written_at")
     path = work_dir(spark, "cache")
-    parquet_overwrite(merge_by_key(writes.limit(0), writes, ["key"], ["version", "value", "written_at"]),
+    parquet_overwrite(merge_by_key(empty_like(writes), writes, ["key"], ["version", "value", "written_at"]),
                       path)
     return spark.read.parquet(path)
 
@@ -279,7 +279,7 @@ def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3)
                     .select("route_key", F.struct("requested_at", "request_id").alias("_at"),
                             "outcome", "length_m"), f"{out}/replies")
     schema = "route_key string, resolved_pass int, distance_m bigint"
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/resolved")
+    parquet_overwrite(spark.createDataFrame([], schema), f"{out}/resolved")
     pending = wanted.select("route_key", F.lit(None).cast(replies.schema["_at"].dataType).alias("_last"))
     for i in range(1, passes + 1):
         nxt = (replies.join(pending, "route_key")

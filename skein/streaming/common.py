@@ -32,7 +32,9 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of the table at ``path``."""
+    """Write this batch's partition of the table at ``path``. Only a retry
+    of the same batch finds the partition present, and then replaces the
+    stream's own output for that batch, never any other file."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
