@@ -14,9 +14,12 @@ from pyarrow import fs as pafs
 
 
 def filesystem(uri: str):
-    """(filesystem, path) for a URI; ``file:`` URIs and bare paths are local."""
+    """(filesystem, path) for a URI; ``file:`` URIs and bare paths are local,
+    and Hadoop's ``s3a://`` is read as ``s3://``."""
     if uri.startswith("file:") or "://" not in uri:
         return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://"):]
     return pafs.FileSystem.from_uri(uri)
 
 

@@ -10,7 +10,10 @@ the other side are replicated once per salt. Keys below the threshold keep
 salt 0 and join exactly as a plain equi-join would.
 
 The salt comes from the row's position in its input partition, so exact
-copies of a row are spread too, and a re-run task assigns the same salts.
+copies of a row are spread too. Correctness does not depend on the salt
+values: every salt of a hot key meets a full copy of that key's rows on the
+other side, so each large-side row joins exactly once whatever salt a
+re-run task gives it.
 """
 
 from __future__ import annotations
