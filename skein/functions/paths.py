@@ -22,6 +22,3 @@ def filesystem(uri: str):
         uri = "s3://" + uri[len("s3a://"):]
     return pafs.FileSystem.from_uri(uri)
 
-
-def join(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])

@@ -20,7 +20,7 @@ from skein.operators.snapshot import snapshot_encode
 from skein.plans import care
 from skein.plans.routes import current_cache, load_cache_writes
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite
+from skein.sinks.files import parquet_overwrite, stage
 from skein.sinks.kv import FileKeyValueStore, kv_publish as publish_entries, kv_read
 from skein.sources.tables import read_table
 
@@ -75,24 +75,27 @@ def care_directory_etl(spark: SparkSession, tables_dir: str, poll_id: int | None
     """Whole care directory job.
 
     Parses the account bodies of the poll (corrupt records are written
-    apart), strips personal columns and lands the located accounts once;
-    joins them to patients and councillors; publishes both tables as
-    decodable snapshots; returns both tables in one shape, tagged by
-    directory. A rerun republishes the same keys and values.
+    apart), strips personal columns before joining, joins the accounts to
+    patients and councillors, publishes both tables as decodable snapshots,
+    and returns both tables in one shape, tagged by directory. A rerun
+    republishes the same keys and values.
     """
     out = work_dir(spark, "care-directory")
     store = store_root or f"{out}/store"
     feed = read_table(spark, tables_dir, "account_feed")
     p = care.latest_poll(feed) if poll_id is None else poll_id
-    parsed = care.parse_accounts(feed.where(F.col("poll_id") == F.lit(p)))
+    # Corrupt records go apart under the full declared schema; the joins
+    # read only the id and location of each account.
+    rows = feed.where(F.col("poll_id") == F.lit(p))
+    parsed = care.parse_accounts(rows)
     parquet_overwrite(parsed.where(F.col("corrupt_record").isNotNull()), f"{out}/corrupt_accounts")
-    located = care.strip_personal(care.flatten_accounts(parsed)).withColumn(
-        "account_key", decimal_long(F.col("id")))
-    parquet_overwrite(located, f"{out}/accounts")
-    accounts = spark.read.parquet(f"{out}/accounts")
-    patients = care.locate_patients(accounts, care.trim_patients(read_table(spark, tables_dir, "patient_feed")))
-    councillors = care.locate_councillors(
-        accounts, care.trim_councillors(read_table(spark, tables_dir, "councillor_feed")))
+    accounts = care.located_accounts(rows).withColumn("account_key", decimal_long(F.col("id")))
+    # Each located table is computed once and feeds both the snapshots and
+    # the returned rows.
+    patients = stage(care.locate_patients(
+        accounts, care.trim_patients(read_table(spark, tables_dir, "patient_feed"))), f"{out}/patients")
+    councillors = stage(care.locate_councillors(
+        accounts, care.trim_councillors(read_table(spark, tables_dir, "councillor_feed"))), f"{out}/councillors")
     client = functools.partial(FileKeyValueStore, store)
     entries = (snapshot_entries(encode_patients(patients), PATIENT_KEY)
                .unionByName(snapshot_entries(encode_councillors(councillors), COUNCILLOR_KEY)))
