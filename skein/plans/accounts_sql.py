@@ -102,3 +102,40 @@ ACCOUNT_FIELD_PROFILE_SQL = " UNION ALL ".join(
     f"FROM ({_FEED_JSON}) WHERE j IS NOT NULL"
     for p, k in ACCOUNT_LEAVES
 )
+
+
+def _text_leaf(path: str) -> str:
+    t = f"json_type(j, '$.{path}')"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '$.{path}') "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN CAST(json_extract(j, '$.{path}') AS VARCHAR) END")
+
+
+def _num_leaf(path: str) -> str:
+    t = f"json_type(j, '$.{path}')"
+    return f"CASE WHEN {t} IN {_NUM} THEN CAST(json_extract(j, '$.{path}') AS DOUBLE) END"
+
+
+_ADDRESS = (
+    "CASE WHEN json_type(j, '$.address') = 'OBJECT' THEN {"
+    f"'address': {_text_leaf('address.address')}, "
+    "'location': CASE WHEN json_type(j, '$.address.location') = 'OBJECT' THEN {"
+    f"'lat': {_num_leaf('address.location.lat')}, 'lng': {_num_leaf('address.location.lng')}"
+    "} END, "
+    f"'placeId': {_text_leaf('address.placeId')}, 'region': {_text_leaf('address.region')}"
+    "} END"
+)
+
+# Every account_feed row under the declared schema, with the corrupt record:
+# the body when unreadable or when a declared field has a wrong JSON kind.
+ACCOUNT_PARSE_SQL = (
+    "SELECT landing_id, poll_id, fetched_at, "
+    + ", ".join(f"{_text_leaf(f)} AS {f}" for f in ["id", "created", "updated", "email", "password",
+                                                      "first_name", "last_name", "gender", "phone_number"])
+    + f", {_ADDRESS} AS address, "
+    + ", ".join(f"{_text_leaf(f)} AS {f}" for f in ["national_identity", "role", "is_active"])
+    + f", CASE WHEN body IS NULL THEN NULL WHEN j IS NULL THEN body WHEN {_ANY_WRONG} THEN body END "
+      "AS corrupt_record "
+      "FROM (SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' "
+      "THEN try_cast(body AS JSON) END AS j FROM account_feed)"
+)

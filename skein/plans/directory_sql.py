@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skein.plans.care_sql import COUNCILLOR_LOCATIONS_SQL, PATIENT_LOCATIONS_SQL
+from skein.plans.routes_sql import CURRENT_CACHE_SQL
 
 CARE_DIRECTORY_ETL_SQL = (
     "SELECT 'patient_data' AS directory, id, patients_latitude AS latitude, patients_longitude AS longitude, "
@@ -19,3 +20,6 @@ SNAPSHOT_DECODE_SQL = (
     "id, patients_latitude, patients_longitude, patients_region, patients_id, patients_user_id, ward "
     f"FROM ({PATIENT_LOCATIONS_SQL})"
 )
+
+# The store after publishing: every current cache entry with a value.
+KV_PUBLISH_SQL = f"SELECT key, value FROM ({CURRENT_CACHE_SQL}) WHERE value IS NOT NULL"

@@ -67,3 +67,26 @@ RATES_TO_PARQUET_SQL = (
     f"{_BASE} ORDER BY fetched_at DESC, doc_id DESC) AS rn "
     f"FROM ({RATE_FETCHES_SQL}) WHERE outcome = 'ok') WHERE rn = 1)"
 )
+
+
+def _text(path: str) -> str:
+    t = f"json_type(j, '$.{path}')"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '$.{path}') "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(json_extract(j, '$.{path}') AS VARCHAR) END")
+
+
+def _int(path: str) -> str:
+    t = f"json_type(j, '$.{path}')"
+    return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.{path}') AS BIGINT) END"
+
+
+# One row per rates entry of each ok document, with the envelope repeated.
+RATE_DOC_SCAN_SQL = (
+    "SELECT e.doc_id, "
+    + ", ".join(f"{_text(n)} AS {n}" for n in ["result", "provider", "documentation", "terms_of_use"])
+    + f", {_int('time_last_update_unix')} AS time_last_update_unix, {_text('time_last_update_utc')} AS time_last_update_utc, "
+    f"{_int('time_next_update_unix')} AS time_next_update_unix, {_text('time_next_update_utc')} AS time_next_update_utc, "
+    f"{_int('time_eol_unix')} AS time_eol_unix, {_text('base_code')} AS base_code, "
+    f"e.currency, CASE WHEN e.kind IN {_NUMBER} THEN CAST(e.v AS DOUBLE) END AS rate "
+    f"FROM ({RATE_ENTRIES_SQL}) e JOIN ({RATE_FETCHES_SQL}) f ON e.doc_id = f.doc_id"
+)

@@ -105,3 +105,10 @@ def test_hot_key_join_splits_and_matches_plain_join(spark):
     plain = patients.join(accounts, patients["patients_user_id"] == accounts["account_key"])
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     assert split.count() == 2 * 50 + 6
+
+
+def test_account_parse_matches_sql(spark, tables, odd_tables):
+    from skein.plans import accounts_sql
+
+    for folder in (tables, odd_tables):
+        assert_matches_sql(care.account_parse(spark, folder), folder, accounts_sql.ACCOUNT_PARSE_SQL)

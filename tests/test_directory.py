@@ -83,3 +83,7 @@ def test_kv_publish_round_trip(spark, tables):
                            "version DESC, value DESC NULLS LAST, written_at DESC) rn FROM cache_writes) "
                            "WHERE rn = 1 AND value IS NOT NULL")
     assert got == {k: bytes(v) for k, v in rows}
+
+
+def test_kv_publish_matches_sql(spark, tables):
+    assert_matches_sql(directory.kv_publish(spark, tables), tables, directory_sql.KV_PUBLISH_SQL)

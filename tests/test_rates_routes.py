@@ -141,3 +141,7 @@ def test_enrich_fetches_until_first_success(spark):
                    (3, "k", 10, "fetch", "ok"), (4, "k", 10, "cache", "ok"), (5, "h", 1147, "cache", "ok"),
                    (6, "k ", 7, "fetch", "ok")]
     assert sorted(tuple(r) for r in fills.collect()) == [("k", 10), ("k ", 7)]
+
+
+def test_rate_doc_scan_matches_sql(spark, tables):
+    assert_matches_sql(rates.rate_doc_scan(spark, tables), tables, rates_sql.RATE_DOC_SCAN_SQL)
