@@ -207,7 +207,10 @@ def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str]) ->
                 .agg(F.min(F.struct(seq.alias("_at"), F.col("length_m").alias("_len"))).alias("_f"))
                 .select("route_key", F.col("_f._at").alias("_first_at"), F.col("_f._len").alias("_fill"))
                 .join(hits, "route_key", "left_anti"))
-    j = c.join(hits, "route_key", "left").join(first_ok, "route_key", "left")
+    # One row per key (cache hit or first success), joined once to the
+    # requests; a key holding a large share of requests is split over tasks.
+    per_key = hits.join(first_ok, "route_key", "full_outer").withColumnRenamed("route_key", "_key")
+    j = hot_key_join(c, per_key, "route_key", "_key", "left").drop("_key")
     after_fill = F.col("_first_at").isNotNull() & (seq > F.col("_first_at"))
     from_cache = F.col("_hit").isNotNull() | after_fill
     served = j.select(
@@ -288,9 +291,12 @@ def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3)
                .agg(F.min(F.struct("_at", "outcome", "length_m")).alias("_r"))
                .select("route_key", "_r._at", "_r.outcome", "_r.length_m"))
         tried = stage(nxt, f"{out}/tried-{i}")
-        (tried.where(F.col("outcome") == "ok")
-         .select("route_key", F.lit(i).alias("resolved_pass"), F.col("length_m").alias("distance_m"))
-         .write.mode("append").parquet(f"{out}/resolved"))
+        resolved_now = tried.where(F.col("outcome") == "ok").select(
+            "route_key", F.lit(i).alias("resolved_pass"), F.col("length_m").alias("distance_m"))
+        resolved_now.write.mode("append").parquet(f"{out}/resolved")
+        # The pass's successes become cache writes right away.
+        fills = resolved_now.select(F.col("route_key").alias("key"), "distance_m")
+        new_cache_writes(fills, writes).write.mode("append").parquet(f"{out}/cache_writes")
         pending = tried.where(F.col("outcome") != "ok").select("route_key", F.col("_at").alias("_last"))
         if pending.isEmpty():
             break
