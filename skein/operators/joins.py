@@ -3,8 +3,8 @@
 ``hot_key_join`` counts rows per key on the large side (a grouped count,
 combined map-side), and treats as hot every key with more rows than one task
 should take. The hot-key table has at most ``rows / rows_per_task`` entries,
-so broadcasting it is bounded by the data size over the task size (about
-10^5 small rows for 10^11 input rows at the default). Rows of a hot key are
+so collecting and broadcasting it is bounded by the data size over the task
+size (about 10^5 small rows for 10^11 input rows at the default). Rows of a hot key are
 spread over ``ceil(count / rows_per_task)`` salts; only the matching rows of
 the other side are replicated once per salt. Keys below the threshold keep
 salt 0 and join exactly as a plain equi-join would.
@@ -37,8 +37,17 @@ def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key`` (inner or
     left), with the rows of hot keys split across several tasks. The result
-    has the columns of both sides."""
-    hot = F.broadcast(hot_keys(big, big_key, rows_per_task))
+    has the columns of both sides.
+
+    The hot-key list is computed first (a combined count whose result is
+    bounded as above); when no key is hot the plain equi-join is returned.
+    """
+    spark = big.sparkSession
+    found = hot_keys(big, big_key, rows_per_task).collect()
+    if not found:
+        return big.join(small, big[big_key] == small[small_key], how)
+    key_type = big.schema[big_key].dataType.simpleString()
+    hot = F.broadcast(spark.createDataFrame(found, f"_hot_key {key_type}, _salts int"))
     salted_big = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                               .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")))

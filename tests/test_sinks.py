@@ -32,3 +32,14 @@ def test_compact_caps_rows_per_file(spark, scratch_dir):
     parquet_compact(spark.range(25).toDF("a"), path, writers=1, max_records=10)
     files = [f for f in os.listdir(path) if f.endswith(".parquet")]
     assert len(files) == 3 and spark.read.parquet(path).count() == 25
+
+
+def test_partition_replace_keeps_other_partitions(spark, scratch_dir):
+    from skein.sinks.files import parquet_partitions_replace
+
+    path = os.path.join(scratch_dir, "raw")
+    first = spark.createDataFrame([("account", "a1"), ("account", "a2"), ("patient", "p1")], "feed string, record string")
+    parquet_partitions_replace(first, path, "feed")
+    parquet_partitions_replace(spark.createDataFrame([("patient", "p2")], "feed string, record string"), path, "feed")
+    got = sorted((r.feed, r.record) for r in spark.read.parquet(path).collect())
+    assert got == [("account", "a1"), ("account", "a2"), ("patient", "p2")]
