@@ -68,16 +68,19 @@ def minute_readings(watched: DataFrame, first: F.Column, last: F.Column, keep_un
     current entry (greatest version, then value, then written_at) among its
     writes before the end of the minute, when that entry decodes.
 
-    The running entry is computed over the key's writes in time order; the
+    The running entry is computed over the minutes that have writes; the
     minute grid is then filled forward from the latest change at or before
-    each minute. Both steps run over one key's writes and the minutes asked
-    for, which is the size of the output itself.
+    each minute. Both windows hold at most one row per minute of the span,
+    which is the size of the output itself.
     """
     entry = F.struct("version", "value", "written_at")
-    by_time = Window.partitionBy("key").orderBy("written_at").rangeBetween(Window.unboundedPreceding, 0)
-    changes = (watched.select("key", F.date_trunc("minute", "written_at").alias("minute"),
-                              F.max(entry).over(by_time).alias("entry"))
-               .groupBy("key", "minute").agg(F.max("entry").alias("entry")))
+    # The best write within each minute (an aggregate, combined map-side),
+    # then the running best over the minutes: the window holds one row per
+    # minute with writes, never one per write.
+    per_minute = (watched.groupBy("key", F.date_trunc("minute", "written_at").alias("minute"))
+                  .agg(F.max(entry).alias("_best")))
+    by_minute = Window.partitionBy("key").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    changes = per_minute.select("key", "minute", F.max("_best").over(by_minute).alias("entry"))
     bounds = changes.groupBy("key").agg(F.min("minute").alias("_k0")).select(
         "key", F.greatest("_k0", first).alias("_a"), F.lit(last).alias("_b"))
     grid = bounds.select("key", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
