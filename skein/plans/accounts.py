@@ -11,8 +11,8 @@ map-side. Poll-to-poll comparison is a full outer equi-join of each poll
 with the previous one (poll ids shifted by one), keyed by (poll, account),
 which spreads evenly. The location history up to the previous poll is built
 in one pass with a window per account (at most one row per poll each), and
-the newest poll is merged into it with ``advance_runs``, the step a daily run
-applies to the stored history when a poll lands.
+the newest poll is merged into it with ``merge_poll_into_history``, the step
+a daily run applies to the stored history when a poll lands.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_js
 from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
 from skein.plans.care import located_accounts
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
+from skein.sinks.files import parquet_overwrite, read_side, write_apart
 from skein.sources.tables import read_table
 
 LOCATION = ["latitude", "longitude", "region"]
@@ -69,35 +69,30 @@ def poll_changes(keyed: DataFrame, polls: list[int]) -> DataFrame:
 HISTORY_SCHEMA = "account_id bigint, from_poll bigint, to_poll bigint, latitude double, longitude double, region string"
 
 
-def advance_runs(open_runs: DataFrame, poll: DataFrame, p: int) -> tuple[DataFrame, DataFrame]:
-    """Advance the runs open at poll p-1 with the accounts of poll ``p``.
-
-    Returns (open, closed): runs whose account is present in p with the same
-    location are extended to p and stay open, as do the new runs (p, p) of
-    changed and new accounts; runs whose account changed or vanished are
-    closed at p-1. Runs that are not open at p-1 must not be passed in.
+def merge_poll_into_history(history: DataFrame, poll: DataFrame, p: int) -> DataFrame:
+    """Merge the accounts of poll ``p`` into the run history in one pass.
+
+    The history is joined to the poll on the account and on the run being
+    open at p-1, so each account meets at most its open run. An open run
+    whose account is present with the same location is extended to p; one
+    whose account changed or vanished stays closed at p-1; changed and new
+    accounts open a run (p, p); all other runs pass through. Each joined row
+    yields its (possibly extended) run and, when needed, a new run.
     """
-    o = open_runs.alias("o")
-    now = poll.select("account_id", *LOCATION, F.lit(True).alias("_here")).alias("n")
-    j = o.join(now, "account_id", "full_outer")
+    o = history.alias("o")
+    n = poll.select("account_id", *LOCATION, F.lit(True).alias("_here")).alias("n")
+    j = o.join(n, (F.col("o.account_id") == F.col("n.account_id")) & (F.col("o.to_poll") == p - 1), "full_outer")
     had, has = F.col("o.from_poll").isNotNull(), F.col("n._here").isNotNull()
     same = had & has & same_location("o", "n")
-    extended = j.where(same).select("account_id", "o.from_poll", F.lit(p).cast("bigint").alias("to_poll"),
-                                    *[F.col(f"o.{c}").alias(c) for c in LOCATION])
-    opened = j.where(has & ~same).select("account_id", F.lit(p).cast("bigint").alias("from_poll"),
-                                         F.lit(p).cast("bigint").alias("to_poll"),
-                                         *[F.col(f"n.{c}").alias(c) for c in LOCATION])
-    closed = j.where(had & ~same).select("account_id", "o.from_poll", "o.to_poll",
-                                         *[F.col(f"o.{c}").alias(c) for c in LOCATION])
-    return extended.unionByName(opened), closed
-
-
-def merge_poll_into_history(history: DataFrame, poll: DataFrame, p: int) -> DataFrame:
-    """Merge the accounts of poll ``p`` into a whole run history: runs open
-    at p-1 advance (see ``advance_runs``), earlier runs pass through."""
-    still_open, closed = advance_runs(history.where(F.col("to_poll") == p - 1), poll, p)
-    earlier = history.where(F.col("to_poll") != p - 1)
-    return earlier.unionByName(closed).unionByName(still_open)
+    account = F.coalesce(F.col("o.account_id"), F.col("n.account_id"))
+    kept = F.when(had, F.struct(account.alias("account_id"), F.col("o.from_poll").alias("from_poll"),
+                                F.when(same, F.lit(p).cast("bigint")).otherwise(F.col("o.to_poll")).alias("to_poll"),
+                                *[F.col(f"o.{c}").alias(c) for c in LOCATION]))
+    opened = F.when(has & ~same, F.struct(account.alias("account_id"), F.lit(p).cast("bigint").alias("from_poll"),
+                                          F.lit(p).cast("bigint").alias("to_poll"),
+                                          *[F.col(f"n.{c}").alias(c) for c in LOCATION]))
+    runs = j.select(F.explode(F.array(kept, opened)).alias("_r")).where(F.col("_r").isNotNull())
+    return runs.select("_r.*")
 
 
 def account_id_reason(feed: DataFrame) -> DataFrame:
@@ -201,8 +196,9 @@ def account_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not polls:
         return spark.createDataFrame([], f"{HISTORY_SCHEMA}, is_current boolean")
     last = polls[-1]
-    out = work_dir(spark, "location-history")
-    keyed = stage(keyed_accounts(feed).select("poll_id", "account_id", *LOCATION), f"{out}/keyed")
+    # Both filters reach the scan (poll_id is a grouping key of the per-poll
+    # dedup), so each side parses only its own polls.
+    keyed = keyed_accounts(feed).select("poll_id", "account_id", *LOCATION)
     earlier = backfill_runs(keyed.where(F.col("poll_id") < last))
     history = merge_poll_into_history(earlier, keyed.where(F.col("poll_id") == last), last)
     return history.withColumn("is_current", F.col("to_poll") == F.lit(last))
