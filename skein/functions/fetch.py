@@ -15,6 +15,8 @@ OUTCOMES = ("ok", "transport_error", "http_error", "shape_error")
 
 
 def fetch_outcome(status: Column, shape_ok: Column) -> Column:
+    """The outcome of a fetch from its status and whether its body had the
+    expected shape."""
     return (F.when(status.isNull(), F.lit("transport_error"))
             .when(~status.between(200, 299), F.lit("http_error"))
             .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("shape_error"))

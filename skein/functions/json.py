@@ -65,6 +65,7 @@ PERMISSIVE = {
 
 
 def with_corrupt(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the corrupt-record text field."""
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
@@ -107,9 +108,11 @@ def variant_kind(v: Column, path: str) -> Column:
 
 
 def kind_is_number(kind: Column) -> Column:
+    """A variant kind that is a JSON number (integer, decimal or double)."""
     return (kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
             | kind.startswith("DECIMAL"))
 
 
 def kind_is_integer(kind: Column) -> Column:
+    """A variant kind that is a JSON integer."""
     return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")

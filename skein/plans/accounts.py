@@ -138,6 +138,7 @@ def field_profile(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def load_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed account feed."""
     return read_table(spark, tables_dir, "account_feed")
 
 

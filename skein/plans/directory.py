@@ -41,10 +41,12 @@ COUNCILLOR_KEY = "councilor_data"
 
 
 def encode_patients(located: DataFrame) -> DataFrame:
+    """Located patients as snapshots per region, rows ordered by patient."""
     return snapshot_encode(located, "patients_region", PATIENT_ORDER, PATIENT_COLUMNS)
 
 
 def encode_councillors(located: DataFrame) -> DataFrame:
+    """Located councillors as snapshots per region, rows ordered by councillor."""
     return snapshot_encode(located, "region", COUNCILLOR_ORDER, COUNCILLOR_COLUMNS)
 
 

@@ -33,14 +33,18 @@ JUDGED_COLUMNS = ["upload_id", "accepted", "reason", "mime", "object_key"]
 # ---------------------------------------------------------------- operators
 
 def presence_ok(content, file_name) -> F.Column:
+    """A file came with content and a non-empty name (empty content and
+    blank names pass here; the size check rejects empty files)."""
     return content.isNotNull() & file_name.isNotNull() & (file_name != "")
 
 
 def size_ok(content, max_bytes: int = MAX_UPLOAD_BYTES) -> F.Column:
+    """Content of 1 to ``max_bytes`` bytes; null content fails."""
     return F.coalesce(F.octet_length(content).between(1, max_bytes), F.lit(False))
 
 
 def type_ok(mime, allowed: Sequence[str] = ACCEPTED_MIME) -> F.Column:
+    """The sniffed type is in the allow-list; a null type fails."""
     return F.coalesce(mime.isin(*allowed), F.lit(False))
 
 
@@ -111,6 +115,7 @@ def folder_ingest_files(spark: SparkSession, root: str, store_root: str, out_dir
 # ---------------------------------------------------------------- jobs
 
 def load_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed uploads."""
     return read_table(spark, tables_dir, "uploads")
 
 

@@ -83,6 +83,7 @@ def rate_rows_of(classified: DataFrame, *keep: str) -> DataFrame:
 
 
 def load_rate_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed fetches of the rate endpoint."""
     return read_table(spark, tables_dir, "rate_docs")
 
 

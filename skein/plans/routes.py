@@ -38,10 +38,12 @@ CLASSIFIED_SCHEMA = "request_id bigint, route_key string, status int, outcome st
 # ---------------------------------------------------------------- operators
 
 def load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed route request log."""
     return read_table(spark, tables_dir, "route_requests")
 
 
 def load_cache_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed write log of the route cache."""
     return read_table(spark, tables_dir, "cache_writes")
 
 

@@ -42,12 +42,16 @@ def http_get(url: str, timeout: float = DEFAULT_TIMEOUT) -> tuple[int | None, st
 
 
 class RestPartition(InputPartition):
+    """One URL to fetch; each partition is read by its own task."""
+
     def __init__(self, url: str):
         super().__init__(url)
         self.url = url
 
 
 class RestReader(DataSourceReader):
+    """Plans one partition per URL and fetches it with a timeout."""
+
     def __init__(self, options: dict):
         self.urls = json.loads(options["urls"])
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
