@@ -176,19 +176,14 @@ HISTORY_ORDER = ["fetched_at", "doc_id"]
 
 
 def rates_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every publication into the rate history table.
-
-    The table keeps fetched_at so that merging the same documents again, or
-    in another order, picks the same winner; the merge runs twice here (a
-    first load and a rerun) and the table after the rerun is returned.
-    """
+    """Upsert every publication into the rate history table, keyed by
+    (base_code, publication time, currency): matches are updated and new
+    keys inserted. The table keeps fetched_at, so merging the same
+    documents again, or in another order, picks the same winner."""
     updates = rates_history(classify_rate_fetches(load_rate_docs(spark, tables_dir)))
     path = work_dir(spark, "rates-history")
-    empty = empty_like(updates)
-    parquet_overwrite(merge_by_key(empty, updates, HISTORY_KEY, HISTORY_ORDER), f"{path}/v1")
-    v1 = spark.read.parquet(f"{path}/v1")
-    parquet_overwrite(merge_by_key(v1, updates, HISTORY_KEY, HISTORY_ORDER), f"{path}/v2")
-    return spark.read.parquet(f"{path}/v2").drop("fetched_at")
+    parquet_overwrite(merge_by_key(empty_like(updates), updates, HISTORY_KEY, HISTORY_ORDER), path)
+    return spark.read.parquet(path).drop("fetched_at")
 
 
 def published_rates(classified: DataFrame) -> DataFrame:
