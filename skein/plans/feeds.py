@@ -143,12 +143,16 @@ def rest_json_scan(spark: SparkSession, urls: list[str], timeout: float = 10.0)
     return good.unionByName(failed)
 
 
-def rest_fetch_rows(spark: SparkSession, tables_dir: str, timeout: float = 5.0) -> DataFrame:
+def rest_fetch_rows(spark: SparkSession, tables_dir: str, timeout: float = 5.0,
+                    tasks: int = 16, concurrency: int = 8) -> DataFrame:
     """Fetch the routing endpoint for every distinct requested route key on
-    the workers and attach status, body and error to each key."""
+    the workers and attach status, body and error to each key. At most
+    ``tasks`` x ``concurrency`` requests are in flight at once, however many
+    executors the cluster has."""
     template = endpoint_url(spark, tables_dir, "route")
     keys = read_table(spark, tables_dir, "route_requests").select("route_key").distinct()
-    got = fetch_rows(keys, fill_template(F.lit(template), "route_key", F.col("route_key")), timeout=timeout)
+    got = fetch_rows(keys, fill_template(F.lit(template), "route_key", F.col("route_key")),
+                     partitions=tasks, timeout=timeout, concurrency=concurrency)
     return got.select("route_key", F.col("_url").alias("url"), "status", "body", "error")
 
 
