@@ -110,28 +110,33 @@ def account_id_reason(feed: DataFrame) -> DataFrame:
 
 def field_profile(feed: DataFrame) -> DataFrame:
     """Per declared leaf field: records (rows whose body is one JSON object),
-    nulls after reading, and values of a wrong JSON kind. One global
-    aggregate (combined per task), then unpivoted to one row per field."""
+    nulls after reading, and values of a wrong JSON kind.
+
+    Each body is parsed once into a variant and every leaf is judged by its
+    JSON kind: a string field reads text, numbers and booleans; a double
+    field reads numbers; anything else (or an absent value, or a value under
+    a null or wrongly typed parent) reads as null. One global aggregate,
+    combined per task, then unpivoted to one row per field.
+    """
     objects = feed.where(is_json_object(F.col("body")))
-    rec = F.from_json(F.col("body"), ACCOUNT_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     v = F.try_parse_json(F.col("body"))
     aggs = [F.count(F.lit(1)).alias("records")]
     for i, (path, kind) in enumerate(ACCOUNT_LEAVES):
-        value = rec
-        for part in path.split("."):
-            value = value[part]
         k = variant_kind(v, f"$.{path}")
         if kind == "double":
+            readable = kind_is_number(k)
             wrong = k.isNotNull() & (k != "VOID") & ~kind_is_number(k)
         else:
+            readable = (k == "STRING") | (k == "BOOLEAN") | kind_is_number(k)
             wrong = k.startswith("OBJECT") | k.startswith("ARRAY")
-        aggs.append(F.sum(F.when(value.isNull(), 1).otherwise(0)).alias(f"n{i}"))
-        aggs.append(F.sum(F.when(wrong, 1).otherwise(0)).alias(f"m{i}"))
+        aggs.append(F.sum(F.when(F.coalesce(readable, F.lit(False)), 0).otherwise(1)).alias(f"n{i}"))
+        aggs.append(F.sum(F.when(F.coalesce(wrong, F.lit(False)), 1).otherwise(0)).alias(f"m{i}"))
     totals = objects.agg(*aggs)
     stack = ", ".join(f"'{path}', n{i}, m{i}" for i, (path, _) in enumerate(ACCOUNT_LEAVES))
     return totals.selectExpr(
         "records", f"stack({len(ACCOUNT_LEAVES)}, {stack}) AS (field, nulls, mistyped)"
-    ).select("field", F.col("records").cast("bigint"), F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+    ).select("field", F.col("records").cast("bigint"),
+             F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
              F.coalesce(F.col("mistyped"), F.lit(0)).cast("bigint").alias("mistyped"))
 
 
