@@ -105,3 +105,9 @@ def test_upload_stream_restart_stores_each_object_once(spark, tables, scratch_di
     assert normalize(final.collect()) == normalize(batch.collect())
     stored = sum(len(fs) for _, _, fs in os.walk(store))
     assert stored == batch.where("accepted").count()
+
+
+def test_watch_of_absent_key_gives_no_rows(spark, tables, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    got = stream_routes.watch_stream(os.path.join(tables, "cache_writes.parquet"), "no-such-route-key", out, spark)
+    assert got.count() == 0
