@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skein.plans.accounts import account_id_reason
 from skein.plans.care import flatten_accounts, parse_accounts, strip_personal
@@ -19,6 +20,7 @@ from skein.plans.intake import JUDGED_COLUMNS, judge_uploads
 from skein.plans.rates import classify_rate_fetches, rate_rows_of
 from skein.session import work_dir
 from skein.sinks.blobs import blob_put
+from skein.sources.rest import poll_urls
 from skein.sources.tables import table_path
 from skein.streaming.common import ensure_table, file_stream, read_batches, run_until_caught_up, write_batch
 
@@ -47,9 +49,9 @@ def land_accounts(source: str, out: str, spark: SparkSession) -> DataFrame:
     return read_batches(spark, f"{out}/accounts", ACCOUNT_ROWS)
 
 
-def poll_rates(source: str, out: str, spark: SparkSession) -> DataFrame:
-    """Stream rate fetches: currency rows of ok documents are appended to
-    ``out``/rates, failed fetches to ``out``/rejects."""
+def _rate_batches(out: str, spark: SparkSession):
+    """The micro-batch step of the rate streams: currency rows of ok fetches
+    to ``out``/rates, failed fetches to ``out``/rejects."""
     ensure_table(spark, f"{out}/rates", RATE_ROWS)
     ensure_table(spark, f"{out}/rejects", RATE_REJECTS)
 
@@ -60,10 +62,34 @@ def poll_rates(source: str, out: str, spark: SparkSession) -> DataFrame:
         write_batch(c.where(F.col("outcome") != "ok").select("doc_id", "url", "status", "outcome", "error"),
                     f"{out}/rejects", batch_id)
 
-    run_until_caught_up(file_stream(spark, source), process, f"{out}/_checkpoint")
+    return process
+
+
+def poll_rates(source: str, out: str, spark: SparkSession) -> DataFrame:
+    """Stream landed rate fetches: currency rows of ok documents are appended
+    to ``out``/rates, failed fetches to ``out``/rejects."""
+    run_until_caught_up(file_stream(spark, source), _rate_batches(out, spark), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/rates", RATE_ROWS)
 
 
+def poll_rate_endpoint(spark: SparkSession, urls: list[str], out: str, interval_seconds: float = 60,
+                       timeout: float = 10.0, trigger_seconds: float | None = None) -> StreamingQuery:
+    """Poll rate endpoint URLs live (every URL once per ``interval_seconds``
+    tick, each fetch in a task) and append their currency rows and rejects
+    as ``poll_rates`` does. The query checks for a new tick every
+    ``trigger_seconds`` (default: the tick interval). Returns the running
+    query; its checkpoint is ``out``/_checkpoint, so a restart continues
+    from the last tick."""
+    polls = poll_urls(spark, urls, interval_seconds, timeout)
+    fetches = polls.select(
+        F.xxhash64("url", "tick").alias("doc_id"),
+        F.timestamp_seconds(F.col("tick") * F.lit(interval_seconds)).alias("fetched_at"),
+        "url", "status", "body", "error")
+    return (fetches.writeStream.foreachBatch(_rate_batches(out, spark))
+            .option("checkpointLocation", f"{out}/_checkpoint")
+            .trigger(processingTime=f"{max(1, int(trigger_seconds or interval_seconds))} seconds").start())
+
+
 def intake_uploads(source: str, out: str, store_root: str, spark: SparkSession) -> DataFrame:
     """Stream uploads: accepted bytes are stored under their keys (a retried
     batch rewrites the same objects), verdicts are appended to

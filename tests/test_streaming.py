@@ -111,3 +111,26 @@ def test_watch_of_absent_key_gives_no_rows(spark, tables, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     got = stream_routes.watch_stream(os.path.join(tables, "cache_writes.parquet"), "no-such-route-key", out, spark)
     assert got.count() == 0
+
+
+def test_live_rate_polling_appends_rows_and_rejects(spark, scratch_dir):
+    import json as _json
+
+    from skein.streaming.common import read_batches
+
+    # Replies made up for the test: one rate document and one missing URL.
+    good = os.path.join(scratch_dir, "USD.json")
+    with open(good, "w") as f:
+        f.write(_json.dumps({"result": "success", "base_code": "USD", "time_last_update_unix": 1,
+                             "rates": {"USD": 1, "EUR": 0.9}}))
+    urls = ["file://" + good, "file://" + os.path.join(scratch_dir, "gone.json")]
+    out = os.path.join(scratch_dir, "out")
+    q = ingest.poll_rate_endpoint(spark, urls, out, interval_seconds=3600, timeout=2, trigger_seconds=1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = read_batches(spark, f"{out}/rates", ingest.RATE_ROWS).collect()
+    assert sorted((r.base_code, r.currency, r.rate) for r in rows) == [("USD", "EUR", 0.9), ("USD", "USD", 1.0)]
+    rejects = read_batches(spark, f"{out}/rejects", ingest.RATE_REJECTS).collect()
+    assert [r.outcome for r in rejects] == ["transport_error"]
