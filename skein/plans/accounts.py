@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from skein.functions.ids import decimal_long
 from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_json_object, kind_is_number,
                                   read_json_object, variant_kind)
-from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
+from skein.operators.dedup import latest_per_key
 from skein.plans.care import located_accounts
 from skein.session import work_dir
-from skein.sinks.files import parquet_overwrite, read_side, write_apart
+from skein.sinks.files import read_side, write_apart
+from skein.sinks.versions import upsert_version
 from skein.sources.tables import read_table
 
 LOCATION = ["latitude", "longitude", "region"]
@@ -152,16 +153,15 @@ def poll_ids(feed: DataFrame) -> list[int]:
     return [r[0] for r in feed.select("poll_id").distinct().orderBy("poll_id").collect()]
 
 
-def account_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_latest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Current account table: per account its record from the latest poll it
     appears in (deletions are not applied). Upserted into the stored table
     by account_id; rerunning over the same polls changes nothing."""
     keyed = keyed_accounts(load_feed(spark, tables_dir)).withColumnRenamed("poll_id", "last_poll")
     cols = ["account_id", "last_poll", *LOCATION, "role", "is_active", "landing_id"]
     updates = keyed.select(*cols)
-    path = work_dir(spark, "accounts-current")
-    parquet_overwrite(merge_by_key(empty_like(updates), updates, ["account_id"], ["last_poll", "landing_id"]), path)
-    return spark.read.parquet(path).drop("landing_id")
+    root = table_root or work_dir(spark, "accounts-current")
+    return upsert_version(updates, root, ["account_id"], ["last_poll", "landing_id"]).drop("landing_id")
 
 
 def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ DIRECTORY_COLUMNS = ["patients_id", "patients_user_id", "patients_latitude", "pa
                      "patients_region", "ward"]
 
 
-def patient_directory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def patient_directory_merge(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Located patient directory keyed by patient id, merged from the latest
     patient and account records (update matches, insert new rows)."""
     patients = patient_latest(spark, tables_dir)
@@ -253,6 +253,5 @@ def patient_directory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("patients_id"), F.col("user_id").alias("patients_user_id"),
         F.col("latitude").alias("patients_latitude"), F.col("longitude").alias("patients_longitude"),
         F.col("region").alias("patients_region"), "ward", F.col("fetched_at").alias("_as_of"))
-    path = work_dir(spark, "patient-directory")
-    parquet_overwrite(merge_by_key(empty_like(located), located, ["patients_id"], ["_as_of"]), path)
-    return spark.read.parquet(path).select(*DIRECTORY_COLUMNS)
+    root = table_root or work_dir(spark, "patient-directory")
+    return upsert_version(located, root, ["patients_id"], ["_as_of"]).select(*DIRECTORY_COLUMNS)

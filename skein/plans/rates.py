@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from skein.functions.fetch import fetch_error_text, fetch_outcome
 from skein.functions.json import is_json_object, kind_is_integer, kind_is_number, variant_kind
-from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
+from skein.operators.dedup import latest_per_key
 from skein.session import work_dir
 from skein.sinks.files import (file_manifest, parquet_compact, parquet_overwrite,
                                parquet_partitions_replace, read_side, write_apart)
+from skein.sinks.versions import upsert_version
 from skein.sources.tables import read_table
 
 # Envelope fields read as text and as 64-bit integers, in document order.
@@ -175,15 +176,14 @@ HISTORY_KEY = ["base_code", "time_last_update_unix", "currency"]
 HISTORY_ORDER = ["fetched_at", "doc_id"]
 
 
-def rates_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rates_history_merge(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert every publication into the rate history table, keyed by
     (base_code, publication time, currency): matches are updated and new
     keys inserted. The table keeps fetched_at, so merging the same
     documents again, or in another order, picks the same winner."""
     updates = rates_history(classify_rate_fetches(load_rate_docs(spark, tables_dir)))
-    path = work_dir(spark, "rates-history")
-    parquet_overwrite(merge_by_key(empty_like(updates), updates, HISTORY_KEY, HISTORY_ORDER), path)
-    return spark.read.parquet(path).drop("fetched_at")
+    root = table_root or work_dir(spark, "rates-history")
+    return upsert_version(updates, root, HISTORY_KEY, HISTORY_ORDER).drop("fetched_at")
 
 
 def published_rates(classified: DataFrame) -> DataFrame:

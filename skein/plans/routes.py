@@ -23,10 +23,11 @@ from pyspark.sql import Window
 from skein.functions.bytes import decode_long, utf8_text
 from skein.functions.fetch import fetch_outcome
 from skein.functions.json import json_integer
-from skein.operators.dedup import empty_like, latest_per_key, merge_by_key
+from skein.operators.dedup import latest_per_key
 from skein.operators.joins import hot_key_join
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, read_side, stage, write_apart
+from skein.sinks.versions import upsert_version
 from skein.sources.tables import read_table
 
 LENGTH_PATH = "$.routes[0].summary.lengthInMeters"
@@ -161,14 +162,12 @@ def route_heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: floa
             .select("route_key", (F.col("requests") / F.lit(max(total, 1))).alias("approx_share")))
 
 
-def cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cache_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Fold the write log into the current cache table (last write wins per
     key), upserting into the stored cache and returning it."""
     writes = load_cache_writes(spark, tables_dir).select("key", "value", "version", "written_at")
-    path = work_dir(spark, "cache")
-    parquet_overwrite(merge_by_key(empty_like(writes), writes, ["key"], ["version", "value", "written_at"]),
-                      path)
-    return spark.read.parquet(path)
+    root = table_root or work_dir(spark, "cache")
+    return upsert_version(writes, root, ["key"], ["version", "value", "written_at"])
 
 
 def cache_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,27 @@ def test_partition_replace_keeps_other_partitions(spark, scratch_dir):
     parquet_partitions_replace(spark.createDataFrame([("patient", "p2")], "feed string, record string"), path, "feed")
     got = sorted((r.feed, r.record) for r in spark.read.parquet(path).collect())
     assert got == [("account", "a1"), ("account", "a2"), ("patient", "p2")]
+
+
+def test_upsert_versions_rerun_changes_nothing(spark, scratch_dir):
+    from skein.sinks.versions import upsert_version, versions
+
+    root = os.path.join(scratch_dir, "table")
+    first = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k bigint, v string, t bigint")
+    later = spark.createDataFrame([(2, "c", 2), (3, "d", 1)], "k bigint, v string, t bigint")
+    v1 = sorted(map(tuple, upsert_version(first, root, ["k"], ["t"]).collect()))
+    v2 = sorted(map(tuple, upsert_version(later, root, ["k"], ["t"]).collect()))
+    v3 = sorted(map(tuple, upsert_version(later, root, ["k"], ["t"]).collect()))
+    assert v1 == [(1, "a", 1), (2, "b", 1)]
+    assert v2 == v3 == [(1, "a", 1), (2, "c", 2), (3, "d", 1)]
+    assert versions(spark, root) == [1, 2, 3]
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(root, "v=1")).collect())) == v1
+
+
+def test_account_latest_rerun_over_same_polls(spark, tables, scratch_dir):
+    from skein.plans import accounts
+
+    root = os.path.join(scratch_dir, "accounts")
+    once = sorted(map(tuple, accounts.account_latest(spark, tables, table_root=root).collect()))
+    twice = sorted(map(tuple, accounts.account_latest(spark, tables, table_root=root).collect()))
+    assert once == twice and len(once) > 0
