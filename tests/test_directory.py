@@ -104,3 +104,20 @@ def test_large_chunks_split_into_bounded_parts(spark):
     back = snapshot_decode(spark.createDataFrame([(r.chunk, r.snapshot) for r in snaps], "chunk string, snapshot string"),
                            _parse_datatype_string("id string, region string, n bigint"))
     assert sorted(r.n for r in back.collect()) == sorted([*range(25), 1])
+
+
+def test_rerun_republishes_same_values(spark, tables, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+
+    def contents():
+        out = {}
+        for root, _, files in os.walk(store):
+            for f in files:
+                with open(os.path.join(root, f), "rb") as fh:
+                    out[os.path.join(root, f)] = fh.read()
+        return out
+
+    directory.care_directory_etl(spark, tables, store_root=store).count()
+    first = contents()
+    directory.care_directory_etl(spark, tables, store_root=store).count()
+    assert contents() == first and len(first) > 0
