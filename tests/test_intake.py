@@ -87,3 +87,14 @@ def test_folder_scan_reads_hidden_names(spark, scratch_dir):
     got = sorted((r.path, r.size_bytes, bytes(r.content)) for r in binary_folder_scan(spark, root).collect())
     assert got == [(".cache/1/.x.png", 3, b"abc"), ("_tmp/2/_y.pdf", 2, b"de"),
                    ("root/3/z.txt", 1, b"f"), ("top.bin", 1, b"g")]
+
+
+def test_ingest_rerun_stores_no_second_copy(spark, tables, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    judged = intake.judge_uploads(intake.load_uploads(spark, tables))
+    intake.ingest(judged, store, os.path.join(scratch_dir, "run1")).count()
+    intake.ingest(judged, store, os.path.join(scratch_dir, "run2")).count()
+    stored = sum(len(fs) for _, _, fs in os.walk(store))
+    assert stored == judged.where("accepted").count()
+    manifest = spark.read.parquet(os.path.join(scratch_dir, "run2", "manifest"))
+    assert manifest.count() == stored
