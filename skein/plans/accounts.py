@@ -24,6 +24,7 @@ from skein.functions.ids import decimal_long
 from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_json_object, kind_is_number,
                                   read_json_object, variant_kind)
 from skein.operators.dedup import latest_per_key
+from skein.operators.joins import hot_key_join
 from skein.plans.care import located_accounts
 from skein.session import work_dir
 from skein.sinks.files import read_side, write_apart
@@ -249,7 +250,8 @@ def patient_directory_merge(spark: SparkSession, tables_dir: str, table_root: st
     patient and account records (update matches, insert new rows)."""
     patients = patient_latest(spark, tables_dir)
     accounts = account_latest(spark, tables_dir)
-    located = patients.join(accounts, patients["user_id"] == accounts["account_id"], "inner").select(
+    # The hot account's patients are spread over tasks (hot_key_join).
+    located = hot_key_join(patients, accounts, "user_id", "account_id", "inner").select(
         F.col("id").alias("patients_id"), F.col("user_id").alias("patients_user_id"),
         F.col("latitude").alias("patients_latitude"), F.col("longitude").alias("patients_longitude"),
         F.col("region").alias("patients_region"), "ward", F.col("fetched_at").alias("_as_of"))
