@@ -112,3 +112,31 @@ def test_account_parse_matches_sql(spark, tables, odd_tables):
 
     for folder in (tables, odd_tables):
         assert_matches_sql(care.account_parse(spark, folder), folder, accounts_sql.ACCOUNT_PARSE_SQL)
+
+
+def test_hot_account_rows_are_spread_over_partitions(spark):
+    from skein.operators.joins import hot_key_join
+
+    # Made-up patients: account 7 holds a third of all rows.
+    n = 90_000
+    patients = spark.range(n).select(
+        F.col("id").alias("patients_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000 + 100).alias("patients_user_id"))
+    accounts = spark.range(100, 5100).select(F.col("id").cast("string").alias("id"), F.col("id").alias("account_key")) \
+        .unionByName(spark.createDataFrame([("7", 7)], "id string, account_key bigint"))
+    # Small data would be broadcast, or coalesced into one partition by
+    # adaptive execution; switch both off to see the shuffle join itself.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = hot_key_join(patients, accounts, "patients_user_id", "account_key", "inner", rows_per_task=5_000)
+        per_part = (joined.where(F.col("account_key") == 7)
+                    .groupBy(F.spark_partition_id().alias("p")).count().collect())
+        assert sum(r["count"] for r in per_part) == n // 3
+        assert len(per_part) >= 4 and max(r["count"] for r in per_part) < n // 3 // 2
+        assert joined.count() == n
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
