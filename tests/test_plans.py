@@ -43,3 +43,10 @@ def test_no_python_evaluation(spark, tables, job):
 def test_dedup_is_hash_based(spark, tables):
     plan = _plan(routes.route_request_dedup(spark, tables))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_per_key_choices_combine_before_the_shuffle(spark, tables):
+    plan = _plan(routes.current_cache(routes.load_cache_writes(spark, tables)))
+    assert "partial_max" in plan
+    plan = _plan(routes.requests_per_key(routes.load_requests(spark, tables)))
+    assert "partial_count" in plan
