@@ -72,3 +72,25 @@ def test_csv_header_read_as_data(spark, scratch_dir):
     df = csv_inferred_scan(spark, path)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "string"]
     assert df.count() == 3
+
+
+def test_fetch_rows_with_injected_transport(spark):
+    from skein.sources.rest import fetch_rows, fill_template
+
+    def route_service(url: str, timeout: float):
+        # A made-up routing service that answers from the URL alone.
+        if "busy" in url:
+            return 503, "upstream busy", None
+        if "down" in url:
+            return None, None, "ConnectionError: refused"
+        return 200, '{"routes": [{"summary": {"lengthInMeters": %d}}]}' % len(url), None
+
+    keys = spark.createDataFrame([("1.5,2:3,4",), ("busy",), ("down",), (None,)], "route_key string")
+    url = fill_template(F.lit("https://routing.example.com/route/{route_key}/json"), "route_key", F.col("route_key"))
+    rows = {r.route_key: r for r in fetch_rows(keys, url, partitions=2, transport=route_service).collect()}
+    ok = rows["1.5,2:3,4"]
+    assert ok._url == "https://routing.example.com/route/1.5%2C2%3A3%2C4/json" and ok.status == 200
+    assert json.loads(ok.body)["routes"][0]["summary"]["lengthInMeters"] == len(ok._url)
+    assert (rows["busy"].status, rows["busy"].body) == (503, "upstream busy")
+    assert rows["down"].status is None and rows["down"].error.startswith("ConnectionError")
+    assert rows[None].status is None and rows[None].error == "no url"
