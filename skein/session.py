@@ -72,9 +72,11 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``skein`` importable in Python workers (for ``mapInPandas`` steps)
-    by adding a zip of the package to the session once."""
+    of a local session by adding a zip of the package once. On a cluster the
+    package is shipped with the job (``spark-submit --py-files``), so nothing
+    is staged on the driver's disk."""
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     import shutil
 
