@@ -11,6 +11,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,18 @@ from pyspark.sql import functions as F
 
 from skein.functions.paths import filesystem
 from skein.llm.wavelet import WaveletMatrix
+from skein.llm.words import SLICE_BYTES, cut_words, text_slices
 from skein.session import ship_package, work_dir
 from skein.sources.tables import read_table
 
 FILE_TOKENS = 8_000_000
-KNOWN_WORDS = 500_000
-# Python's split() also cuts at these, which tokenizers keep as characters.
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"
+KNOWN_WORDS = 1_000_000
 _HEAD = struct.Struct("<4sIq")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
-    For tokenizers that drop white space and never join words."""
+    For tokenizers that fold case, drop white space and never join words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -42,27 +42,66 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
+        self.bare: dict[str, bytes] = {}
+        if self._ids(["Sample, sample"])[0] != self._word("sample") + self._ids([","])[0] + self._word("sample"):
+            raise ValueError(f"{path} does not encode words apart from each other")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.kind).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, as bytes of ``kind``; null is an empty text."""
-        words = [[] if not t or any(c in t for c in _NOT_SPACE) else t.split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        known = self.known.__getitem__
-        return [b"".join(map(known, w)) if w or not t else self._ids([t])[0] for t, w in zip(texts, words)]
-
-
-def pack(ids: list[int | None], counts: list[int], tokens: np.ndarray, bits: int) -> bytes:
+        return [np.array(e.ids, dtype=self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype=self.kind).tobytes()
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        known, bare, rest = self.known, self.bare, []
+        if len(known) > KNOWN_WORDS:
+            bare.clear()
+        for h, word in zip(hashes, words):
+            head = word.rstrip(",.")
+            if head.isascii() and head.isalpha():
+                lower, tail = head.lower(), word[len(head):]
+                if lower not in bare:
+                    bare[lower] = self._word(lower)
+                if tail not in bare:
+                    bare[tail] = self._ids([tail])[0]
+                known[h] = bare[lower] + bare[tail]
+            else:
+                rest.append((h, word))
+        if rest:
+            known.update(zip([h for h, _ in rest], self._ids([w for _, w in rest])))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids, number of ids of each text) of one slice of texts after
+        another; a null is an empty text."""
+        for _, data, offsets in text_slices(texts, 4 * SLICE_BYTES):
+            w = cut_words(data, offsets)
+            hashes, example, word = np.unique(w.hashes, return_index=True, return_inverse=True)
+            hashes = hashes.tolist()
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            new = [i for i, h in enumerate(hashes) if h not in self.known]
+            text = data.tobytes()
+            self._learn([hashes[i] for i in new], [text[w.start[e]:w.end[e]].decode() for e in example[new].tolist()])
+            ids = [self.known[h] for h in hashes]
+            pool = np.frombuffer(b"".join(ids), self.kind)
+            sizes = np.array([len(i) for i in ids], dtype=np.int64) // pool.itemsize
+            starts, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            yield pool[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], np.diff(ends[w.first])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
+def pack(ids: list[int | None], counts: np.ndarray, tokens: np.ndarray, bits: int) -> bytes:
     """One file: documents' ids (null as absent), token counts, wavelet matrix."""
     has = np.array([i is not None for i in ids], dtype=np.uint8)
     return b"".join((_HEAD.pack(b"TOKW", 1, len(ids)), np.array([i or 0 for i in ids], "<i8").tobytes(), has.tobytes(),
-                     np.array(counts, "<i8").tobytes(), WaveletMatrix.build(tokens, bits).to_bytes()))
+                     counts.astype("<i8").tobytes(), WaveletMatrix.build(tokens, bits).to_bytes()))
 
 
 def unpack(data: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatrix]:
@@ -83,37 +122,35 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Returns the list of files in id order: ``part``, ``number``, ``path``,
     ``documents``, ``tokens``. Null and empty texts have only their end.
-    Rows with equal ids are ordered by text. A file is cut after the document
-    that fills ``file_tokens``. An empty table writes no file.
+    Rows with equal ids are ordered by text. A file is closed once it
+    holds ``file_tokens``. An empty table writes no file.
     """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         store, base = filesystem(folder)
         store.create_dir(base)
-        end = encoder.kind(end_id).tobytes()
         ids: list[int | None] = []
-        found: list[bytes] = []
-        held = 0
+        found: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
             path = f"part-{part:05}-{number:04}-{uuid.uuid4().hex}.tok"
-            width = len(end)
+            tokens = np.concatenate([t for t, _ in found])
             with store.open_output_stream(f"{base}/{path}") as out:
-                out.write(pack(ids, [len(f) // width + 1 for f in found], np.frombuffer(end.join([*found, b""]), encoder.kind), encoder.bits))
-            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [f"{folder}/{path}"], "documents": [len(ids)], "tokens": [held]})
+                out.write(pack(ids, np.concatenate([c for _, c in found]), tokens, encoder.bits))
+            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [f"{folder}/{path}"], "documents": [len(ids)],
+                                               "tokens": [len(tokens)]})
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                piece = batch.slice(at, 500)
-                for i, tokens in zip(piece.column("id").to_pylist(), encoder.encode(piece.column("text").to_pylist())):
-                    ids.append(i)
-                    found.append(tokens)
-                    held += len(tokens) // len(end) + 1
-                    if held >= file_tokens:
-                        yield flush()
-                        ids, found, held, number = [], [], 0, number + 1
+            at = 0
+            for tokens, counts in encoder.encode(batch.column("text")):
+                ids += batch.column("id").slice(at, len(counts)).to_pylist()
+                at += len(counts)
+                found.append((np.insert(tokens, np.cumsum(counts), encoder.kind(end_id)), counts + 1))
+                if sum(len(t) for t, _ in found) >= file_tokens:
+                    yield flush()
+                    ids, found, number = [], [], number + 1
         if ids:
             yield flush()
 
