@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,161 +27,274 @@ from skein.session import ship_package
 from skein.sources.tables import read_table
 
 SPACE = "▁"
-KNOWN_WORDS = 200_000
+SLICE_CHARS = 50_000
+_RADIX = np.uint64(0x9E3779B97F4A7C15)
+_SLOTS = 20
 
 
-class Edges(NamedTuple):
-    """Lattice of one word: edges by their first character, each with the
-    character where it ends, its pieces and its log probability among the
-    edges from the same character."""
+class Lattice(NamedTuple):
+    """Pieces in a run of texts. The edges from character ``i`` are ``first[i]``
+    to ``first[i + 1]``, each with the character after it, its piece and its
+    log probability among them. Text ``t`` has the characters ``cuts[t]`` to
+    ``cuts[t + 1]``."""
 
-    starts: np.ndarray
+    first: np.ndarray
     ends: np.ndarray
-    pieces: list[tuple[int, ...]]
+    pieces: np.ndarray
     odds: np.ndarray
-    length: int
+    cuts: np.ndarray
 
 
-class Lattice:
-    """Word lattices of a SentencePiece vocabulary. ``smoothing`` scales the
-    piece scores: 0 makes all ways to cut a word alike."""
+class Vocabulary:
+    """The pieces of a SentencePiece model with their weights. A piece of merge
+    rank r counts as the probability 1 / (r + 1), to the power ``smoothing``;
+    a character that is no piece is spelled as bytes."""
 
     def __init__(self, path: str, smoothing: float):
         import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        n = self.model.get_piece_size()
-        usable = [i for i in range(n) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.ids = {self.model.id_to_piece(i): i for i in usable}
-        # Merge ranks stand in for scores: a piece's rank r counts as the probability 1 / (r + 1).
-        self.score = {i: -smoothing * float(np.log1p(-self.model.get_score(i))) for i in usable}
-        self.longest = max(map(len, self.ids), default=1)
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.rare = min(self.score.values(), default=0.0) - smoothing
-        self.known: dict[str, Edges] = {}
-
-    def edges(self, word: str) -> Edges:
-        """All pieces in ``word``; a character that is no piece is its bytes."""
-        found = self.known.get(word)
-        if found is not None:
-            return found
-        n = len(word)
-        rest = np.full(n + 1, -np.inf)  # log sum over all ways to cut what follows
-        rest[n] = 0.0
-        edges = []
-        for a in range(n - 1, -1, -1):
-            own = [(b, (i,), self.score[i]) for b in range(a + 1, min(n, a + self.longest) + 1) if (i := self.ids.get(word[a:b])) is not None]
-            if not own or own[0][0] != a + 1:
-                own.insert(0, (a + 1, tuple(self.bytes[b] for b in word[a].encode()), self.rare))
-            total = np.array([s + rest[b] for b, _, s in own])
-            top = total.max()
-            rest[a] = top + np.log(np.exp(total - top).sum())
-            edges += [(a, b, p, t - rest[a]) for (b, p, _), t in zip(reversed(own), total[::-1])]
-        edges.reverse()
-        found = Edges(np.array([e[0] for e in edges]), np.array([e[1] for e in edges]), [e[2] for e in edges], np.array([e[3] for e in edges]), n)
-        if len(self.known) >= KNOWN_WORDS:
-            self.known.clear()
-        self.known[word] = found
-        return found
+        self.model = m = sentencepiece.SentencePieceProcessor(model_file=path)
+        usable = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
+        names = [m.id_to_piece(i) for i in usable]
+        self.longest = max(map(len, names), default=1)
+        self.score = np.zeros(m.get_piece_size())
+        self.score[usable] = [-smoothing * np.log1p(-m.get_score(i)) for i in usable]
+        self.rare = float(self.score.min()) - smoothing
+        self.hashes = np.zeros(m.get_piece_size(), dtype=np.uint64)
+        # Pieces by slots of their hash; the second table takes what finds its slot in the first taken.
+        self.tables = [np.full(1 << _SLOTS, -1, dtype=np.int32) for _ in range(2)]
+        for i, name in zip(usable, names):
+            h = 0
+            for c in name:
+                h = (h * int(_RADIX) + ord(c)) % (1 << 64)
+            self.hashes[i] = h
+            slots = [int(self._slots(self.hashes[i:i + 1], k)[0]) for k in range(2)]
+            free = [k for k in range(2) if self.tables[k][slots[k]] < 0]
+            if not free:
+                raise ValueError(f"no slot for piece {name!r}")
+            self.tables[free[0]][slots[free[0]]] = i
 
+    @staticmethod
+    def _slots(hashes: np.ndarray, table: int) -> np.ndarray:
+        return (hashes * np.uint64((0xD6E8FEB86659FD93, 0xA0761D6478BD642F)[table])) >> np.uint64(64 - _SLOTS)
 
-@lru_cache(maxsize=1)
-def lattice(path: str, smoothing: float) -> Lattice:
-    """One lattice for all tasks of a Python worker."""
-    return Lattice(path, smoothing)
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(positions, pieces) of those hashes that are a piece's."""
+        piece = self.tables[0][self._slots(hashes, 0)]
+        at = np.flatnonzero(piece >= 0)
+        piece, hashes = piece[at], hashes[at]
+        other = np.flatnonzero(self.hashes[piece] != hashes)
+        piece[other] = self.tables[1][self._slots(hashes[other], 1)]
+        right = (piece >= 0) & (self.hashes[piece] == hashes)
+        return at[right], piece[right]
+
+    def lattice(self, texts: list[str]) -> Lattice:
+        """All pieces in ``texts``. As in the model's training, none goes on into
+        the next word; spaces belong to the word after them."""
+        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        cuts = np.concatenate(([0], np.cumsum([len(m) for m in marked])))
+        signs = np.frombuffer("".join(marked).encode("utf-32-le"), dtype="<u4")
+        n = len(signs)
+        begins = signs == ord(SPACE)
+        begins[1:] &= ~begins[:-1]
+        begins[cuts[:-1][cuts[:-1] < n]] = True
+        word = np.flatnonzero(begins)
+        left = np.repeat(np.append(word[1:], n), np.diff(np.append(word, n))) - np.arange(n)  # characters to the end of the word
+
+        found = []
+        open_ = np.arange(n)
+        hashes = np.zeros(n, dtype=np.uint64)
+        for size in range(1, self.longest + 1):
+            longer = left[open_] >= size
+            open_, hashes = open_[longer], hashes[longer]
+            if not len(open_):
+                break
+            hashes = hashes * _RADIX + signs[open_ + size - 1]
+            hit, piece = self._find(hashes)
+            at = open_[hit]
+            if size == 1:
+                single = np.zeros(n, dtype=bool)
+                single[at] = True
+                bare = np.flatnonzero(~single)
+                at, piece = np.append(at, bare), np.append(piece, -signs[bare].astype(np.int32))
+            found.append((at, np.full(len(at), size), piece))
+        start, size, piece = (np.concatenate([f[k] for f in found]) for k in range(3)) if found else (np.zeros(0, np.int64),) * 3
+        order = np.argsort(start, kind="stable")
+        start, size, piece = start[order], size[order], piece[order]
+        score, ends = np.where(piece >= 0, self.score[piece], self.rare), start + size
+        first = np.searchsorted(start, np.arange(n + 1))
 
+        # Log sums over all ways to cut the rest of a word, for all words at once from their ends.
+        rest = np.zeros(n + 1)
+        odds = np.zeros(len(start))
+        level = left[start]
+        order = np.argsort(level, kind="stable")
+        borders = np.searchsorted(level[order], np.arange(1, int(left.max(initial=0)) + 2))
+        for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            edges = order[a:b]
+            if a == b:
+                continue
+            at = start[edges]
+            total = score[edges] + np.where(size[edges] == level[edges], 0.0, rest[ends[edges]])
+            heads = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+            sums = np.logaddexp.reduceat(total, heads)
+            rest[at[heads]] = sums
+            odds[edges] = total - np.repeat(sums, np.diff(np.append(heads, len(at))))
+        return Lattice(first, ends, piece, odds, cuts)
 
-def split_words(text: str) -> list[str]:
-    """The text with a mark for each space, cut before each run of marks."""
-    marked = SPACE + text.replace(" ", SPACE)
-    words = marked.split(SPACE)
-    out, run = [], ""
-    for w in words[1:]:
-        run += SPACE
-        if w:
-            out.append(run + w)
-            run = ""
-    return out + [run] if run else out
+    def spelled(self, pieces: np.ndarray) -> np.ndarray:
+        """Piece ids, with characters that are no piece as the pieces of their bytes."""
+        bare = np.flatnonzero(pieces < 0)
+        if not len(bare):
+            return pieces
+        parts = np.split(pieces, bare)
+        return np.concatenate([parts[0]] + [x for p in parts[1:] for x in (
+            [self.model.piece_to_id(f"<0x{b:02X}>") for b in chr(-p[0]).encode()], p[1:])]).astype(np.int32)
+
+
+@lru_cache(maxsize=1)
+def vocabulary(path: str, smoothing: float) -> Vocabulary:
+    """One vocabulary for all tasks of a Python worker."""
+    return Vocabulary(path, smoothing)
 
 
 class Sample(NamedTuple):
-    """Piece ids, log probability, and the log of the probability to be among
-    the samples drawn."""
+    """Pieces (characters to be spelled as bytes are negative), log probability,
+    and the log of the probability to be among the samples drawn."""
 
-    ids: list[int]
+    pieces: np.ndarray
     log_probability: float
     log_inclusion: float
 
 
-def sample_segmentations(model: Lattice, text: str, samples: int, rng: np.random.Generator) -> list[Sample]:
-    """Up to ``samples`` distinct segmentations, in the order drawn. A text with
-    fewer has all of them; an empty text has one, without pieces."""
-    if not text:
-        return [Sample([], 0.0, 0.0)]
-    parts = [model.edges(w) for w in split_words(text)]
-    sizes = np.array([p.length for p in parts])
-    offset = np.cumsum(sizes) - sizes
-    counts = np.array([len(p.odds) for p in parts])
-    shift = np.repeat(offset, counts)
-    starts, ends = np.concatenate([p.starts for p in parts]) + shift, np.concatenate([p.ends for p in parts]) + shift
-    odds = np.concatenate([p.odds for p in parts])
-    length = int(sizes.sum())
-    first = np.searchsorted(starts, np.arange(length + 1))
-    edge_at = np.cumsum(counts) - counts
-
-    # An open path: perturbed log probability, the path it leaves, the edge it takes instead.
-    queue: list[tuple[float, int, int]] = [(-float(rng.gumbel()), -1, -1)]
-    paths: list[tuple[np.ndarray, np.ndarray]] = []
-    drawn: list[tuple[np.ndarray, float, float]] = []
-    while queue and len(drawn) <= samples:
-        key, parent, turn = heapq.heappop(queue)
+def sample_segmentations(lattice: Lattice, text: int, samples: int, rng: np.random.Generator) -> list[Sample]:
+    """Up to ``samples`` distinct segmentations of one text of the lattice, in
+    the order drawn. A text with fewer has all of them; an empty text has one,
+    without pieces."""
+    a, b = int(lattice.cuts[text]), int(lattice.cuts[text + 1])
+    if a == b:
+        return [Sample(np.zeros(0, np.int32), 0.0, 0.0)]
+    edge = int(lattice.first[a])
+    first = lattice.first[a:b + 1] - edge
+    length, counts = b - a, np.diff(first)
+    odds, ends = lattice.odds[edge:edge + first[-1]], lattice.ends[edge:edge + first[-1]] - a
+
+    # An open path: perturbed log probability, the path it leaves, the character there, the edge it takes instead.
+    queue: list[tuple[float, int, int, int]] = [(np.log(rng.standard_exponential()), -1, 0, -1)]
+    paths: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    keys: list[float] = []
+    while queue and len(keys) <= samples:
+        key, parent, at, turn = heapq.heappop(queue)
         key = -key
+        keys.append(key)
+        if len(keys) > samples:
+            break  # this one only tells how near it came
         if parent < 0:
-            head, done, at = np.zeros(0, np.int64), 0.0, 0
+            head, done, begin = np.zeros(0, np.int64), np.zeros(1), 0
         else:
-            path, sums = paths[parent]
-            k = int(np.searchsorted(starts[path], starts[turn]))
-            head, done, at = np.append(path[:k], turn), float(sums[k] + odds[turn]), int(ends[turn])
-        if len(drawn) == samples:
-            drawn.append((head, done, key))  # only its key counts: the threshold of inclusion
-            break
+            path, nodes, sums = paths[parent]
+            k = int(np.searchsorted(nodes, at))
+            head, done, begin = np.append(path[:k], turn), np.append(sums[:k + 1], sums[k] + odds[turn]), int(ends[turn])
         # Perturb all edges from here on; from each character the largest wins.
-        low = first[at]
-        noisy = odds[low:] + rng.gumbel(size=len(odds) - low)
-        tail = []
-        if at < length:
-            begins = first[at:length] - low
-            top = np.maximum.reduceat(noisy, begins)
-            winner = np.flatnonzero(noisy == np.repeat(top, np.diff(np.append(begins, len(noisy))))) + low
-            step = np.full(length - at, -1)
-            step[starts[winner] - at] = winner
-            jump, step = (ends[step] - at).tolist(), step.tolist()
-            here = 0
-            while here < len(step):
-                tail.append(step[here])
+        low = int(first[begin])
+        noisy = odds[low:] - np.log(rng.standard_exponential(len(odds) - low, dtype=np.float32))
+        tail: list[int] = []
+        if begin < length:
+            top = np.maximum.reduceat(noisy, first[begin:-1] - low)
+            winner = np.flatnonzero(noisy == np.repeat(top, counts[begin:])) + low
+            step = winner[np.searchsorted(winner, first[begin:-1])]
+            jump, steps, here = (ends[step] - begin).tolist(), step.tolist(), 0
+            while here < len(steps):
+                tail.append(steps[here])
                 here = jump[here]
-        tail = np.array(tail, dtype=np.int64)
-        path = np.concatenate((head, tail))
-        sums = np.concatenate(([0.0], np.cumsum(odds[path])))
-        if len(tail):
-            # Edges that lost open new paths, with keys bound by the key of this one.
-            a, n = first[starts[tail]], first[starts[tail] + 1] - first[starts[tail]]
-            other = np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
-            best = np.repeat(noisy[tail - low], n)
-            lost = other != np.repeat(tail, n)
-            other, best = other[lost], best[lost]
-            gap = noisy[other - low]
-            keys = key - np.logaddexp(0, _log_expm1(best, gap, key, np.repeat(sums[len(head):-1], n)[lost]))
-            take = np.argsort(-keys)[:samples + 1 - len(drawn)]
-            for e, v in zip(other[take].tolist(), keys[take].tolist()):
-                heapq.heappush(queue, (-v, len(paths), e))
-        paths.append((path, sums))
-        drawn.append((path, float(sums[-1]), key))
-    threshold = drawn[samples][2] if len(drawn) > samples else -np.inf
+        taken = np.array(tail, dtype=np.int64)
+        path = np.concatenate((head, taken))
+        sums = np.concatenate((done, done[-1] + np.cumsum(odds[taken])))
+        nodes = np.concatenate(([0], ends[path[:-1]]))
+        if tail:
+            # Edges that lost open new paths, with keys that the key of this one bounds.
+            here = nodes[len(head):]
+            n = counts[here]
+            other = np.repeat(first[here] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            own, best = noisy[other - low], np.repeat(noisy[taken - low], n)
+            lost = other != np.repeat(taken, n)
+            other, own, best, before, here = other[lost], own[lost], best[lost], np.repeat(sums[len(head):-1], n)[lost], np.repeat(here, n)[lost]
+            with np.errstate(divide="ignore"):
+                found = -np.logaddexp(-key, np.log1p(-np.exp(own - best)) - own - before)
+            need = samples + 1 - len(keys)
+            take = np.argpartition(-found, need)[:need] if need < len(found) else np.arange(len(found))
+            for v, h, e in zip(found[take].tolist(), here[take].tolist(), other[take].tolist()):
+                heapq.heappush(queue, (-v, len(paths), h, e))
+        paths.append((path, nodes, sums))
     out = []
-    for path, log_p, _ in drawn[:samples]:
-        which = np.searchsorted(edge_at, path, "right") - 1
-        ids = [i for w, e in zip(which.tolist(), (path - edge_at[which]).tolist()) for i in parts[w].pieces[e]]
-        inclusion = 0.0 if threshold == -np.inf else float(np.log(-np.expm1(-np.exp(min(log_p - threshold, 30.0))) + 1e-300))
-        out.append(Sample(ids, log_p, inclusion))
+    for path, _, sums in paths:
+        log_p = float(sums[-1])
+        inclusion = float(np.log(-np.expm1(-np.exp(min(log_p - keys[samples], 30.0))) + 1e-300)) if len(keys) > samples else 0.0
+        out.append(Sample(lattice.pieces[edge + path], log_p, inclusion))
     return out
+
+
+def _row_seed(key: object, seed: int) -> int:
+    return zlib.crc32(f"{seed}/{key}".encode())
+
+
+def segment(docs: DataFrame, path: str, samples: int = 2, smoothing: float = 1.0, seed: int = 0, id_col: str = "doc_id",
+            text_col: str = "text") -> DataFrame:
+    """Up to ``samples`` distinct segmentations of each text, one a row.
+
+    ``path`` names a SentencePiece model that executors can open. Returns the
+    id, ``sample`` (from 1, in the order drawn), ``pieces`` (ids),
+    ``log_probability`` and ``log_inclusion``, the log of the probability that
+    this segmentation is among those drawn, by which estimates over samples
+    are weighted. The row's id and ``seed`` decide the draw, so reruns and
+    repeated rows agree. Null and empty texts have one sample without pieces.
+    """
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = vocabulary(path, smoothing)
+        for batch in batches:
+            sizes = np.cumsum(pc.utf8_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < len(batch):
+                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_CHARS, "right")))
+                ids = batch.column("id").slice(at, to - at)
+                cut = model.lattice([t or "" for t in batch.column("text").slice(at, to - at).to_pylist()])
+                drawn = [sample_segmentations(cut, t, samples, np.random.Generator(np.random.SFC64(_row_seed(i, seed))))
+                         for t, i in enumerate(ids.to_pylist())]
+                found = [s for d in drawn for s in d]
+                pieces = [model.spelled(s.pieces) for s in found]
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(np.repeat(np.arange(len(drawn)), [len(d) for d in drawn]))),
+                    pa.array([n + 1 for d in drawn for n in range(len(d))], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum([len(p) for p in pieces]))), pa.int32()),
+                                             pa.array(np.concatenate(pieces), pa.int32())),
+                    pa.array([s.log_probability for s in found]), pa.array([s.log_inclusion for s in found])],
+                    ["id", "sample", "pieces", "log_probability", "log_inclusion"])
+                at = to
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double").withColumnRenamed("id", id_col)
+
+
+def decode(segmented: DataFrame, path: str, pieces_col: str = "pieces") -> DataFrame:
+    """``segmented`` with ``text``, joined from its piece ids."""
+    ship_package(segmented.sparkSession)
+
+    @F.pandas_udf("string")
+    def text(pieces):
+        model = vocabulary(path, 1.0).model
+        return pieces.map(lambda ids: None if ids is None else model.decode(ids.tolist()))
+
+    return segmented.withColumn("text", text(pieces_col))
+
+
+def segment_documents(docs: DataFrame) -> DataFrame:
+    """``segment`` with the 32,000-piece vocabulary in ``TOKENIZER_DIR``."""
+    return segment(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def segmentations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document."""
+    return segment_documents(read_table(spark, tables_dir, "documents"))
