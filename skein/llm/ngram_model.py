@@ -43,7 +43,7 @@ LEAST_PAIRS = 2
 ADDED = 0.1
 NEXT_BITS = np.uint64(40)
 NEXT_MASK = np.uint64((1 << 40) - 1)
-WORD_MASK = np.uint64((1 << 48) - 1)
+WORD_SHIFT = np.uint64(4)
 #: Steps of a quantised probability in a power of ten.
 STEPS = 32
 
@@ -111,7 +111,7 @@ def _write_file(folder: str):
         keys, word = keys[kept], word[kept]
         share = quantised((counts[kept] - DISCOUNT) / total[word])
         left = 1 - np.bincount(word, _restored(share), len(words))
-        upper, lower = EliasFano.build(words & WORD_MASK), EliasFano.build(keys)
+        upper, lower = EliasFano.build(words >> WORD_SHIFT), EliasFano.build(keys)
         levels = {"words_low": upper.low, "words_upper": upper.upper, "total": total, "left": quantised(left),
                   "pairs_low": lower.low, "pairs_upper": lower.upper, "share": share}
         path = f"{folder}/{uuid.uuid4().hex}.trie"
@@ -197,7 +197,7 @@ def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: s
                     level = open_file(path)
                     own = np.arange(cut[f], cut[f + 1])
                     place = np.full(len(words), -1, dtype=np.int64)
-                    place[own] = level.words.find(words[own] & WORD_MASK)
+                    place[own] = level.words.find(words[own] >> WORD_SHIFT)
                     own = own[place[own] >= 0]
                     total[own], left[own] = level.total[place[own]], _restored(level.left[place[own]])
                     pair = order[part[f]:part[f + 1]]
