@@ -4,56 +4,65 @@ from __future__ import annotations
 
 import numpy as np
 
-_AT_ONCE = 100_000
+_AT_ONCE = 1 << 17
 
 
 class EliasFano:
-    """Distinct sorted integers below ``2 ** 63``. The low bytes of each are
-    stored as they are, the rest in unary: one bit for each integer, and a
-    zero where the upper part grows by one. That takes under three bits an
-    integer beside the low bytes."""
+    """Distinct sorted integers below ``2 ** 63``. The low ``width`` bits of each
+    are packed as they are, the rest is unary: one bit for each integer, and a
+    zero where the upper part grows by one. That takes two to three bits an
+    integer beside the low bits."""
 
-    def __init__(self, low: np.ndarray, upper: np.ndarray):
-        self.low, self.upper = low, upper
-        ones = np.bitwise_count(upper).astype(np.int64)
-        self.zeros = np.concatenate(([0], np.cumsum(64 - ones)))  # before each word of 64 bits
+    def __init__(self, width: int, low: np.ndarray, upper: np.ndarray):
+        self.width, self.low, self.upper = width, low, upper
+        self.zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))))  # before each word of 64 bits
+        self._words = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))  # eight bytes from each byte on
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
-        n = max(1, len(values))
-        most = int(values[-1]) if len(values) else 0
-        width = min(7, max(0, -(-max(0, most // n).bit_length() // 8)))
-        low = np.ascontiguousarray(values.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width]
-        high = (values >> np.uint64(8 * width)).astype(np.int64) if width else values.astype(np.int64)
-        bits = np.zeros((len(values) + (most >> 8 * width) + 2 + 63) // 64 * 64, dtype=np.uint8)
+        values = values.astype("<u8")
+        n, most = max(1, len(values)), int(values[-1]) if len(values) else 0
+        width = min(56, max(0, (most // n).bit_length() - 1))
+        low = [np.packbits(np.unpackbits(values[a:a + _AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :width], bitorder="little")
+               for a in range(0, len(values), _AT_ONCE)]
+        high = (values >> np.uint64(width)).astype(np.int64)
+        bits = np.zeros((len(values) + (most >> width) + 2 + 63) // 64 * 64, dtype=np.uint8)
         bits[high + np.arange(len(values))] = 1
-        return cls(np.ascontiguousarray(low), np.packbits(bits, bitorder="little").view(np.uint64))
+        return cls(width, np.concatenate([*low, np.zeros(8, np.uint8)]), np.packbits(bits, bitorder="little").view(np.uint64))
 
     def _after_zero(self, nth: np.ndarray) -> np.ndarray:
         """Position after the ``nth`` zero of the upper bits, from 1; 0 for none."""
-        word = np.searchsorted(self.zeros, nth, "left") - 1
-        word[nth == 0] = 0
-        bits = np.unpackbits(self.upper[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        within = np.cumsum(bits ^ 1, axis=1, dtype=np.uint8) >= (nth - self.zeros[word])[:, None]
-        return np.where(nth == 0, 0, word * 64 + within.argmax(axis=1) + 1)
+        word = np.maximum(np.searchsorted(self.zeros, nth, "left") - 1, 0)
+        left, rest, at = (nth - self.zeros[word]), ~self.upper[word], word * 64
+        for step in (32, 16, 8, 4, 2, 1):
+            here = np.bitwise_count(rest & np.uint64((1 << step) - 1))
+            beyond = left > here
+            left = left - here * beyond
+            at += step * beyond
+            rest >>= (step * beyond).astype(np.uint64)
+        return np.where(nth == 0, 0, at + 1)
+
+    def _low(self, index: np.ndarray) -> np.ndarray:
+        place = index * self.width
+        return self._words[place >> 3] >> (place & 7).astype(np.uint64) & np.uint64((1 << self.width) - 1)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, -1 where it is absent."""
         out = np.full(len(values), -1, dtype=np.int64)
-        width = self.low.shape[1]
+        mask = np.uint64((1 << self.width) - 1)
         for a in range(0, len(values), _AT_ONCE):
-            part = values[a:a + _AT_ONCE].astype("<u8")
-            high = (part >> np.uint64(8 * width)).astype(np.int64)
-            low = part.view(np.uint8).reshape(-1, 8)[:, :width]
-            open_ = np.flatnonzero(high <= self.zeros[-1] - 1)
-            bit = self._after_zero(high[open_])
-            while len(open_):
-                inside = bit < 64 * len(self.upper)
-                open_, bit = open_[inside], bit[inside]
-                held = (self.upper[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-                open_, bit = open_[held], bit[held]
-                index = bit - high[open_]
-                same = (self.low[index] == low[open_]).all(axis=1)
-                out[a + open_[same]] = index[same]
-                open_, bit = open_[~same], bit[~same] + 1
+            part = values[a:a + _AT_ONCE].astype(np.uint64)
+            high, low = (part >> np.uint64(self.width)).astype(np.int64), part & mask
+            open_ = np.flatnonzero(high < self.zeros[-1])
+            begin, low = self._after_zero(high[open_]) - high[open_], low[open_]
+            end = last = self._after_zero(high[open_] + 1) - high[open_] - 1
+            while (search := np.flatnonzero(begin < end)).size:  # halve what is left of the integers with equal upper part
+                middle = (begin[search] + end[search]) >> 1
+                less = self._low(middle) < low[search]
+                begin[search[less]] = middle[less] + 1
+                end = end.copy() if end is last else end
+                end[search[~less]] = middle[~less]
+            inside = np.flatnonzero(begin < last)
+            same = inside[self._low(begin[inside]) == low[inside]]
+            out[a + open_[same]] = begin[same]
         return out

@@ -112,7 +112,7 @@ def _write_file(folder: str):
         share = quantised((counts[kept] - DISCOUNT) / total[word])
         left = 1 - np.bincount(word, _restored(share), len(words))
         upper, lower = EliasFano.build(words >> WORD_SHIFT), EliasFano.build(keys)
-        levels = {"words_low": upper.low, "words_upper": upper.upper, "total": total, "left": quantised(left),
+        levels = {"widths": np.array([upper.width, lower.width], np.int64), "words_low": upper.low, "words_upper": upper.upper, "total": total, "left": quantised(left),
                   "pairs_low": lower.low, "pairs_upper": lower.upper, "share": share}
         path = f"{folder}/{uuid.uuid4().hex}.trie"
         store, name = filesystem(path)
@@ -144,9 +144,9 @@ def open_file(path: str) -> Level:
         offsets = np.frombuffer(batch.column(column).buffers()[1], np.int64, 2)
         return np.frombuffer(batch.column(column).buffers()[2], kind, (offsets[1] - offsets[0]) // np.dtype(kind).itemsize)
 
-    total, share = level("total", np.int64), level("share")
-    return Level(EliasFano(level("words_low").reshape(len(total), -1), level("words_upper", np.uint64)), total, level("left"),
-                 EliasFano(level("pairs_low").reshape(len(share), -1) if len(share) else np.zeros((0, 1), np.uint8), level("pairs_upper", np.uint64)), share)
+    words, pairs = level("widths", np.int64).tolist()
+    return Level(EliasFano(words, level("words_low"), level("words_upper", np.uint64)), level("total", np.int64), level("left"),
+                 EliasFano(pairs, level("pairs_low"), level("pairs_upper", np.uint64)), level("share"))
 
 
 def train(texts: DataFrame) -> DataFrame:
