@@ -61,6 +61,7 @@ PERMISSIVE = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -70,22 +71,32 @@ def with_corrupt(schema: T.StructType) -> T.StructType:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for null, invalid JSON,
-    arrays, scalars and empty text. Only the outer level is scanned."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else; false for null,
+    invalid JSON, arrays, scalars, empty text, text after the object, a second
+    object, and strings in single quotes."""
+    one = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) \
+        & (F.json_object_keys(F.concat(F.lit('{"b":'), text, F.lit("}"))) == F.array(F.lit("b"))) \
+        & F.json_object_keys(text).isNotNull() \
+        & (~text.contains("'") | F.try_parse_json(text).isNotNull())  # only the variant parser rejects single quotes
+    return F.coalesce(one, F.lit(False))
+
+
+def parse_json_object(text: Column) -> Column:
+    """The text as a variant, null unless it is a single JSON object."""
+    return F.try_parse_json(F.when(is_json_object(text), text))
 
 
 def read_json_object(text: Column, schema: T.StructType) -> Column:
     """Struct of ``schema`` fields plus ``_corrupt_record``.
 
-    The corrupt field holds the text when it is not a single JSON object or
-    when any declared field had a wrong type; it is null for null text.
+    The corrupt field holds the text when it is not a single JSON object, in
+    which case all other fields are null, or when any declared field had a
+    wrong type; it is null for null text.
     """
-    parsed = F.from_json(text, with_corrupt(schema), PERMISSIVE)
-    corrupt = (F.when(text.isNull(), F.lit(None).cast("string"))
-               .when(~is_json_object(text), text)
-               .otherwise(parsed[CORRUPT]))
-    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields], corrupt.alias(CORRUPT))
+    single = is_json_object(text)
+    parsed = F.from_json(F.when(single, text), with_corrupt(schema), PERMISSIVE)
+    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields],
+                    F.when(single, parsed[CORRUPT]).otherwise(text).alias(CORRUPT))
 
 
 def json_integer(text: Column, path: str) -> Column:
@@ -94,7 +105,7 @@ def json_integer(text: Column, path: str) -> Column:
     Strings, decimals, booleans and objects give null: the value must have
     been written as an integer in the JSON text.
     """
-    v = F.try_parse_json(text)
+    v = parse_json_object(text)
     kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
     return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
                   F.try_variant_get(v, path, "bigint"))

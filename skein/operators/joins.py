@@ -9,11 +9,9 @@ spread over ``ceil(count / rows_per_task)`` salts; only the matching rows of
 the other side are replicated once per salt. Keys below the threshold keep
 salt 0 and join exactly as a plain equi-join would.
 
-The salt comes from the row's position in its input partition, so exact
-copies of a row are spread too. Correctness does not depend on the salt
-values: every salt of a hot key meets a full copy of that key's rows on the
-other side, so each large-side row joins exactly once whatever salt a
-re-run task gives it.
+The salt is a hash of the row's values, so a task that runs again, over rows
+in another order, deals every row to the same salt and none is lost or
+doubled. Exact copies of a row share a salt.
 """
 
 from __future__ import annotations
@@ -48,9 +46,11 @@ def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
         return big.join(small, big[big_key] == small[small_key], how)
     key_type = big.schema[big_key].dataType.simpleString()
     hot = F.broadcast(spark.createDataFrame(found, f"_hot_key {key_type}, _salts int"))
+    # By the row's values: a task that runs again deals its rows alike.
+    row = F.xxhash64(*[big[f.name] for f in big.schema.fields if f.dataType.typeName() not in ("map", "variant")])
     salted_big = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                              .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")))
+                              .otherwise(F.pmod(row, F.col("_salts")).cast("int")))
                   .drop("_hot_key", "_salts"))
     salted_small = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
                     .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))

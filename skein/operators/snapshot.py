@@ -5,11 +5,10 @@ A snapshot holds one chunk of a table as
 in the chunk's sort order and every column maps row numbers to values, with
 nulls as JSON null. Such documents go to key-value stores whole.
 
-Each chunk's snapshot is a single value, so chunks are bounded: a chunk
-with more rows than ``max_rows`` is split into hash parts, each published as
-its own chunk. Rows are gathered per (bounded) chunk with ``collect_list``
-and sorted in the task (no window over the chunk), and every column map is
-built with array functions in the JVM.
+Each chunk's snapshot is a single value under the chunk's own name, whatever
+its size, so a chunk is gathered in one task; callers choose chunks that a
+store accepts as one value. Rows are sorted in the task (no window over the
+chunk), and every column map is built with array functions in the JVM.
 """
 
 from __future__ import annotations
@@ -25,32 +24,17 @@ def _value_of(column: str):
     return lambda row: row["_v"][column]
 
 
-# Rows per snapshot value; larger chunks are split into parts.
-MAX_CHUNK_ROWS = 1_000_000
-
-
-def snapshot_encode(df: DataFrame, chunk: Column | str, order: Sequence[str], columns: Sequence[str],
-                    max_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
+def snapshot_encode(df: DataFrame, chunk: Column | str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per chunk: ``chunk``, ``rows`` and the ``snapshot`` JSON text.
 
     Rows are numbered from 0 by ``order`` ascending, nulls first; rows tied on
     every order column are ordered by their values, so numbering is stable.
-    A chunk with more than ``max_rows`` rows is split into
-    ceil(rows / max_rows) parts by a hash of each row, published as chunks
-    '<chunk>#<part>', so no snapshot (and no task building one) grows with
-    the table; the same rows give the same parts on every run.
+    Nulls are a chunk of their own, apart from empty text.
     """
     chunk_col = F.col(chunk) if isinstance(chunk, str) else chunk
-    keyed = df.withColumn("_chunk", chunk_col)
-    sizes = keyed.groupBy("_chunk").agg(F.ceil(F.count(F.lit(1)) / F.lit(max_rows)).cast("int").alias("_parts"))
-    split = keyed.join(sizes, keyed["_chunk"].eqNullSafe(sizes["_chunk"]), "left").drop(sizes["_chunk"])
-    label = F.when(F.col("_parts") > 1, F.concat(F.coalesce(F.col("_chunk").cast("string"), F.lit("")), F.lit("#"),
-                                                   F.pmod(F.xxhash64(*[F.col(c) for c in columns]),
-                                                          F.col("_parts")).cast("string"))
-                   ).otherwise(F.col("_chunk").cast("string"))
     entry = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
                      F.struct(*[F.col(c) for c in columns]).alias("_v"))
-    grouped = split.groupBy(label.alias("chunk")).agg(F.array_sort(F.collect_list(entry)).alias("_rows"))
+    grouped = df.groupBy(chunk_col.cast("string").alias("chunk")).agg(F.array_sort(F.collect_list(entry)).alias("_rows"))
     numbers = F.transform("_rows", lambda x, i: i.cast("string"))
     maps = F.struct(*[F.map_from_arrays(numbers, F.transform("_rows", _value_of(c))).alias(c) for c in columns])
     return grouped.select("chunk", F.size("_rows").cast("bigint").alias("rows"), F.to_json(maps).alias("snapshot"))

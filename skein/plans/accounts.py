@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.ids import decimal_long
 from skein.functions.json import (ACCOUNT_LEAVES, ACCOUNT_SCHEMA, CORRUPT, is_json_object, kind_is_number,
-                                  read_json_object, variant_kind)
+                                  parse_json_object, read_json_object, variant_kind)
 from skein.operators.dedup import latest_per_key
 from skein.operators.joins import hot_key_join
 from skein.plans.care import located_accounts
@@ -121,7 +121,7 @@ def field_profile(feed: DataFrame) -> DataFrame:
     combined per task, then unpivoted to one row per field.
     """
     objects = feed.where(is_json_object(F.col("body")))
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json_object(F.col("body"))
     aggs = [F.count(F.lit(1)).alias("records")]
     for i, (path, kind) in enumerate(ACCOUNT_LEAVES):
         k = variant_kind(v, f"$.{path}")

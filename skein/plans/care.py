@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.ids import decimal_long
-from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, read_json_object
+from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, is_json_object, read_json_object
 from skein.operators.columns import drop_columns, flatten_nested, keep_columns, prefix_columns
 from skein.operators.joins import ROWS_PER_TASK, hot_key_join
 from skein.sources.tables import read_table
@@ -87,7 +87,7 @@ def located_accounts(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     skips every personal field instead of building it.
     """
     schema = T.StructType(LOCATED_SCHEMA.fields + [T.StructField(f, T.StringType()) for f in extra])
-    rec = F.from_json(F.col("body"), schema, LOCATED_READ)
+    rec = F.from_json(F.when(is_json_object(F.col("body")), F.col("body")), schema, LOCATED_READ)
     return feed.select("landing_id", "poll_id", rec["id"].alias("id"),
                        rec["address"]["location"]["lat"].alias("latitude"),
                        rec["address"]["location"]["lng"].alias("longitude"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.json import ACCOUNT_SCHEMA, is_json_object, kind_is_integer, read_json_object, variant_kind
+from skein.functions.json import (ACCOUNT_SCHEMA, is_json_object, kind_is_integer, parse_json_object,
+                                  read_json_object, variant_kind)
 from skein.plans.care import latest_poll, parse_accounts
 from skein.session import work_dir
 from skein.sinks.files import csv_write, parquet_partitions_replace
@@ -35,7 +36,7 @@ def schedule_records(schedule: DataFrame, feed: str) -> DataFrame:
     """Rows of one schedule feed whose body is a single JSON object, with the
     body parsed once into a variant ``v``."""
     return (schedule.where((F.col("feed") == feed) & is_json_object(F.col("body")))
-            .select("landing_id", F.try_parse_json(F.col("body")).alias("v")))
+            .select("landing_id", parse_json_object(F.col("body")).alias("v")))
 
 
 def parse_appointments(schedule: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.fetch import fetch_error_text, fetch_outcome
-from skein.functions.json import is_json_object, kind_is_integer, kind_is_number, variant_kind
+from skein.functions.json import is_json_object, kind_is_integer, kind_is_number, parse_json_object, variant_kind
 from skein.operators.dedup import latest_per_key
 from skein.session import work_dir
 from skein.sinks.files import (file_manifest, parquet_compact, parquet_overwrite,
@@ -54,7 +54,7 @@ def classify_rate_fetches(docs: DataFrame) -> DataFrame:
     object (possibly empty); a 'result: error' document has no rates object
     and is a shape error.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_json_object(F.col("body"))
     shape_ok = is_json_object(F.col("body")) & variant_kind(doc, "$.rates").startswith("OBJECT")
     outcome = fetch_outcome(F.col("status"), shape_ok)
     return (docs.withColumn("doc", F.when(F.col("status").between(200, 299), doc))

@@ -19,9 +19,10 @@ from skein.sinks.files import parquet_overwrite
 PREFIX = "v="
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers present under ``root`` (listed on the driver: one
-    entry per version, not per file)."""
+def versions(spark: SparkSession, root: str, finished: bool = True) -> list[int]:
+    """Version numbers under ``root``, without those whose write did not end
+    unless ``finished`` is false (listed on the driver: one entry per version,
+    not per file)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +31,8 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit() and (
+                not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(name[len(PREFIX):]))
     return sorted(found)
 
@@ -42,6 +44,6 @@ def upsert_version(updates: DataFrame, root: str, keys: Sequence[str],
     spark = updates.sparkSession
     present = versions(spark, root)
     current = spark.read.parquet(f"{root}/{PREFIX}{present[-1]}") if present else empty_like(updates)
-    nxt = f"{root}/{PREFIX}{(present[-1] if present else 0) + 1}"
+    nxt = f"{root}/{PREFIX}{max(versions(spark, root, finished=False), default=0) + 1}"
     parquet_overwrite(merge_by_key(current, updates.select(*current.columns), keys, order), nxt)
     return spark.read.parquet(nxt)

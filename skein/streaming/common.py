@@ -25,7 +25,8 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if os.path.basename(path.rstrip("/")).endswith(".parquet"):
         # A single file: watch it alone through a one-file glob.
         path = path.rstrip("/")[:-1] + "[" + path.rstrip("/")[-1] + "]"
-    reader = spark.readStream.schema(schema)
+    # Without this, files a week older than the newest one are passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

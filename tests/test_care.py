@@ -140,3 +140,12 @@ def test_hot_account_rows_are_spread_over_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_only_single_json_objects_are_read(spark):
+    """Made-up bodies: text after the object, a second object and single quotes are no account."""
+    good = ['{"id":"7"}', ' {"id": 7, "last_name": "O\'Neil"} ']
+    bad = ['{"id":"7"} trailing', '{"id":"7"}{"id":"8"}', "{'id':'7'}", '{"id":"7"},{"id":"8"}', '{"id":"7"},"c":{}', '[{"id":"7"}]', '7', '']
+    rows = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(good + bad)], "landing_id long, poll_id long, fetched_at timestamp, body string")
+    got = care.parse_accounts(rows).orderBy("landing_id").collect()
+    assert [(r.id, r.corrupt_record) for r in got] == [("7", None)] * 2 + [(None, b) for b in bad]

@@ -89,21 +89,10 @@ def test_kv_publish_matches_sql(spark, tables):
     assert_matches_sql(directory.kv_publish(spark, tables), tables, directory_sql.KV_PUBLISH_SQL)
 
 
-def test_large_chunks_split_into_bounded_parts(spark):
-    from pyspark.sql.types import _parse_datatype_string
-
-    df = spark.createDataFrame([(f"id{i}", "big", i) for i in range(25)] + [("x", "small", 1)],
-                               "id string, region string, n bigint")
-    snaps = snapshot_encode(df, "region", ["n"], ["id", "region", "n"], max_rows=10).collect()
-    by_chunk = {r.chunk: r.rows for r in snaps}
-    assert by_chunk.pop("small") == 1
-    assert len(by_chunk) == 3 and all(c.startswith("big#") for c in by_chunk)
-    assert sum(by_chunk.values()) == 25
-    again = {r.chunk: r.snapshot for r in snapshot_encode(df, "region", ["n"], ["id", "region", "n"], max_rows=10).collect()}
-    assert again == {r.chunk: r.snapshot for r in snaps}
-    back = snapshot_decode(spark.createDataFrame([(r.chunk, r.snapshot) for r in snaps], "chunk string, snapshot string"),
-                           _parse_datatype_string("id string, region string, n bigint"))
-    assert sorted(r.n for r in back.collect()) == sorted([*range(25), 1])
+def test_each_chunk_is_one_snapshot_under_its_name(spark):
+    df = spark.range(30_000).selectExpr("concat('id', id) AS id", "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'a#0' END AS region", "id AS n")
+    snaps = snapshot_encode(df, "region", ["n"], ["id", "region", "n"]).collect()
+    assert {r.chunk: r.rows for r in snaps} == {"": 10_000, "a#0": 10_000, None: 10_000}
 
 
 def test_rerun_republishes_same_values(spark, tables, scratch_dir):
