@@ -74,16 +74,15 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else; false for null,
     invalid JSON, arrays, scalars, empty text, text after the object, a second
     object, and strings in single quotes."""
-    one = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) \
-        & (F.json_object_keys(F.concat(F.lit('{"b":'), text, F.lit("}"))) == F.array(F.lit("b"))) \
-        & F.json_object_keys(text).isNotNull() \
-        & (~text.contains("'") | F.try_parse_json(text).isNotNull())  # only the variant parser rejects single quotes
+    # Text that goes on after the object breaks it as an array's only element, or its end is no brace.
+    one = F.rtrim(text).rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) \
+        & F.json_object_keys(text).isNotNull() & ~text.rlike(r"^\s*\{\s*'")
     return F.coalesce(one, F.lit(False))
 
 
 def parse_json_object(text: Column) -> Column:
     """The text as a variant, null unless it is a single JSON object."""
-    return F.try_parse_json(F.when(is_json_object(text), text))
+    return F.when(is_json_object(text), F.try_parse_json(text))
 
 
 def read_json_object(text: Column, schema: T.StructType) -> Column:
@@ -94,8 +93,8 @@ def read_json_object(text: Column, schema: T.StructType) -> Column:
     wrong type; it is null for null text.
     """
     single = is_json_object(text)
-    parsed = F.from_json(F.when(single, text), with_corrupt(schema), PERMISSIVE)
-    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields],
+    parsed = F.from_json(text, with_corrupt(schema), PERMISSIVE)
+    return F.struct(*[F.when(single, parsed[f.name]).alias(f.name) for f in schema.fields],
                     F.when(single, parsed[CORRUPT]).otherwise(text).alias(CORRUPT))
 
 
