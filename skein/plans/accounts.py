@@ -51,16 +51,18 @@ def same_location(a: str, b: str) -> Column:
     return conds[0] & conds[1] & conds[2]
 
 
-def poll_changes(keyed: DataFrame, polls: list[int]) -> DataFrame:
-    """Insert, delete and update rows between each poll and the one before.
+def poll_changes(keyed: DataFrame, polls: DataFrame) -> DataFrame:
+    """Insert, delete and update rows between each of the ``polls`` (poll_id)
+    and the one before, but for the first.
 
     Each poll p (after the first) is compared with poll p-1 by a full outer
     join of (poll, account) against the previous poll shifted by one.
     """
+    later = polls.select("poll_id").distinct().where(F.col("poll_id") > F.lit(polls.agg(F.min("poll_id")).first()[0]))
     cur = keyed.select("poll_id", "account_id", *LOCATION, F.lit(True).alias("_here")).alias("c")
     prev = keyed.select((F.col("poll_id") + 1).alias("poll_id"), "account_id", *LOCATION,
                         F.lit(True).alias("_here")).alias("p")
-    j = cur.join(prev, ["poll_id", "account_id"], "full_outer").where(F.col("poll_id").isin(polls[1:]))
+    j = cur.join(prev, ["poll_id", "account_id"], "full_outer").join(later, "poll_id", "left_semi")
     in_c, in_p = F.col("c._here").isNotNull(), F.col("p._here").isNotNull()
     change = (F.when(in_c & ~in_p, "insert").when(~in_c & in_p, "delete")
               .when(~same_location("c", "p"), "update"))
@@ -154,21 +156,26 @@ def poll_ids(feed: DataFrame) -> list[int]:
     return [r[0] for r in feed.select("poll_id").distinct().orderBy("poll_id").collect()]
 
 
-def account_latest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Current account table: per account its record from the latest poll it
-    appears in (deletions are not applied). Upserted into the stored table
-    by account_id; rerunning over the same polls changes nothing."""
+def current_accounts(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """``account_latest`` with the landing_id of each record."""
     keyed = keyed_accounts(load_feed(spark, tables_dir)).withColumnRenamed("poll_id", "last_poll")
     cols = ["account_id", "last_poll", *LOCATION, "role", "is_active", "landing_id"]
     updates = keyed.select(*cols)
     root = table_root or work_dir(spark, "accounts-current")
-    return upsert_version(updates, root, ["account_id"], ["last_poll", "landing_id"]).drop("landing_id")
+    return upsert_version(updates, root, ["account_id"], ["last_poll", "landing_id"])
+
+
+def account_latest(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Current account table: per account its record from the latest poll it
+    appears in (deletions are not applied). Upserted into the stored table
+    by account_id; rerunning over the same polls changes nothing."""
+    return current_accounts(spark, tables_dir, table_root).drop("landing_id")
 
 
 def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, deleted and moved accounts between consecutive polls."""
     feed = load_feed(spark, tables_dir)
-    return poll_changes(keyed_accounts(feed), poll_ids(feed))
+    return poll_changes(keyed_accounts(feed), feed)
 
 
 def backfill_runs(keyed: DataFrame) -> DataFrame:
@@ -247,13 +254,21 @@ DIRECTORY_COLUMNS = ["patients_id", "patients_user_id", "patients_latitude", "pa
 
 def patient_directory_merge(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Located patient directory keyed by patient id, merged from the latest
-    patient and account records (update matches, insert new rows)."""
+    patient and account records (update matches, insert new rows).
+
+    A newer record of the patient wins, then a newer one of the account, so
+    an account that moves takes its patients along. Patients without an
+    account stay in the stored table as such, to replace a row from when they
+    had one, and are left out of the result."""
     patients = patient_latest(spark, tables_dir)
-    accounts = account_latest(spark, tables_dir)
+    accounts = current_accounts(spark, tables_dir)
     # The hot account's patients are spread over tasks (hot_key_join).
-    located = hot_key_join(patients, accounts, "user_id", "account_id", "inner").select(
+    located = hot_key_join(patients, accounts, "user_id", "account_id", "left").select(
         F.col("id").alias("patients_id"), F.col("user_id").alias("patients_user_id"),
         F.col("latitude").alias("patients_latitude"), F.col("longitude").alias("patients_longitude"),
-        F.col("region").alias("patients_region"), "ward", F.col("fetched_at").alias("_as_of"))
+        F.col("region").alias("patients_region"), "ward",
+        F.struct("fetched_at", "updated", "user_id").alias("patient_as_of"), F.struct("last_poll", "landing_id").alias("account_as_of"),
+        F.col("account_id").isNotNull().alias("has_account"))
     root = table_root or work_dir(spark, "patient-directory")
-    return upsert_version(located, root, ["patients_id"], ["_as_of"]).select(*DIRECTORY_COLUMNS)
+    return upsert_version(located, root, ["patients_id"], ["patient_as_of", "account_as_of"]) \
+        .where("has_account").select(*DIRECTORY_COLUMNS)

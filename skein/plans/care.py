@@ -147,12 +147,13 @@ def locate_councillors(accounts: DataFrame, councillors: DataFrame,
 
 def orphans(roles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct (id, user_id) role pairs that no account matches, with reason
-    'null_user' or 'no_account'. An anti-join on the key, then a distinct."""
+    'null_user' or 'no_account'. Pairs without a user need no join, and the
+    others become distinct before it, so that a hot user's can be split."""
     keys = accounts.select(F.col("account_key").alias("user_id")).where(F.col("user_id").isNotNull())
-    unmatched = roles.select("id", "user_id").join(keys, "user_id", "left_anti")
-    return (unmatched.distinct()
-            .select("id", "user_id",
-                    F.when(F.col("user_id").isNull(), "null_user").otherwise("no_account").alias("reason")))
+    pairs = roles.select("id", "user_id").distinct()
+    nobody = pairs.where(F.col("user_id").isNull()).withColumn("reason", F.lit("null_user"))
+    unmatched = pairs.where(F.col("user_id").isNotNull()).join(keys, "user_id", "left_anti")
+    return nobody.unionByName(unmatched.select("id", "user_id", F.lit("no_account").alias("reason")))
 
 
 # ---------------------------------------------------------------- jobs

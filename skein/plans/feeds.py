@@ -16,7 +16,7 @@ from skein.functions.json import (ACCOUNT_SCHEMA, is_json_object, kind_is_intege
 from skein.plans.care import latest_poll, parse_accounts
 from skein.session import work_dir
 from skein.sinks.files import csv_write, parquet_partitions_replace
-from skein.sources.rest import fetch_rows, fill_template, read_urls
+from skein.sources.rest import array_elements, fetch_once, fetch_rows, fill_template
 from skein.sources.tables import read_table
 
 FEED_COLUMNS = ["feed", "url", "fetched_at", "record"]
@@ -32,19 +32,19 @@ def _text_at(v: Column, path: str) -> Column:
     return F.when(variant_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
 
-def schedule_records(schedule: DataFrame, feed: str) -> DataFrame:
+def schedule_records(schedule: DataFrame, feed: str, *keep: str) -> DataFrame:
     """Rows of one schedule feed whose body is a single JSON object, with the
-    body parsed once into a variant ``v``."""
+    body parsed once into a variant ``v``, and the columns ``keep``."""
     return (schedule.where((F.col("feed") == feed) & is_json_object(F.col("body")))
-            .select("landing_id", parse_json_object(F.col("body")).alias("v")))
+            .select("landing_id", *keep, parse_json_object(F.col("body")).alias("v")))
 
 
-def parse_appointments(schedule: DataFrame) -> DataFrame:
+def parse_appointments(schedule: DataFrame, *keep: str) -> DataFrame:
     """Typed appointments: integer ids and duration, text start, status, notes;
-    values of another JSON type are null."""
+    values of another JSON type are null. ``keep`` names columns to carry."""
     v = F.col("v")
-    return schedule_records(schedule, "appointment").select(
-        "landing_id", _int_at(v, "$.id").alias("id"), _int_at(v, "$.patient_id").alias("patient_id"),
+    return schedule_records(schedule, "appointment", *keep).select(
+        "landing_id", *keep, _int_at(v, "$.id").alias("id"), _int_at(v, "$.patient_id").alias("patient_id"),
         _int_at(v, "$.councillor_id").alias("councillor_id"), _text_at(v, "$.start").alias("start"),
         _int_at(v, "$.duration_min").alias("duration_min"), _text_at(v, "$.status").alias("status"),
         _text_at(v, "$.notes").alias("notes"))
@@ -130,18 +130,11 @@ def rest_json_scan(spark: SparkSession, urls: list[str], timeout: float = 10.0)
     """Scan JSON array responses from URLs (one task per URL) into typed
     account rows: (url, failed, thirteen account columns). Each element is
     read under the declared schema as a single account body; a URL whose
-    fetch failed gives one row with failed = true and null columns."""
-    fetched = read_urls(spark, urls, timeout)
-    ok = F.col("status").between(200, 299)
-    elements = (fetched.where(ok)
-                .select("url", F.explode(F.from_json("body", "array<string>")).alias("element")))
-    rec = read_json_object(F.col("element"), ACCOUNT_SCHEMA)
-    good = elements.select("url", F.lit(False).alias("failed"),
-                           *[rec[f.name].alias(f.name) for f in ACCOUNT_SCHEMA.fields])
-    failed = fetched.where(~F.coalesce(ok, F.lit(False))).select(
-        "url", F.lit(True).alias("failed"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ACCOUNT_SCHEMA.fields])
-    return good.unionByName(failed)
+    fetch failed, or whose reply is no JSON array, gives one row with
+    failed = true and null columns. Each URL is fetched once."""
+    rec = read_json_object(F.col("record"), ACCOUNT_SCHEMA)
+    return array_elements(fetch_once(spark, urls, timeout)).select(
+        "url", "failed", *[F.when(~F.col("failed"), rec[f.name]).alias(f.name) for f in ACCOUNT_SCHEMA.fields])
 
 
 def rest_fetch_rows(spark: SparkSession, tables_dir: str, timeout: float = 5.0,

@@ -47,6 +47,16 @@ def _integer_at(v: Column, path: str) -> Column:
     return F.when(kind_is_integer(variant_kind(v, path)), F.try_variant_get(v, path, "bigint"))
 
 
+def base_code() -> Column:
+    """The base code that a classified document states."""
+    return _text_at(F.col("doc"), "$.base_code")
+
+
+def envelope_integer(name: str) -> Column:
+    """An integer of a classified document's envelope."""
+    return _integer_at(F.col("doc"), f"$.{name}")
+
+
 def classify_rate_fetches(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``outcome`` and ``error`` to each fetch.
 
@@ -62,12 +72,13 @@ def classify_rate_fetches(docs: DataFrame) -> DataFrame:
                 .withColumn("error", fetch_error_text(F.col("outcome"), F.col("error"), F.col("body"))))
 
 
-def rate_entries(classified: DataFrame, *keep: str) -> DataFrame:
+def rate_entries(classified: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per entry of the rates object of each ok document: ``currency``
-    and ``value`` (a variant holding the JSON value), plus ``keep`` columns."""
-    ok = classified.where(F.col("outcome") == "ok")
+    and ``value`` (a variant holding the JSON value), plus ``keep`` columns.
+    Those are read once a document, and the document itself stays behind."""
     rates = F.try_variant_get(F.col("doc"), "$.rates", "map<string,variant>")
-    return ok.select(*keep, "doc", F.explode(rates).alias("currency", "value"))
+    read = classified.where(F.col("outcome") == "ok").select(*keep, rates.alias("_rates"))
+    return read.select(*[c for c in read.columns if c != "_rates"], F.explode("_rates").alias("currency", "value"))
 
 
 def rate_value(value: Column) -> Column:
@@ -77,10 +88,9 @@ def rate_value(value: Column) -> Column:
 
 def rate_rows_of(classified: DataFrame, *keep: str) -> DataFrame:
     """doc_id, base_code, currency, rate for every entry of every ok document."""
-    e = rate_entries(classified, "doc_id", *keep)
-    return e.select("doc_id", _text_at(F.col("doc"), "$.base_code").alias("base_code"),
-                    "currency", rate_value(F.col("value")).alias("rate"),
-                    *keep, _integer_at(F.col("doc"), "$.time_last_update_unix").alias("_t"))
+    e = rate_entries(classified, "doc_id", base_code().alias("base_code"), *keep,
+                     envelope_integer("time_last_update_unix").alias("_t"))
+    return e.select("doc_id", "base_code", "currency", rate_value(F.col("value")).alias("rate"), *keep, "_t")
 
 
 def load_rate_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +131,11 @@ def rate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_doc_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per currency with the document's envelope repeated on each."""
     c = classify_rate_fetches(load_rate_docs(spark, tables_dir))
-    e = rate_entries(c, "doc_id")
     d = F.col("doc")
     env = [_text_at(d, f"$.{n}").alias(n) for n in ENVELOPE_TEXT]
     env += [(_integer_at(d, f"$.{n}") if t == "bigint" else _text_at(d, f"$.{n}")).alias(n)
             for n, t in ENVELOPE_TIMES]
-    return e.select("doc_id", *env, "currency", rate_value(F.col("value")).alias("rate"))
+    return rate_entries(c, "doc_id", *env).withColumn("rate", rate_value(F.col("value"))).drop("value")
 
 
 def rate_value_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,12 @@ def classify_requests(requests: DataFrame) -> DataFrame:
             .drop("_len"))
 
 
+def distinct_outcomes(requests: DataFrame) -> DataFrame:
+    """One classified row per request_id, without its reply: bodies are read
+    where they lie, and only short rows are shuffled to find the copies."""
+    return classify_requests(requests).select("request_id", "requested_at", "route_key", "status", "outcome", "length_m").distinct()
+
+
 def current_cache(writes: DataFrame) -> DataFrame:
     """The cache as of the write log: per key the write with the greatest
     version; ties go to the greatest value in unsigned byte order (null
@@ -91,7 +97,7 @@ def decoded_cache(writes: DataFrame) -> DataFrame:
 def route_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request classified; ok rows and rejects are written
     apart and returned together (ok plus rejected equal the requests)."""
-    c = classify_requests(distinct_requests(load_requests(spark, tables_dir))).select(*CLASSIFIED_COLUMNS)
+    c = distinct_outcomes(load_requests(spark, tables_dir)).select(*CLASSIFIED_COLUMNS)
     out = work_dir(spark, "route-fetches")
     write_apart(c, out, F.col("outcome") == "ok", ("ok", "rejects"))
     return read_side(spark, out, "ok", CLASSIFIED_SCHEMA).unionByName(
@@ -144,8 +150,7 @@ def route_length_quantiles_approx(spark: SparkSession, tables_dir: str,
     """Per route key with ok replies: the exact reply count and approximate
     median and 95th percentile of the length, from mergeable quantile
     sketches (a hot key never gathers its values in one buffer)."""
-    ok = (classify_requests(distinct_requests(load_requests(spark, tables_dir)))
-          .where(F.col("outcome") == "ok"))
+    ok = distinct_outcomes(load_requests(spark, tables_dir)).where(F.col("outcome") == "ok")
     q = F.percentile_approx("length_m", [0.5, 0.95], accuracy)
     return (ok.groupBy("route_key")
             .agg(F.count(F.lit(1)).alias("replies"), q.alias("_q"))
@@ -156,7 +161,7 @@ def route_length_quantiles_approx(spark: SparkSession, tables_dir: str,
 def route_heavy_hitters_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Route keys taking at least ``share`` of all distinct requests, with
     their share. Counts are combined map-side; the total is one scalar."""
-    counts = requests_per_key(load_requests(spark, tables_dir))
+    counts = stage(requests_per_key(load_requests(spark, tables_dir)), f"{work_dir(spark, 'key-counts')}/counts")
     total = counts.agg(F.sum("requests")).first()[0] or 0
     return (counts.where(F.col("requests") >= F.lit(share * total))
             .select("route_key", (F.col("requests") / F.lit(max(total, 1))).alias("approx_share")))
@@ -191,14 +196,14 @@ def route_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_per_key(load_requests(spark, tables_dir)).join(keys, "route_key", "left_anti")
 
 
-def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str], *keep: str) -> tuple[DataFrame, DataFrame]:
     """Serve classified, distinct requests given the cache ``hits``
     (route_key, distance_m) that decode.
 
     Hit keys are served from the cache. For the rest, requests are fetched
     in ``order`` until the first ok reply, whose length then fills the cache
     and serves every later request of that key. Returns the served requests
-    and the new cache entries (one per newly filled key).
+    (with the columns ``keep``) and the new cache entries (one per newly filled key).
     """
     c = classified
     hits = hits.select("route_key", F.col("distance_m").alias("_hit"))
@@ -220,7 +225,7 @@ def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str]) ->
          .when(after_fill, F.col("_fill"))
          .otherwise(F.col("length_m")).alias("distance_m"),
         F.when(from_cache, "cache").otherwise("fetch").alias("source"),
-        F.when(from_cache, "ok").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(from_cache, "ok").otherwise(F.col("outcome")).alias("outcome"), *keep,
     )
     fills = first_ok.select(F.col("route_key").alias("key"), F.col("_fill").alias("distance_m"))
     return served, fills
@@ -230,7 +235,7 @@ def enrich_requests(requests: DataFrame, writes: DataFrame, order: list[str]) ->
     """Serve each distinct request's route length from the cache as of the
     write log (see ``serve_requests``)."""
     hits = decoded_cache(writes).select(F.col("key").alias("route_key"), "distance_m")
-    return serve_requests(classify_requests(distinct_requests(requests)), hits, order)
+    return serve_requests(distinct_outcomes(requests), hits, order)
 
 
 def new_cache_writes(fills: DataFrame, writes: DataFrame) -> DataFrame:
@@ -243,25 +248,28 @@ def new_cache_writes(fills: DataFrame, writes: DataFrame) -> DataFrame:
                     F.current_timestamp().alias("written_at")))
 
 
-def route_distance_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole route-distance job: requests in order of requested_at, then
-    request_id, served from the cache or fetched until the first success,
-    which is cached (failures never are). New entries are written as cache
-    writes with the next version of their key."""
+def enriched_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served request log of ``route_distance_enrich``, with requested_at."""
     writes = load_cache_writes(spark, tables_dir)
     out = work_dir(spark, "route-enrich")
     # Replies are parsed once; both the per-key first success and the
     # per-request service read the staged table.
-    classified = stage(classify_requests(distinct_requests(load_requests(spark, tables_dir)))
-                       .select("request_id", "requested_at", "route_key", "outcome", "length_m"),
-                       f"{out}/requests")
+    classified = stage(distinct_outcomes(load_requests(spark, tables_dir)).drop("status"), f"{out}/requests")
     hits = decoded_cache(writes).select(F.col("key").alias("route_key"), "distance_m")
-    served, fills = serve_requests(classified, hits, ["requested_at", "request_id"])
+    served, fills = serve_requests(classified, hits, ["requested_at", "request_id"], "requested_at")
     parquet_overwrite(new_cache_writes(fills, writes), f"{out}/cache_writes")
     parquet_overwrite(served, f"{out}/served")
     return spark.read.parquet(f"{out}/served")
 
 
+def route_distance_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole route-distance job: requests in order of requested_at, then
+    request_id, served from the cache or fetched until the first success,
+    which is cached (failures never are). New entries are written as cache
+    writes with the next version of their key."""
+    return enriched_log(spark, tables_dir).drop("requested_at")
+
+
 def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3) -> DataFrame:
     """Warm the cache for requested keys it lacks, in passes.
 
@@ -274,7 +282,7 @@ def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3)
     left.
     """
     writes = load_cache_writes(spark, tables_dir)
-    requests = classify_requests(distinct_requests(load_requests(spark, tables_dir)))
+    requests = distinct_outcomes(load_requests(spark, tables_dir))
     good = decoded_cache(writes).select(F.col("key").alias("route_key"))
     wanted = requests.select("route_key").distinct().join(good, "route_key", "left_anti")
     out = work_dir(spark, "cache-refresh")
@@ -286,7 +294,7 @@ def cache_refresh_passes(spark: SparkSession, tables_dir: str, passes: int = 3)
     parquet_overwrite(spark.createDataFrame([], schema), f"{out}/resolved")
     pending = wanted.select("route_key", F.lit(None).cast(replies.schema["_at"].dataType).alias("_last"))
     for i in range(1, passes + 1):
-        nxt = (replies.join(pending, "route_key")
+        nxt = (hot_key_join(replies, pending.withColumnRenamed("route_key", "_key"), "route_key", "_key")
                .where(F.col("_last").isNull() | (F.col("_at") > F.col("_last")))
                .groupBy("route_key")
                .agg(F.min(F.struct("_at", "outcome", "length_m")).alias("_r"))

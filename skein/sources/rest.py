@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from skein.session import ship_package
+from skein.session import ship_package, work_dir
+from skein.sinks.files import stage
 
 FETCH_SCHEMA = "url string, status int, body string, error string"
 DEFAULT_TIMEOUT = 10.0
@@ -87,6 +88,25 @@ def read_urls(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIM
             .option("timeout", str(timeout)).load())
 
 
+def fetch_once(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """``read_urls`` with the replies written first, so that whatever reads the
+    result, and however often, sees one reply for each URL."""
+    return stage(read_urls(spark, urls, timeout), f"{work_dir(spark, 'replies')}/replies")
+
+
+def array_elements(fetched: DataFrame) -> DataFrame:
+    """One row per element of each reply's JSON array, as text in ``record``
+    with ``failed`` false. A failed fetch, or a reply that is no JSON array,
+    gives one row with ``failed`` true and the error or reply."""
+    elements = F.when(F.col("status").between(200, 299) & (F.json_array_length("body") >= 0), F.from_json("body", "array<string>"))
+    rows = fetched.withColumn("_elements", elements).select(
+        *[c for c in fetched.columns if c not in ("status",)], F.col("_elements").isNull().alias("failed"),
+        F.posexplode_outer("_elements").alias("_at", "_element"))
+    return rows.where(F.col("failed") | F.col("_at").isNotNull()) \
+        .withColumn("record", F.when(F.col("failed"), F.coalesce("error", "body")).otherwise(F.col("_element"))) \
+        .drop("_at", "_element", "error", "body")
+
+
 def _fetch_batches(batches: Iterator[pd.DataFrame], transport: Callable, timeout: float,
                    concurrency: int) -> Iterator[pd.DataFrame]:
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
@@ -123,14 +143,8 @@ def multi_feed_scan(spark: SparkSession, feeds: dict[str, str], timeout: float =
     (feed, url, failed, record) rows: one row per array element, kept as its
     JSON text, plus one failed row per feed whose fetch or parse failed."""
     names = spark.createDataFrame(list(feeds.items()), "feed string, url string")
-    fetched = read_urls(spark, list(feeds.values()), timeout).join(names, "url")
-    elements = F.from_json(F.col("body"), "array<string>")
-    ok = F.coalesce(F.col("status").between(200, 299), F.lit(False)) & elements.isNotNull()
-    good = fetched.where(ok).select("feed", "url", F.lit(False).alias("failed"),
-                                    F.explode(elements).alias("record"))
-    bad = fetched.where(~ok).select("feed", "url", F.lit(True).alias("failed"),
-                                    F.coalesce("error", "body").alias("record"))
-    return good.unionByName(bad)
+    fetched = fetch_once(spark, sorted(set(feeds.values())), timeout)
+    return array_elements(fetched).join(names, "url").select("feed", "url", "failed", "record")
 
 
 POLL_SCHEMA = "url string, tick bigint, status int, body string, error string"

@@ -54,6 +54,11 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return df.drop(BATCH)
 
 
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop; a later
     run with the same checkpoint continues where this one ended."""

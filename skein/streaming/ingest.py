@@ -22,11 +22,12 @@ from skein.session import work_dir
 from skein.sinks.blobs import blob_put
 from skein.sources.rest import poll_urls
 from skein.sources.tables import table_path
-from skein.streaming.common import ensure_table, file_stream, read_batches, run_until_caught_up, write_batch
+from skein.streaming.common import ensure_table, file_stream, read_batch, read_batches, run_until_caught_up, write_batch
 
 ACCOUNT_ROWS = "landing_id bigint, poll_id bigint, id string, latitude double, longitude double, region string"
 ACCOUNT_REJECTS = "landing_id bigint, poll_id bigint, reason string, body string"
 RATE_ROWS = "doc_id bigint, fetched_at timestamp, base_code string, currency string, rate double"
+RATE_FETCHES = "doc_id bigint, fetched_at timestamp, url string, status int, body string, error string"
 RATE_REJECTS = "doc_id bigint, url string, status int, outcome string, error string"
 UPLOAD_ROWS = "upload_id bigint, accepted boolean, reason string, mime string, object_key string"
 UPLOAD_REJECTS = "upload_id bigint, reason string, mime string"
@@ -81,11 +82,19 @@ def poll_rate_endpoint(spark: SparkSession, urls: list[str], out: str, interval_
     query; its checkpoint is ``out``/_checkpoint, so a restart continues
     from the last tick."""
     polls = poll_urls(spark, urls, interval_seconds, timeout)
+    land = _rate_batches(out, spark)
+    ensure_table(spark, f"{out}/fetches", RATE_FETCHES)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Reading a polled batch fetches its URLs, so it is read once and kept.
+        write_batch(batch, f"{out}/fetches", batch_id)
+        land(read_batch(spark, f"{out}/fetches", RATE_FETCHES, batch_id), batch_id)
+
     fetches = polls.select(
         F.xxhash64("url", "tick").alias("doc_id"),
         F.timestamp_seconds(F.col("tick") * F.lit(interval_seconds)).alias("fetched_at"),
         "url", "status", "body", "error")
-    return (fetches.writeStream.foreachBatch(_rate_batches(out, spark))
+    return (fetches.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(processingTime=f"{max(1, int(trigger_seconds or interval_seconds))} seconds").start())
 

@@ -25,7 +25,7 @@ from skein.plans.routes import (classify_requests, decoded_cache, load_cache_wri
                                 requests_per_key, serve_requests)
 from skein.session import work_dir
 from skein.sources.tables import table_path
-from skein.streaming.common import BATCH, ensure_table, file_stream, read_batches, run_until_caught_up, write_batch
+from skein.streaming.common import BATCH, ensure_table, file_stream, read_batch, read_batches, run_until_caught_up, write_batch
 
 SERVED = "request_id bigint, route_key string, distance_m bigint, source string, outcome string"
 FILLS = "key string, distance_m bigint"
@@ -114,8 +114,10 @@ def watch_stream(source: str, key: str, out: str, spark: SparkSession) -> DataFr
             return
         emitted = read_batches(spark, f"{out}/minutes", MINUTES, before=batch_id).agg(F.max("minute")).first()[0]
         last = F.date_trunc("minute", F.lit(high))
-        # The last emitted minute is recomputed: writes in this batch may fall in it.
-        first = F.lit(emitted) if emitted is not None else F.lit(None).cast("timestamp")
+        # Minutes are recomputed from the earliest that this batch wrote in, however late it comes.
+        touched = read_batch(spark, f"{out}/watched", WATCHED_WRITES, batch_id).agg(F.min("written_at")).first()[0]
+        since = [t for t in (emitted, touched) if t is not None] if emitted is not None else []
+        first = F.date_trunc("minute", F.lit(min(since))) if since else F.lit(None).cast("timestamp")
         readings = minute_readings(watched, F.coalesce(first, F.lit("0001-01-01").cast("timestamp")), last,
                                    keep_undecodable=True)
         write_batch(readings, f"{out}/minutes", batch_id)

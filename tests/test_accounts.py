@@ -55,7 +55,7 @@ def test_changes_and_runs_with_gap(spark):
                          (3, {"id": "7", "address": moved}), (3, {"id": "8", "address": None}),
                          (4, {"id": "8", "address": None}), (5, {"id": "7", "address": moved})])
     keyed = accounts.keyed_accounts(feed)
-    changes = sorted(tuple(r)[:3] for r in accounts.poll_changes(keyed, [1, 2, 3, 4, 5]).collect())
+    changes = sorted(tuple(r)[:3] for r in accounts.poll_changes(keyed, spark.range(1, 6).withColumnRenamed("id", "poll_id")).collect())
     assert changes == [(3, 7, "update"), (3, 8, "insert"), (4, 7, "delete"), (5, 7, "insert"), (5, 8, "delete")]
     history = spark.createDataFrame([], accounts.HISTORY_SCHEMA)
     for p in [1, 2, 3, 4, 5]:
