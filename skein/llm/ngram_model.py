@@ -1,17 +1,19 @@
-"""A word bigram model in a compact trie, trained and queried by Spark tasks.
+"""A word model with contexts of up to three words in compact tries, trained and
+queried by Spark tasks.
 
-Words are hashes. The trie is cut into files by the first word: a file holds
-its words with their counts and backoff weights, and below them the words
-that followed at least twice, relative to the word before, with quantised
-discounted probabilities. Both levels are Elias-Fano sequences; in the lower
-one the unary half points from each word to its successors. Files are mapped
-into memory, so a scoring task holds little more than the texts it scores,
-whatever the size of the model.
+Words are hashes, and so are the one, two and three words before each. Each
+length of context has tries of its own, cut into files by the context: a file
+holds its contexts with their counts and backoff weights, and below them every
+word that followed, with quantised discounted probabilities. Both levels are
+Elias-Fano sequences; in the lower one the unary half points from each context
+to its successors. Files are mapped into memory, so a scoring task holds
+little more than the texts it scores, whatever the size of the model.
 
 A text is its words and one end, which is also what comes before the first
-word. A word's probability is its share after the word before, discounted,
-plus what the discount left over times its share in the corpus; unknown words
-share the probability of one word seen a tenth of a time.
+word. A word's probability is its share after the three words before,
+discounted, plus what the discount left over times its probability after two
+of them, and so on down to its share in the corpus; unknown words share the
+probability of one word seen a tenth of a time.
 """
 
 from __future__ import annotations
@@ -29,62 +31,82 @@ from pyspark.sql import functions as F
 
 from skein.functions.paths import filesystem
 from skein.llm.elias_fano import EliasFano
-from skein.llm.words import cut_words, text_slices
+from skein.llm.words import cut_words, mix, text_slices
 from skein.session import ship_package, work_dir
 from skein.sources.tables import read_table
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: Text bytes for each file of the model.
-FILE_BYTES = 32 << 20
+#: Words in the longest context.
+CONTEXT = 3
+#: Text bytes for each file of one length of context.
+FILE_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
+#: Tokens counted at once, so that numbers of contexts fit above ``NEXT_BITS``.
+COUNTED = 1 << 22
 DISCOUNT = 0.75
-#: Seldomer pairs have no entry of their own; backing off covers them.
-LEAST_PAIRS = 2
 ADDED = 0.1
 NEXT_BITS = np.uint64(40)
 NEXT_MASK = np.uint64((1 << 40) - 1)
 WORD_SHIFT = np.uint64(4)
 #: Steps of a quantised probability in a power of ten.
-STEPS = 32
+STEPS = 2048
+_STEP = np.uint64(0x9FB21C651E98DF25)
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words with ends, the word before each, index of each text's first)."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(words with ends, index of each text's first)."""
     w = cut_words(data, offsets)
-    tokens = np.insert(w.hashes, w.first[1:], END)
-    return tokens, np.concatenate(([END], tokens[:-1])), w.first[:-1] + np.arange(len(offsets) - 1)
-
-
-def _file_of(words: np.ndarray, files: int) -> np.ndarray:
-    return (words >> np.uint64(48)) * np.uint64(files) >> np.uint64(16)
-
-
-def _pairs(files: int):
-    """Counts of neighbouring words in slices of texts: a row for each file of
-    the model, with first words, numbers of successors, successors, counts."""
+    return np.insert(w.hashes, w.first[1:], END), w.first[:-1] + np.arange(len(offsets) - 1)
+
+
+def _contexts(tokens: np.ndarray, firsts: np.ndarray) -> Iterator[np.ndarray]:
+    """The word before each token, then hashes of the two words before it, and
+    so on. Before a text are ends."""
+    place = np.arange(len(tokens)) - np.repeat(firsts, np.diff(np.append(firsts, len(tokens))))
+    context = np.zeros(len(tokens), dtype=np.uint64)
+    for k in range(1, CONTEXT + 1):
+        word = np.where(place >= k, np.concatenate((np.full(k, END), tokens))[:len(tokens)], END)
+        context = word if k == 1 else mix(context * _STEP + word)
+        yield context
+
+
+def _file_of(contexts: np.ndarray, files: int) -> np.ndarray:
+    return (contexts >> np.uint64(32)) * np.uint64(files) >> np.uint64(32)
+
+
+def _counted(length: int, before: np.ndarray, tokens: np.ndarray, files: int) -> pa.RecordBatch:
+    """Counts of tokens after contexts of one length: a row for each file of the
+    model, with contexts, numbers of successors, successors, counts."""
+    words, rank = np.unique(before, return_inverse=True)
+    keys, counts = np.unique(rank.astype(np.uint64) << NEXT_BITS | (tokens & NEXT_MASK), return_counts=True)
+    firsts = np.searchsorted(keys >> NEXT_BITS, np.arange(len(words) + 1, dtype=np.uint64))
+    after = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    cut = np.searchsorted(_file_of(words, files), np.arange(files + 1, dtype=np.uint64))
+    rows = [(f, a, b) for f, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
+    return pa.RecordBatch.from_arrays([
+        pa.array([length] * len(rows), pa.int32()),
+        pa.array([f for f, _, _ in rows], pa.int32()),
+        pa.array([words[a:b].tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([np.diff(firsts[a:b + 1]).astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([np.ascontiguousarray(after[firsts[a]:firsts[b]]).tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([counts[firsts[a]:firsts[b]].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary())],
+        ["length", "file", "words", "sizes", "after", "counts"])
+
+
+def _count(files: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                tokens, before, _ = _tokens(data, offsets)
-                words, rank = np.unique(before, return_inverse=True)
-                keys, counts = np.unique(rank.astype(np.uint64) << NEXT_BITS | (tokens & NEXT_MASK), return_counts=True)
-                firsts = np.searchsorted(keys >> NEXT_BITS, np.arange(len(words) + 1))
-                after = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                cut = np.searchsorted(_file_of(words, files), np.arange(files + 1))
-                rows = [(f, a, b) for f, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([f for f, _, _ in rows], pa.int32()),
-                    pa.array([words[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([np.diff(firsts[a:b + 1]).astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([np.ascontiguousarray(after[firsts[a]:firsts[b]]).tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([counts[firsts[a]:firsts[b]].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary())],
-                    ["file", "words", "sizes", "after", "counts"])
+                tokens, firsts = _tokens(data, offsets)
+                for length, before in enumerate(_contexts(tokens, firsts), 1):
+                    for a in range(0, len(tokens), COUNTED):
+                        yield _counted(length, before[a:a + COUNTED], tokens[a:a + COUNTED], files)
     return run
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
-    """Probabilities as one byte each, never rounded up."""
-    return np.minimum(np.ceil(-np.log10(np.maximum(p, 1e-30)) * STEPS - 1e-9), 255).astype(np.uint8)
+    """Probabilities as two bytes each, never rounded up."""
+    return np.ceil(-np.log10(np.maximum(p, 1e-30)) * STEPS - 1e-9).astype(np.uint16)
 
 
 def _restored(codes: np.ndarray) -> np.ndarray:
@@ -107,9 +129,7 @@ def _write_file(folder: str):
         keys, counts = keys[heads], np.add.reduceat(counts, heads)
         word = (keys >> NEXT_BITS).astype(np.int64)
         total = np.bincount(word, counts, len(words)).astype(np.int64)
-        kept = counts >= LEAST_PAIRS
-        keys, word = keys[kept], word[kept]
-        share = quantised((counts[kept] - DISCOUNT) / total[word])
+        share = quantised((counts - DISCOUNT) / total[word])
         left = 1 - np.bincount(word, _restored(share), len(words))
         upper, lower = EliasFano.build(words >> WORD_SHIFT), EliasFano.build(keys)
         levels = {"widths": np.array([upper.width, lower.width], np.int64), "words_low": upper.low, "words_upper": upper.upper, "total": total, "left": quantised(left),
@@ -120,7 +140,7 @@ def _write_file(folder: str):
         batch = pa.RecordBatch.from_arrays([pa.array([np.ascontiguousarray(v).tobytes()], pa.large_binary()) for v in levels.values()], list(levels))
         with store.open_output_stream(name) as out, ipc.new_file(out, batch.schema) as writer:
             writer.write_batch(batch)
-        return pa.table({"file": table.column("file").slice(0, 1), "path": [path], "words": [len(words)], "tokens": [int(total.sum())]})
+        return pa.table({"length": table.column("length").slice(0, 1), "file": table.column("file").slice(0, 1), "path": [path], "words": [len(words)], "tokens": [int(total.sum())]})
     return run
 
 
@@ -145,26 +165,52 @@ def open_file(path: str) -> Level:
         return np.frombuffer(batch.column(column).buffers()[2], kind, (offsets[1] - offsets[0]) // np.dtype(kind).itemsize)
 
     words, pairs = level("widths", np.int64).tolist()
-    return Level(EliasFano(words, level("words_low"), level("words_upper", np.uint64)), level("total", np.int64), level("left"),
-                 EliasFano(pairs, level("pairs_low"), level("pairs_upper", np.uint64)), level("share"))
+    return Level(EliasFano(words, level("words_low"), level("words_upper", np.uint64)), level("total", np.int64), level("left", np.uint16),
+                 EliasFano(pairs, level("pairs_low"), level("pairs_upper", np.uint64)), level("share", np.uint16))
 
 
 def train(texts: DataFrame) -> DataFrame:
     """Count all of ``texts`` (column ``text``; nulls are empty) and write the
     model under the session's shared folder. Returns the list of its files:
-    ``file`` (of ``files``), ``path``, ``words``, ``tokens``. Their number grows with the
-    texts, so each stays small."""
+    ``length`` of their contexts, ``file`` (of ``files`` for each length),
+    ``path``, ``words`` (number of contexts), ``tokens``. Their number grows
+    with the texts, so each stays small."""
     spark = texts.sparkSession
     ship_package(spark)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    files = min(1 << 16, max(1, math.ceil(size / FILE_BYTES)))
+    files = max(1, math.ceil(size / FILE_BYTES))
     root = work_dir(spark, "ngrams")
-    texts.select("text").mapInArrow(_pairs(files), "file int, words binary, sizes binary, after binary, counts binary") \
-        .groupBy("file").applyInArrow(_write_file(f"{root}/files"), "file int, path string, words long, tokens long") \
+    texts.select("text").mapInArrow(_count(files), "length int, file int, words binary, sizes binary, after binary, counts binary") \
+        .groupBy("length", "file").applyInArrow(_write_file(f"{root}/files"), "length int, file int, path string, words long, tokens long") \
         .withColumn("files", F.lit(files)).write.parquet(f"{root}/list")
     return spark.read.parquet(f"{root}/list")
 
 
+def _look_up(paths: dict[int, str], files: int, context: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token: how often training had its context, the token's share
+    after it, and what the discount left over there."""
+    order = np.argsort(context)
+    context, tokens = context[order], tokens[order]
+    heads = np.concatenate(([True], context[1:] != context[:-1]))
+    run, distinct = np.cumsum(heads) - 1, context[heads]
+    total, share, left = np.zeros(len(tokens), dtype=np.int64), np.zeros(len(tokens)), np.ones(len(tokens))
+    cut = np.searchsorted(_file_of(context, files), np.arange(files + 1, dtype=np.uint64))
+    for f, path in paths.items():
+        a, b = cut[f], cut[f + 1]
+        if a == b:
+            continue
+        level = open_file(path)
+        place = level.words.find(distinct[run[a]:run[b - 1] + 1] >> WORD_SHIFT)[run[a:b] - run[a]]
+        known = a + np.flatnonzero(place >= 0)
+        place = place[place >= 0]
+        total[known], left[known] = level.total[place], _restored(level.left[place])
+        found = level.pairs.find(place.astype(np.uint64) << NEXT_BITS | (tokens[known] & NEXT_MASK))
+        share[known[found >= 0]] = _restored(level.share[found[found >= 0]])
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return total[back], share[back], left[back]
+
+
 def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens
     that training had), ``train_tokens``, ``base_score`` (by the words' shares
@@ -174,42 +220,28 @@ def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: s
     unknown and have probability 1.
     """
     ship_package(docs.sparkSession)
-    listed = {r.file: r for r in model.collect()}
-    paths = {f: r.path for f, r in listed.items()}
-    files = next((r.files for r in listed.values()), 1)
-    known_tokens, known_words = sum(r.tokens for r in listed.values()), sum(r.words for r in listed.values())
+    listed = model.collect()
+    paths = {k: {r.file: r.path for r in listed if r.length == k} for k in range(1, CONTEXT + 1)}
+    files = next((r.files for r in listed), 1)
+    known_tokens, known_words = sum(r.tokens for r in listed if r.length == 1), sum(r.words for r in listed if r.length == 1)
     norm = max(known_tokens + ADDED * (known_words + 1), ADDED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                tokens, before, firsts = _tokens(data, offsets)
-                words, rank = np.unique(tokens, return_inverse=True)
-                previous = np.concatenate(([np.searchsorted(words, END)], rank[:-1]))
-                previous[firsts] = np.searchsorted(words, END)
-                total, left = np.zeros(len(words), dtype=np.int64), np.ones(len(words))
-                share = np.zeros(len(tokens))
-                cut = np.searchsorted(_file_of(words, files), np.arange(files + 1))
-                order = np.argsort(_file_of(before, files).astype(np.uint16), kind="stable")
-                part = np.searchsorted(_file_of(before, files)[order], np.arange(files + 1))
-                for f, path in paths.items():
-                    level = open_file(path)
-                    own = np.arange(cut[f], cut[f + 1])
-                    place = np.full(len(words), -1, dtype=np.int64)
-                    place[own] = level.words.find(words[own] >> WORD_SHIFT)
-                    own = own[place[own] >= 0]
-                    total[own], left[own] = level.total[place[own]], _restored(level.left[place[own]])
-                    pair = order[part[f]:part[f + 1]]
-                    pair = pair[place[previous[pair]] >= 0]
-                    found = level.pairs.find(place[previous[pair]].astype(np.uint64) << NEXT_BITS | (tokens[pair] & NEXT_MASK))
-                    share[pair[found >= 0]] = _restored(level.share[found[found >= 0]])
-                base = (total[rank] + ADDED) / norm
+                tokens, firsts = _tokens(data, offsets)
+                for length, context in enumerate(_contexts(tokens, firsts), 1):
+                    total, share, left = _look_up(paths[length], files, context, tokens)
+                    if length == 1:
+                        seen = np.roll(total, -1)  # each token is the context of the next, an end that of the next text's first
+                        base = chance = (seen + ADDED) / norm
+                    chance = share + left * chance
                 sums = lambda v: np.add.reduceat(v, firsts)
                 count = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(at, count), pa.array(np.diff(np.append(firsts, len(tokens)))), pa.array(sums((total[rank] > 0).astype(np.int64))),
-                    pa.array(np.full(count, known_tokens)), pa.array(sums(np.log10(base))), pa.array(sums(np.log10(share + left[previous] * base)))],
+                    batch.column("id").slice(at, count), pa.array(np.diff(np.append(firsts, len(tokens)))), pa.array(sums((seen > 0).astype(np.int64))),
+                    pa.array(np.full(count, known_tokens)), pa.array(sums(np.log10(base))), pa.array(sums(np.log10(chance)))],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
                 at += count
 

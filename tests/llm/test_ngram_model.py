@@ -47,16 +47,39 @@ def test_scores(spark):
         assert math.isclose(r.base_score, sum(math.log10((known[w] + 0.1) / (n + 0.1 * (v + 1))) for w in t), rel_tol=1e-9)
     unseen = [r for i, r in got.items() if zlib.crc32(str(i).encode()) % 10 == 0]
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
-    pairs = Counter(p for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10 for p in zip([None, *t], t))
-    total = Counter()
-    for (a, _), count in pairs.items():
-        total[a] += count
+    counts, total = Counter(), Counter()
+    for i, t in tokens.items():
+        if zlib.crc32(str(i).encode()) % 10:
+            for context, w in contexts(t):
+                counts[context, w] += 1
+                total[context] += 1
+    left = Counter()
+    for (context, _), count in counts.items():
+        left[context] += 0.75 / total[context]
+    assert 1 in counts.values()
     for i, t in tokens.items():
         want = 0.0
-        for a, b in zip([None, *t], t):
-            kept = {w: (c - 0.75) / total[a] for (x, w), c in pairs.items() if x == a and c > 1}
-            want += math.log10(kept.get(b, 0) + (1 - sum(kept.values())) * (known[b] + 0.1) / (n + 0.1 * (v + 1)))
-        assert want - 0.1 * len(t) < got[i].score < want + 0.1 * len(t)
+        for j, w in enumerate(t):
+            p = (known[w] + 0.1) / (n + 0.1 * (v + 1))
+            for context, _ in list(contexts(t))[3 * j:3 * j + 3]:
+                if context in total:
+                    p = max(counts[context, w] - 0.75, 0) / total[context] + left[context] * p
+            want += math.log10(p)
+        assert want - 0.01 * len(t) < got[i].score < want + 0.01 * len(t)
+
+
+def contexts(tokens):
+    """Each token after the one, two and three before it."""
+    padded = [None] * 3 + tokens
+    for j, w in enumerate(tokens):
+        for k in (1, 2, 3):
+            yield tuple(padded[j + 3 - k:j + 3]), w
+
+
+def test_words_seen_once_after_each_other_count(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "d c b a"), (3, "b c a d")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score(docs, train(docs.where("doc_id = 1"))).collect()}
+    assert got[1] > got[3] > got[2]
 
 
 def test_empty_training(spark):
