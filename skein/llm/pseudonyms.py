@@ -19,8 +19,16 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+#: Without country code or brackets: 3-3-4 digits, or an area code with its leading zero.
+PLAIN_PHONE = (r"(?<!\d)(?<!\d[.,-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{5,8}|0\d\d[ -]\d{4}[ -]\d{4}(?![ -]\d))"
+               r"(?!\d)(?![.-]\d)")
+_OTHER = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, PLAIN_PHONE))
+#: Neighbouring numbers that may hold a card number, up to where another value begins.
+CARDS = rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHER})\d++)*+"
+ANY = f"{_OTHER}|{CARDS}"
+#: Lengths of card numbers, the usual ones first, and how numbers of the large issuers begin.
+CARD_LENGTHS = (16, 15, 14, 19, 13, 18, 17)
+ISSUERS = "^(?:2[2-7]|3[04-9]|[456])"
 ROUNDS = 8
 DAYS = 1 << 16
 KEY_SETTING = "spark.skein.pseudonym.key"
@@ -80,11 +88,46 @@ def _refilled(pattern: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """``value`` with the digits of another valid card number."""
     digits = _digits(value)
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    other = permuted_digits(body, key, "card")
-    return F.when(check_digit(body) == F.substring(digits, -1, 1), _refilled(value, F.element_at(
-        F.transform(F.array(other), lambda o: F.concat(o, check_digit(o))), 1))).otherwise(value)
+    other = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    return _refilled(value, F.element_at(F.transform(F.array(other), lambda o: F.concat(o, check_digit(o))), 1))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Neighbouring numbers with every card number among them replaced.
+
+    A card number is one number or several in a row whose last digit is the
+    check digit. Where two overlap, the likelier length and beginning decide.
+    """
+    def stretch(numbers: Column, i: Column, j: Column) -> Column:
+        return F.array_join(F.slice(numbers, i, j - i + 1), "")
+
+    def candidate(numbers: Column, i: Column, j: Column) -> Column:
+        digits = _digits(stretch(numbers, i, j))
+        rank = F.array_position(F.array(*[F.lit(n) for n in CARD_LENGTHS]), F.length(digits))
+        valid = (rank > 0) & F.when(rank > 0, check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1))
+        return F.when(valid, F.struct(i.alias("i"), j.alias("j"), (rank + F.when(digits.rlike(ISSUERS), 0).otherwise(len(CARD_LENGTHS))).alias("rank")))
+
+    def chosen(found: Column, new: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        return F.when((F.size(found) == 0) | (last["j"] < new["i"]), F.concat(found, F.array(new))) \
+            .when(new["rank"] < last["rank"], F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(new))).otherwise(found)
+
+    def rebuilt(numbers: Column, cards: Column) -> Column:
+        def end(k: Column) -> Column:
+            return F.when(k > 0, F.try_element_at(cards, F.greatest(k, F.lit(1)))["j"]).otherwise(0)
+        parts = F.transform(cards, lambda c, k: F.concat(stretch(numbers, end(k) + 1, c["i"] - 1), _card(stretch(numbers, c["i"], c["j"]), key)))
+        return F.concat(F.array_join(parts, ""), stretch(numbers, end(F.size(cards)) + 1, F.size(numbers)))
+
+    def replaced(numbers: Column) -> Column:
+        count = F.size(numbers)
+        candidates = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), count), lambda i: F.transform(
+            F.sequence(i, F.least(count, i + max(CARD_LENGTHS) - 1)), lambda j: candidate(numbers, i, j)))), lambda c: c.isNotNull())
+        cards = F.element_at(F.transform(F.array(candidates), lambda c: F.aggregate(c, F.slice(c, 1, 0), chosen)), 1)
+        return F.element_at(F.transform(F.array(cards), lambda c: rebuilt(numbers, c)), 1)
+
+    return F.element_at(F.transform(F.array(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0))), replaced), 1)
 
 
 def _local_digits(value: Column, key: str, kind: str, most: int) -> Column:
@@ -103,13 +146,26 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Days move within their 179 years, counted from 1900."""
-    def moved(form: str) -> Column:
-        days = F.datediff(F.try_to_timestamp(value, F.lit(form)), F.lit("1900-01-01").cast("date"))
+    """Days move within their 179 years, counted from 1900. Dates with slashes
+    are read day first, and month first where only that is a date; those stay
+    so, for which they move on until their day is none of a month's first 12."""
+    start = F.lit("1900-01-01").cast("date")
+
+    def moved(form: str, month_first: bool = False) -> Column:
+        days = F.datediff(F.try_to_timestamp(value, F.lit(form)), start)
         within = F.pmod(days, F.lit(DAYS))
-        pair = _permuted(F.shiftright(within, 8), within % 256, F.lit(256), F.lit(256), key, "date")
-        return F.coalesce(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (days - within + pair["l"] * 256 + pair["r"]).cast("int")), form), value)
-    return F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("/"), moved("dd/MM/yyyy")).otherwise(moved("dd.MM.yyyy"))
+        date = lambda day: F.date_add(start, (days - within + day).cast("int"))
+
+        def step(day: Column) -> Column:
+            pair = _permuted(F.shiftright(day, 8), day % 256, F.lit(256), F.lit(256), key, "date")
+            return F.element_at(F.transform(F.array(pair), lambda s: s["l"] * 256 + s["r"]), 1)
+        day = step(within)
+        if month_first:
+            day = F.aggregate(F.sequence(F.lit(1), F.lit(99)), day, lambda d, _: F.when(F.dayofmonth(date(d)) > 12, d).otherwise(step(d)))
+        return F.date_format(date(day), form)
+
+    slashes = F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy", month_first=True))
+    return F.coalesce(F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("/"), slashes).otherwise(moved("dd.MM.yyyy")), value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -126,8 +182,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), _address(value, key)) \
         .when(whole(r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"), _date(value, key)) \
         .when(whole(r"\d{3}-\d{2}-\d{4}"), _local_digits(value, key, "social", 9)) \
-        .when(value.rlike(r"^[+(]"), _local_digits(value, key, "phone", 10)) \
-        .otherwise(_card(value, key))
+        .when(value.rlike(r"^[+(]") | whole(PLAIN_PHONE), _local_digits(value, key, "phone", 10)) \
+        .otherwise(_cards(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

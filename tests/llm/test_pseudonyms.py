@@ -39,6 +39,29 @@ def test_formats_and_links(spark):
     assert (area, local) != ("017", "555-7713") and social != "123-45-6789"
 
 
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    other, joined = replaced(spark, [card, card.replace(" ", "")])
+    assert valid_card(other) and joined == other.replace(" ", "") != card.replace(" ", "")
+    around = ["{} 12/26", "7 {}", "{} 123", "2023 {} 99", "{0} {0}", "{} 2021-02-30", "1 2 3 {}-7 8 {} 5"]
+    assert replaced(spark, [a.format(card, card) for a in around]) == [a.format(other, other) for a in around]
+    assert replaced(spark, ["4111111111111111 123"]) == [joined + " 123"]
+    after = replaced(spark, [card + " 12/25/2023", card + " 555-123-4567", card + " 12ab@x.com", "12/25/2023", "555-123-4567", "12ab@x.com"])
+    assert after[:3] == [f"{other} {value}" for value in after[3:]]
+    long = "12 " * 5000
+    assert len(replaced(spark, [long])[0]) == len(long)
+
+
+def test_plain_phones_and_month_first_dates(spark):
+    phones = ["555-123-4567", "555.123.4567", "1-555-123-4567", "030 1234567", "01 42 68 53 00", "020 7946 0958"]
+    for old, new in zip(phones, replaced(spark, phones)):
+        assert old != new and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", new)
+    days = [datetime.date(2023, m, d).strftime("%m/%d/%Y") for m in range(1, 13) for d in range(13, 29)]
+    moved = replaced(spark, days)
+    assert len(set(moved)) == len(days) and moved != days
+    assert all(datetime.datetime.strptime(d, "%m/%d/%Y").day > 12 for d in moved)
+
+
 def test_what_fails_its_check_stays(spark):
     texts = [None, "", "no values é", "4417744280351548 300.1.1.1 2021-02-30 99.99.2021 1.2.3.4.5 Version 2.0. 12345 a@b", "  1999 \n\n  @ "]
     assert replaced(spark, texts) == texts
