@@ -29,9 +29,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id,
+    and one of them where rows share it or none has an id.
+
+    Rows are numbered and written first, as their ids may be repeated or null.
+    """
+    path = f"{work_dir(spark, 'numbered')}/rows"
+    docs.select(F.struct(docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = similar_groups(rows.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key"), "doc.text"), id_col="key")
+    others = groups.where("key.row <> component_id.row").select("key.row")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
