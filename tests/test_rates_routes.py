@@ -115,10 +115,10 @@ def test_heavy_hitters_band(spark, tables):
 
 
 def test_decode_edge_bytes(spark):
-    df = spark.createDataFrame([(b"1147",), (b" 8588\n",), (b"\xff\xfe",), (None,), (b"",), (b"n/a",),
+    df = spark.createDataFrame([(b"52306",), (b" 8588\n",), (b"\xff\xfe",), (None,), (b"",), (b"n/a",),
                                 (b"13872.0",), (b"-5",), (b"99999999999999999999",)], "v binary")
     got = [(r.t, r.n) for r in df.select(utf8_text(F.col("v")).alias("t"), decode_long(F.col("v")).alias("n")).collect()]
-    assert got == [("1147", 1147), (" 8588\n", 8588), (None, None), (None, None), ("", None), ("n/a", None),
+    assert got == [("52306", 52306), (" 8588\n", 8588), (None, None), (None, None), ("", None), ("n/a", None),
                    ("13872.0", None), ("-5", -5), ("99999999999999999999", None)]
 
 
@@ -132,13 +132,13 @@ def test_enrich_fetches_until_first_success(spark):
          (6, 6, "k ", 200, '{"routes": [{"summary": {"lengthInMeters": 7}}]}', None)],
         "request_id bigint, requested_at bigint, route_key string, status int, body string, error string",
     ).withColumn("requested_at", F.timestamp_seconds("requested_at"))
-    writes = spark.createDataFrame([("h", b"1147", 1, 0), ("h", b"n/a", 0, 0)],
+    writes = spark.createDataFrame([("h", b"52306", 1, 0), ("h", b"n/a", 0, 0)],
                                    "key string, value binary, version bigint, written_at bigint",
                                    ).withColumn("written_at", F.timestamp_seconds("written_at"))
     served, fills = routes.enrich_requests(reqs, writes, ["requested_at", "request_id"])
     got = sorted(tuple(r) for r in served.collect())
     assert got == [(1, "k", None, "fetch", "http_error"), (2, "k", None, "fetch", "shape_error"),
-                   (3, "k", 10, "fetch", "ok"), (4, "k", 10, "cache", "ok"), (5, "h", 1147, "cache", "ok"),
+                   (3, "k", 10, "fetch", "ok"), (4, "k", 10, "cache", "ok"), (5, "h", 52306, "cache", "ok"),
                    (6, "k ", 7, "fetch", "ok")]
     assert sorted(tuple(r) for r in fills.collect()) == [("k", 10), ("k ", 7)]
 

@@ -53,17 +53,18 @@ def test_poll_stream_polls_each_url_once_per_tick(spark, scratch_dir):
 
 
 def test_json_document_and_inferred_scans(spark, scratch_dir):
+    # A rate document made up for the test.
     doc = {"result": "success", "time_last_update_unix": 1700000000, "base_code": "USD",
-           "rates": {"USD": 1, "AAA": 3.6725, "BBB": 42007}}
+           "rates": {"USD": 1, "AAA": 0.125, "BBB": 310}}
     d = os.path.join(scratch_dir, "docs")
     os.makedirs(d)
     _write(os.path.join(d, "r1.json"), json.dumps(doc, indent=2))
     rows = json_document_scan(spark, d, "result string, time_last_update_unix bigint, base_code string, "
                                         "rates map<string,double>", "rates", "currency", "rate").collect()
     assert sorted((r.base_code, r.currency, r.rate) for r in rows) == [
-        ("USD", "AAA", 3.6725), ("USD", "BBB", 42007.0), ("USD", "USD", 1.0)]
+        ("USD", "AAA", 0.125), ("USD", "BBB", 310.0), ("USD", "USD", 1.0)]
     inferred = json_inferred_scan(spark, d, multi_line=True)
-    assert inferred.select(F.col("rates.AAA")).first()[0] == 3.6725
+    assert inferred.select(F.col("rates.AAA")).first()[0] == 0.125
 
 
 def test_csv_header_read_as_data(spark, scratch_dir):
