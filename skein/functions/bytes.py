@@ -26,7 +26,7 @@ def utf8_text(b: Column) -> Column:
 
 def decode_long(b: Column) -> Column:
     """Stored bytes to a 64-bit integer: valid UTF-8 whose trimmed text is an
-    optional sign and digits in range ('1147.0', 'n/a' and '' give null)."""
+    optional sign and digits in range ('120.0', 'n/a' and '' give null)."""
     return decimal_long(utf8_text(b))
 
 

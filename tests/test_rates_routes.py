@@ -49,7 +49,7 @@ def test_rate_doc_scan_envelope(spark):
     body = json.dumps({"result": "success", "provider": "p", "time_last_update_unix": 1700000000,
                        "time_last_update_utc": "Wed, 15 Nov 2023 00:00:00 +0000",
                        "time_eol_unix": "soon", "base_code": "USD",
-                       "rates": {"USD": 1, "AAA": 3.6725, "BBB": None, "CCC": "n/a", "DDD": -2}})
+                       "rates": {"USD": 1, "AAA": 0.125, "BBB": None, "CCC": "n/a", "DDD": -2}})
     # Fetches made up for the test: failures, an error document, a truncated body.
     docs = spark.createDataFrame(
         [(1, None, "u", 200, body, None), (2, None, "u", 200, '{"result": "error"}', None),
@@ -62,7 +62,7 @@ def test_rate_doc_scan_envelope(spark):
                         4: ("transport_error", "timeout"), 5: ("http_error", "busy"),
                         6: ("shape_error", '{"rates": {"A": 1')}
     got = {r.currency: r.rate for r in rates.rate_rows_of(c).collect()}
-    assert got == {"USD": 1.0, "AAA": 3.6725, "BBB": None, "CCC": None, "DDD": -2.0}
+    assert got == {"USD": 1.0, "AAA": 0.125, "BBB": None, "CCC": None, "DDD": -2.0}
 
 
 def test_parquet_compact_caps_rows(spark, tables):
