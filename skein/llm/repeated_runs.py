@@ -133,8 +133,8 @@ def keep_first_periods(w: Words, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     data = w.data.copy()
     data[w.start[kept[joined]] - 1] = 0x20
     edge = np.zeros(len(data) + 1, dtype=np.int8)
-    np.add.at(edge, w.start[kept] - joined, 1)
-    np.add.at(edge, w.end[kept], -1)
+    edge[w.start[kept] - joined] += 1
+    edge[w.end[kept]] -= 1
     inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
     return data[inside], np.concatenate(([0], np.cumsum(inside)))[w.offsets]
 
