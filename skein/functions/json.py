@@ -70,14 +70,28 @@ def with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+# Closes the wrappers below. A text that isn't one value can't put it where it belongs.
+END = "end of the text"
+OBJECT_START = r"^\s*\{\s*[\"}]"
+ARRAY_START = r"^\s*\["
+
+
+def _is_one(text: Column, start: str) -> Column:
+    # Anything after the value would end the wrapper early, break it or add a key.
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(f',"{END}":0}}')))
+    return F.coalesce(text.rlike(start) & (keys == F.array(F.lit("v"), F.lit(END))), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else; false for null,
     invalid JSON, arrays, scalars, empty text, text after the object, a second
-    object, and strings in single quotes."""
-    # Text that goes on after the object breaks it as an array's only element, or its end is no brace.
-    one = F.rtrim(text).rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) \
-        & F.json_object_keys(text).isNotNull() & ~text.rlike(r"^\s*\{\s*'")
-    return F.coalesce(one, F.lit(False))
+    object, and keys in single quotes."""
+    return _is_one(text, OBJECT_START)
+
+
+def is_json_array(text: Column) -> Column:
+    """True when the text is one JSON array and nothing else."""
+    return _is_one(text, ARRAY_START)
 
 
 def parse_json_object(text: Column) -> Column:
@@ -85,17 +99,71 @@ def parse_json_object(text: Column) -> Column:
     return F.when(is_json_object(text), F.try_parse_json(text))
 
 
+def _text_leaves(schema: T.StructType, path: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """Paths of the text fields of a schema and of the structs in it."""
+    found = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            found += _text_leaves(f.dataType, (*path, f.name))
+        elif isinstance(f.dataType, T.StringType):
+            found.append((*path, f.name))
+    return found
+
+
+def _at(record: Column, path: tuple[str, ...]) -> Column:
+    for name in path:
+        record = record[name]
+    return record
+
+
+def _without(record: Column, nested: Column, order: list, schema: T.StructType, path: tuple[str, ...] = ()) -> Column:
+    """``record`` with null for the text fields that ``nested``, in the order
+    of their paths, calls true."""
+    fields = []
+    for f in schema.fields:
+        here = (*path, f.name)
+        value = _at(record, here)
+        if isinstance(f.dataType, T.StructType):
+            value = F.when(value.isNotNull(), _without(record, nested, order, f.dataType, here))
+        elif here in order:
+            value = F.when(~nested[order.index(here)], value)
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def read_json_object(text: Column, schema: T.StructType) -> Column:
     """Struct of ``schema`` fields plus ``_corrupt_record``.
 
     The corrupt field holds the text when it is not a single JSON object, in
     which case all other fields are null, or when any declared field had a
-    wrong type; it is null for null text.
+    wrong type, an object or array in a text field included; it is null for
+    null text. The text is parsed once; only an array followed by a comma, or
+    a text field that begins like an object or array, asks for another look.
+    Select the struct first and its fields from there, so that it is read once.
     """
-    single = is_json_object(text)
-    parsed = F.from_json(text, with_corrupt(schema), PERMISSIVE)
-    return F.struct(*[F.when(single, parsed[f.name]).alias(f.name) for f in schema.fields],
-                    F.when(single, parsed[CORRUPT]).otherwise(text).alias(CORRUPT))
+    wrapper = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField(END, T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+    leaves = _text_leaves(schema)
+
+    def judged(record: Column, mistyped: Column) -> Column:
+        return F.struct(*[record[f.name].alias(f.name) for f in schema.fields], F.when(mistyped, text).alias(CORRUPT))
+
+    def read(parsed: Column) -> Column:
+        single = (F.size(parsed["v"]) == 1) & (parsed[END] == 0) & text.rlike(OBJECT_START) & (~text.rlike(r"\}\s*\]\s*,") | is_json_object(text))
+        record = parsed["v"][0]
+        suspect = F.exists(F.array(*[_at(record, p) for p in leaves]), lambda t: t.startswith("{") | t.startswith("["))
+        kinds = _bound(F.try_parse_json(text), lambda v: F.array(*[
+            F.coalesce(variant_kind(v, "$." + ".".join(p)).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for p in leaves]))
+        wrong = parsed[CORRUPT].isNotNull()
+        looked = _bound(kinds, lambda nested: judged(_without(record, nested, leaves, schema), wrong | F.exists(nested, lambda n: n)))
+        none = F.lit(None).cast(schema)
+        return F.when(~F.coalesce(single, F.lit(False)), judged(none, F.lit(True))).when(suspect, looked).otherwise(judged(record, wrong))
+
+    return _bound(F.from_json(F.concat(F.lit('{"v":['), text, F.lit(f'],"{END}":0}}')), wrapper, PERMISSIVE), read)
 
 
 def json_integer(text: Column, path: str) -> Column:

@@ -103,13 +103,14 @@ def account_id_reason(feed: DataFrame) -> DataFrame:
     """Every account_feed row with its parsed record and quarantine reason
     (null for good rows): unreadable, mistyped, no_id or bad_id, first match
     wins."""
-    rec = read_json_object(F.col("body"), ACCOUNT_SCHEMA)
+    rec = F.col("_record")
     idc = rec["id"]
     reason = (F.when(F.col("body").isNull() | ~is_json_object(F.col("body")), "unreadable")
               .when(rec[CORRUPT].isNotNull(), "mistyped")
               .when(idc.isNull(), "no_id")
               .when(decimal_long(idc).isNull(), "bad_id"))
-    return feed.select("landing_id", "poll_id", "fetched_at", "body", reason.alias("reason"))
+    return feed.withColumn("_record", read_json_object(F.col("body"), ACCOUNT_SCHEMA)) \
+        .select("landing_id", "poll_id", "fetched_at", "body", reason.alias("reason"))
 
 
 def field_profile(feed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.ids import decimal_long
-from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, is_json_object, read_json_object
+from skein.functions.json import ACCOUNT_SCHEMA, ACCOUNT_STRING_FIELDS, CORRUPT, LOCATION_TYPE, read_json_object
 from skein.operators.columns import drop_columns, flatten_nested, keep_columns, prefix_columns
 from skein.operators.joins import ROWS_PER_TASK, hot_key_join
 from skein.sources.tables import read_table
@@ -42,7 +42,6 @@ LOCATED_SCHEMA = T.StructType([
         T.StructField("region", T.StringType()),
     ])),
 ])
-LOCATED_READ = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 # Audit and personal columns dropped from the role feeds before joining.
 PATIENT_DROP = ["created", "updated", "guardian_phone_number"]
 COUNCILLOR_DROP = ["created", "guardian_phone_number", "updated", "specialization", "description"]
@@ -59,8 +58,8 @@ def parse_accounts(feed: DataFrame) -> DataFrame:
     Keeps landing_id, poll_id and fetched_at, adds the thirteen declared
     fields and ``corrupt_record`` (the body when unreadable or mistyped).
     """
-    rec = read_json_object(F.col("body"), ACCOUNT_SCHEMA)
-    return feed.select(
+    rec = F.col("_record")
+    return feed.withColumn("_record", read_json_object(F.col("body"), ACCOUNT_SCHEMA)).select(
         "landing_id", "poll_id", "fetched_at",
         *[rec[f.name].alias(f.name) for f in ACCOUNT_SCHEMA.fields],
         rec[CORRUPT].alias("corrupt_record"),
@@ -87,8 +86,8 @@ def located_accounts(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     skips every personal field instead of building it.
     """
     schema = T.StructType(LOCATED_SCHEMA.fields + [T.StructField(f, T.StringType()) for f in extra])
-    rec = F.from_json(F.when(is_json_object(F.col("body")), F.col("body")), schema, LOCATED_READ)
-    return feed.select("landing_id", "poll_id", rec["id"].alias("id"),
+    rec = F.col("_record")
+    return feed.withColumn("_record", read_json_object(F.col("body"), schema)).select("landing_id", "poll_id", rec["id"].alias("id"),
                        rec["address"]["location"]["lat"].alias("latitude"),
                        rec["address"]["location"]["lng"].alias("longitude"),
                        rec["address"]["region"].alias("region"),

@@ -9,6 +9,9 @@ published snapshot gives the table's rows back.
 from __future__ import annotations
 
 import functools
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from skein.plans.routes import current_cache, load_cache_writes
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, stage
 from skein.sinks.kv import FileKeyValueStore, kv_publish as publish_entries, kv_read
+from skein.sources.rest import DEFAULT_TIMEOUT, array_elements, fetch_once, is_array_reply
 from skein.sources.tables import read_table
 
 PATIENT_COLUMNS = ["id", "patients_latitude", "patients_longitude", "patients_region",
@@ -35,6 +39,11 @@ PATIENT_SCHEMA = T.StructType([
     T.StructField("patients_id", T.LongType()), T.StructField("patients_user_id", T.LongType()),
     T.StructField("ward", T.StringType()),
 ])
+COUNCILLOR_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("region", T.StringType()),
+    T.StructField("councilors_id", T.LongType()), T.StructField("councilors_user_id", T.LongType()),
+])
 # Store keys of the two published tables (single-l "councilor" as published).
 PATIENT_KEY = "patient_data"
 COUNCILLOR_KEY = "councilor_data"
@@ -72,6 +81,15 @@ def snapshot_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_snapshots(patient_snapshot_encode(spark, tables_dir), PATIENT_SCHEMA)
 
 
+def both_directories(patients: DataFrame, councillors: DataFrame) -> DataFrame:
+    """Located patients and councillors in one shape, tagged by directory."""
+    shape = {"id": "id", "latitude": "latitude", "longitude": "longitude", "region": "region"}
+    patient = {c: f"patients_{c}" for c in ("latitude", "longitude", "region")} | {"role_id": "patients_id", "role_user_id": "patients_user_id"}
+    councillor = {"role_id": "councilors_id", "role_user_id": "councilors_user_id"}
+    return patients.select(F.lit(PATIENT_KEY).alias("directory"), *[F.col(c).alias(name) for name, c in (shape | patient).items()]).unionByName(
+        councillors.select(F.lit(COUNCILLOR_KEY).alias("directory"), *[F.col(c).alias(name) for name, c in (shape | councillor).items()]))
+
+
 def care_directory_etl(spark: SparkSession, tables_dir: str, poll_id: int | None = None,
                        store_root: str | None = None) -> DataFrame:
     """Whole care directory job.
@@ -102,15 +120,67 @@ def care_directory_etl(spark: SparkSession, tables_dir: str, poll_id: int | None
     entries = (snapshot_entries(encode_patients(patients), PATIENT_KEY)
                .unionByName(snapshot_entries(encode_councillors(councillors), COUNCILLOR_KEY)))
     parquet_overwrite(publish_entries(entries, client), f"{out}/published")
-    return (patients.select(F.lit(PATIENT_KEY).alias("directory"), "id",
-                            F.col("patients_latitude").alias("latitude"),
-                            F.col("patients_longitude").alias("longitude"),
-                            F.col("patients_region").alias("region"),
-                            F.col("patients_id").alias("role_id"),
-                            F.col("patients_user_id").alias("role_user_id"))
-            .unionByName(councillors.select(F.lit(COUNCILLOR_KEY).alias("directory"), "id", "latitude", "longitude",
-                                            "region", F.col("councilors_id").alias("role_id"),
-                                            F.col("councilors_user_id").alias("role_user_id"))))
+    return both_directories(patients, councillors)
+
+
+class FeedError(RuntimeError):
+    """A feed that couldn't be fetched, or whose reply is no JSON array."""
+
+
+def publish_directory(tables: dict[str, DataFrame], client: Callable) -> None:
+    """Publish the snapshots of each table to a store, all or nothing.
+
+    Snapshots go to new keys, ``<table>/<version>/<chunk>``. Once all of them
+    are stored, the keys named like the tables are set in one call to the lists
+    of those snapshots, so readers see the old directory or the new one.
+    """
+    version = uuid.uuid4().hex
+    entries = [snapshot_entries(encoded, f"{name}/{version}").withColumn("table", F.lit(name)) for name, encoded in tables.items()]
+    spark = entries[0].sparkSession
+    parts = stage(reduce(DataFrame.unionByName, entries), f"{work_dir(spark, 'directory-parts')}/parts")
+    stage(publish_entries(parts, client), f"{work_dir(spark, 'directory-published')}/published")
+    names = spark.createDataFrame([(name,) for name in tables], "table string")
+    lists = names.join(parts.select("table", "key"), "table", "left").groupBy("table").agg(F.to_json(F.array_sort(F.collect_list("key"))).alias("keys"))
+    index = lists.select(F.col("table").alias("key"), F.col("keys").cast("binary").alias("value")).coalesce(1)
+    publish_entries(index, client).write.format("noop").mode("overwrite").save()
+
+
+def published_directory(spark: SparkSession, name: str, client: Callable, schema: T.StructType) -> DataFrame:
+    """The rows of a published table, or none if it was never published."""
+    index = kv_read(spark.createDataFrame([(name,)], "key string"), client).where("found")
+    keys = index.select(F.explode(F.from_json(F.col("value").cast("string"), "array<string>")).alias("key"))
+    snapshots = kv_read(keys.repartition("key"), client).select(F.col("key").alias("chunk"), F.col("value").cast("string").alias("snapshot"))
+    return decode_snapshots(snapshots, schema).drop("chunk", "row_number")
+
+
+def directory_from_feeds(spark: SparkSession, accounts_url: str, patients_url: str, councillors_url: str, client: Callable,
+                         timeout: float = DEFAULT_TIMEOUT) -> None:
+    """Fetch the three feeds, locate patients and councillors, and publish both
+    tables under ``PATIENT_KEY`` and ``COUNCILLOR_KEY`` to the store that
+    ``client`` makes a connection to in each task.
+
+    Raises ``FeedError`` before anything is published if a feed isn't one
+    successful reply with a JSON array. Elements that are no objects of the
+    expected kind match no account. Only ids and locations reach the store, and
+    the ward of patients.
+    """
+    fetched = fetch_once(spark, [accounts_url, patients_url, councillors_url], timeout)
+    failed = fetched.where(~is_array_reply()).select("url", "status", "error").distinct().collect()  # three at most
+    if failed:
+        raise FeedError("; ".join(f"{r.url}: {r.error or f'status {r.status}, no JSON array'}" for r in failed))
+
+    def elements(url: str) -> DataFrame:
+        return array_elements(fetched.where(F.col("url") == url).limit(1))
+
+    def people(url: str) -> DataFrame:
+        person = F.from_json("record", "id bigint, user_id bigint, ward string")
+        return elements(url).select(F.inline(F.array(person))).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+
+    none = F.lit(None).cast("long")
+    feed = elements(accounts_url).select(F.col("record").alias("body"), none.alias("landing_id"), none.alias("poll_id"))
+    accounts = care.located_accounts(feed).withColumn("account_key", decimal_long(F.col("id")))
+    publish_directory({PATIENT_KEY: encode_patients(care.locate_patients(accounts, care.trim_patients(people(patients_url)))),
+                       COUNCILLOR_KEY: encode_councillors(care.locate_councillors(accounts, care.trim_councillors(people(councillors_url))))}, client)
 
 
 def kv_publish(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -132,8 +132,8 @@ def rest_json_scan(spark: SparkSession, urls: list[str], timeout: float = 10.0)
     read under the declared schema as a single account body; a URL whose
     fetch failed, or whose reply is no JSON array, gives one row with
     failed = true and null columns. Each URL is fetched once."""
-    rec = read_json_object(F.col("record"), ACCOUNT_SCHEMA)
-    return array_elements(fetch_once(spark, urls, timeout)).select(
+    rec = F.col("_record")
+    return array_elements(fetch_once(spark, urls, timeout)).withColumn("_record", read_json_object(F.col("record"), ACCOUNT_SCHEMA)).select(
         "url", "failed", *[F.when(~F.col("failed"), rec[f.name]).alias(f.name) for f in ACCOUNT_SCHEMA.fields])
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from skein.functions.json import is_json_array
 from skein.session import ship_package, work_dir
 from skein.sinks.files import stage
 
@@ -94,11 +95,16 @@ def fetch_once(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TI
     return stage(read_urls(spark, urls, timeout), f"{work_dir(spark, 'replies')}/replies")
 
 
+def is_array_reply() -> Column:
+    """True for a successful reply whose whole body is one JSON array."""
+    return F.coalesce(F.col("status").between(200, 299) & is_json_array(F.col("body")), F.lit(False))
+
+
 def array_elements(fetched: DataFrame) -> DataFrame:
     """One row per element of each reply's JSON array, as text in ``record``
     with ``failed`` false. A failed fetch, or a reply that is no JSON array,
     gives one row with ``failed`` true and the error or reply."""
-    elements = F.when(F.col("status").between(200, 299) & (F.json_array_length("body") >= 0), F.from_json("body", "array<string>"))
+    elements = F.when(is_array_reply(), F.from_json("body", "array<string>"))
     rows = fetched.withColumn("_elements", elements).select(
         *[c for c in fetched.columns if c not in ("status",)], F.col("_elements").isNull().alias("failed"),
         F.posexplode_outer("_elements").alias("_at", "_element"))
