@@ -55,14 +55,14 @@ def _slot(s: Column) -> Column:
     return F.when(is_obj, F.struct(_text_at(s, "$.from").alias("from"), _text_at(s, "$.to").alias("to")))
 
 
-def parse_availability(schedule: DataFrame) -> DataFrame:
+def parse_availability(schedule: DataFrame, *keep: str) -> DataFrame:
     """Typed availability with its slots in body order (empty list when
-    empty, null when absent or not a list)."""
+    empty, null when absent or not a list). ``keep`` names columns to carry."""
     v = F.col("v")
     slots = F.when(variant_kind(v, "$.slots").startswith("ARRAY"),
                    F.transform(F.try_variant_get(v, "$.slots", "array<variant>"), _slot))
-    return schedule_records(schedule, "availability").select(
-        "landing_id", _int_at(v, "$.id").alias("id"), _int_at(v, "$.councillor_id").alias("councillor_id"),
+    return schedule_records(schedule, "availability", *keep).select(
+        "landing_id", *keep, _int_at(v, "$.id").alias("id"), _int_at(v, "$.councillor_id").alias("councillor_id"),
         _text_at(v, "$.day").alias("day"), slots.alias("slots"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skein.plans.routes import REQUEST_COLUMNS, load_requests
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite
-from skein.sources.files import csv_inferred_scan
+from skein.sinks.versions import replace_table
+from skein.sources.files import csv_inferred_scan, json_inferred_scan
 
 
 def csv_to_parquet(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -29,3 +30,16 @@ def parquet_overwrite_requests(spark: SparkSession, tables_dir: str) -> DataFram
     parquet_overwrite(requests, path)
     parquet_overwrite(requests.where(F.col("status") == 200), path)
     return spark.read.parquet(path)
+
+
+def json_feed_to_parquet(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Turn a folder of JSON files without a declared schema into the current
+    table at ``destination``, in place of an earlier run's; returns it.
+
+    Each file holds one value, an array of records or a single record, in any
+    layout. Column types are merged over all records of all files: whole numbers
+    are bigint, with fractions among them double; text stays text; a column
+    that is null everywhere, or holds values of several kinds, is text. Columns
+    are in the order of their names.
+    """
+    return replace_table(json_inferred_scan(spark, source, multi_line=True), destination)

@@ -47,3 +47,20 @@ def upsert_version(updates: DataFrame, root: str, keys: Sequence[str],
     nxt = f"{root}/{PREFIX}{max(versions(spark, root, finished=False), default=0) + 1}"
     parquet_overwrite(merge_by_key(current, updates.select(*current.columns), keys, order), nxt)
     return spark.read.parquet(nxt)
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version under ``root`` and return it. Once it is
+    finished, ``current_table`` reads it in place of the version before,
+    whichever process wrote that one; nothing is removed."""
+    nxt = f"{root}/{PREFIX}{max(versions(df.sparkSession, root, finished=False), default=0) + 1}"
+    parquet_overwrite(df, nxt)
+    return current_table(df.sparkSession, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest finished version of the table under ``root``."""
+    present = versions(spark, root)
+    if not present:
+        raise FileNotFoundError(f"{root} holds no finished version of a table")
+    return spark.read.parquet(f"{root}/{PREFIX}{present[-1]}")
