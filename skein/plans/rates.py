@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skein.functions.fetch import fetch_error_text, fetch_outcome
 from skein.functions.json import is_json_object, kind_is_integer, kind_is_number, parse_json_object, variant_kind
@@ -206,6 +207,15 @@ def published_rates(classified: DataFrame) -> DataFrame:
                        "doc_id")
 
 
+def publish_rates(rates: DataFrame, path: str) -> DataFrame:
+    """Replace the files of each base in ``rates`` under ``path`` and return the
+    whole table. Files are parted by a copy of the code: the code itself stays
+    in them as text, so '007' and an empty code are read back as written."""
+    parquet_partitions_replace(rates.withColumn("base", F.col("base_code")), path, "base")
+    schema = T.StructType([*rates.schema.fields, T.StructField("base", T.StringType())])
+    return rates.sparkSession.read.schema(schema).parquet(path).drop("base")
+
+
 def rates_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole exchange-rate job: classify fetches, record rejects, publish the
     latest table per base as Parquet (each publish replaces that base's
@@ -214,9 +224,7 @@ def rates_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "rates-published")
     parquet_overwrite(c.where(F.col("outcome") != "ok").select("doc_id", "url", "status", "outcome", "error"),
                       f"{out}/_rejects")
-    parquet_partitions_replace(published_rates(c), f"{out}/rates", "base_code")
-    return spark.read.parquet(f"{out}/rates").select(
-        "base_code", "currency", "rate", "time_last_update_unix", "doc_id")
+    return publish_rates(published_rates(c), f"{out}/rates")
 
 
 def parquet_compact_rates(spark: SparkSession, tables_dir: str, writers: int = 1) -> DataFrame:

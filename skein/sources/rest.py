@@ -11,6 +11,7 @@ than a failed job. HTTP error replies keep their status and body.
 from __future__ import annotations
 
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -139,6 +140,47 @@ def fetch_rows(df: DataFrame, url: Column, partitions: int | None = None, timeou
     return with_url.mapInPandas(lambda b: _fetch_batches(b, transport, timeout, concurrency), schema)
 
 
+def _passing(status: int | None) -> bool:
+    """True for an outcome that a later attempt may mend."""
+    return status is None or status == 429 or 500 <= status <= 599
+
+
+def _retried_batches(batches: Iterator[pd.DataFrame], transport: Callable, sleep: Callable, waits: tuple, timeout: float) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        replies = {i: transport(u, timeout) if u is not None else (None, None, "no url") for i, u in enumerate(pdf["_url"])}
+        attempts, waited = [int(u is not None) for u in pdf["_url"]], [0] * len(pdf)
+        for n, wait in enumerate(waits, 1):
+            again = [i for i, r in replies.items() if attempts[i] == n and _passing(r[0])]
+            if not again:
+                break
+            sleep(wait)
+            for i in again:
+                replies[i], attempts[i], waited[i] = transport(pdf["_url"].iloc[i], timeout), attempts[i] + 1, waited[i] + wait
+        yield pdf.assign(attempts=attempts, waited_s=waited, status=pd.array([replies[i][0] for i in range(len(pdf))], dtype="Int32"),
+                         body=[replies[i][1] for i in range(len(pdf))], error=[replies[i][2] for i in range(len(pdf))])
+
+
+def fetch_with_retry(df: DataFrame, url: Column, transport: Callable = http_get, sleep: Callable = time.sleep, waits: tuple[int, ...] = (1, 2, 4),
+                     host_requests: int = 4, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Fetch ``url`` of each row, and again after growing ``waits`` while the
+    fault may pass: no reply, status 429 or 500 to 599.
+
+    Adds ``_url``, ``attempts``, ``waited_s`` (the row's waits in all) and
+    ``status``, ``body`` and ``error`` of the last attempt. The URLs of a host
+    are dealt to ``host_requests`` lanes, each of which sends one request after
+    another in one task, so no host ever has more at once, over all workers
+    (as long as Spark doesn't run copies of slow tasks). Rows of a batch wait
+    together. ``transport`` and ``sleep`` can be replaced.
+    """
+    ship_package(df.sparkSession)
+    host = F.regexp_extract("_url", r"^[^:/?#]+://([^/?#]*)", 1)
+    dealt = df.withColumn("_url", url).repartition(host, F.pmod(F.xxhash64("_url"), F.lit(host_requests)))
+    schema = T.StructType(dealt.schema.fields + [
+        T.StructField("attempts", T.IntegerType()), T.StructField("waited_s", T.IntegerType()), T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()), T.StructField("error", T.StringType())])
+    return dealt.mapInPandas(lambda b: _retried_batches(b, transport, sleep, waits, timeout), schema)
+
+
 def fill_template(template: Column, placeholder: str, value: Column) -> Column:
     """Replace ``{placeholder}`` in a URL template with a URL-quoted value."""
     return F.replace(template, F.lit("{" + placeholder + "}"), F.url_encode(value))

@@ -145,3 +145,13 @@ def test_enrich_fetches_until_first_success(spark):
 
 def test_rate_doc_scan_matches_sql(spark, tables):
     assert_matches_sql(rates.rate_doc_scan(spark, tables), tables, rates_sql.RATE_DOC_SCAN_SQL)
+
+
+def test_published_codes_come_back_as_written(spark, scratch_dir):
+    # Codes made up for the test.
+    schema = "base_code string, currency string, rate double"
+    path = f"{scratch_dir}/rates"
+    rates.publish_rates(spark.createDataFrame([("007", "AAA", 1.0), ("", "AAA", 2.0), ("7", "AAA", 3.0)], schema), path)
+    table = rates.publish_rates(spark.createDataFrame([("007", "BBB", 4.0)], schema), path)
+    assert sorted(tuple(r) for r in table.collect()) == [("", "AAA", 2.0), ("007", "BBB", 4.0), ("7", "AAA", 3.0)]
+    assert dict(table.dtypes)["base_code"] == "string"

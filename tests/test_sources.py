@@ -95,3 +95,37 @@ def test_fetch_rows_with_injected_transport(spark):
     assert (rows["busy"].status, rows["busy"].body) == (503, "upstream busy")
     assert rows["down"].status is None and rows["down"].error.startswith("ConnectionError")
     assert rows[None].status is None and rows[None].error == "no url"
+
+
+def test_retries_wait_longer_each_time_and_spare_the_host(spark, scratch_dir):
+    from skein.sources.rest import fetch_with_retry
+
+    # A made-up service: URLs say how their attempts end. Requests leave notes of when they ran.
+    def flaky():
+        asked = {}
+
+        def answer(url, timeout):
+            import time
+            import uuid
+
+            began = time.time()
+            n = asked[url] = asked.get(url, 0) + 1
+            time.sleep(0.01)
+            with open(os.path.join(scratch_dir, uuid.uuid4().hex), "w") as f:
+                f.write(f"{began} {time.time()}")
+            status = url.rsplit("/", 1)[1].split("-")[1:][min(n, len(url.rsplit("/", 1)[1].split("-")) - 1) - 1]
+            return (None, None, "refused") if status == "none" else (int(status), f"reply {n}", None)
+
+        return answer
+
+    ends = {"200": (1, 0, 200), "500-429-200": (3, 3, 200), "none": (4, 7, None), "404": (1, 0, 404), "503-none-500-200": (4, 7, 200), "599-301": (2, 1, 301)}
+    urls = [(f"https://one.example.com/{i}-{end}",) for i in range(12) for end in ends] + [(None,)]
+    df = spark.createDataFrame(urls, "u string").repartition(8)
+    got = fetch_with_retry(df, F.col("u"), flaky(), sleep=lambda seconds: None).collect()
+    assert len(got) == len(urls)
+    for r in got:
+        want = (0, 0, None) if r.u is None else ends[r.u.rsplit("/", 1)[1].split("-", 1)[1]]
+        assert (r.attempts, r.waited_s, r.status) == want, r
+        assert r.body == (None if r.status is None else f"reply {r.attempts}")
+    times = [tuple(map(float, open(os.path.join(scratch_dir, f)).read().split())) for f in os.listdir(scratch_dir)]
+    assert max(sum(a <= t < b for a, b in times) for t, _ in times) <= 4
