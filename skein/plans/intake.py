@@ -55,15 +55,16 @@ def upload_key(upload_id, extension) -> F.Column:
 
 
 def judge_uploads(uploads: DataFrame, allowed: Sequence[str] = ACCEPTED_MIME,
-                  max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
-    """upload_id, accepted, reason, mime, object_key plus content and
-    size_bytes; the first failing check ('missing', 'size', 'type') wins."""
+                  max_bytes: int = MAX_UPLOAD_BYTES, keep: Sequence[str] = ()) -> DataFrame:
+    """upload_id, accepted, reason, mime, object_key plus content, size_bytes
+    and the columns ``keep``; the first failing check ('missing', 'size',
+    'type') wins."""
     content, name = F.col("content"), F.col("file_name")
     mime = sniff_mime(content)
     reason = (F.when(~presence_ok(content, name), "missing")
               .when(~size_ok(content, max_bytes), "size")
               .when(~type_ok(mime, allowed), "type"))
-    return (uploads.select("upload_id", "content", mime.alias("mime"), reason.alias("reason"),
+    return (uploads.select("upload_id", *keep, "content", mime.alias("mime"), reason.alias("reason"),
                            F.octet_length(content).cast("bigint").alias("size_bytes"))
             .withColumn("accepted", F.col("reason").isNull())
             .withColumn("object_key", F.when(F.col("accepted"),
