@@ -38,6 +38,8 @@ from skein.sources.tables import read_table
 
 BUCKET_SHINGLES = 3_000_000
 REGION_SHINGLES = 4_000_000
+# Points are gathered in as many parts as there are buckets, and at least so many.
+LEAST_PARTS = 64
 PIVOTS = 16
 LOW_BITS = np.uint64((1 << 48) - 1)
 
@@ -105,9 +107,10 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each point of a bucket, its shingles that other points have too, with
-    the number of points that have them."""
+def _shared(table: pa.Table, parts: int) -> pa.Table:
+    """The shingles of a bucket that several points have, with the number of
+    those points. They are packed by the part that each point belongs to, so
+    rows don't multiply with documents and buckets."""
     bucket = table.column("bucket")[0].as_py()
     points, first = np.unique(_joined(table.column("points"), np.int64), return_index=True)
     sizes, counts = _joined(table.column("sizes"), np.uint32), _joined(table.column("counts"), np.uint32)
@@ -127,32 +130,46 @@ def _shared(table: pa.Table) -> pa.Table:
     found = np.repeat(length, length)
     many = found > 1
     keys, owner, found = keys[many], owner[many], found[many].astype(np.uint32)
-    order = np.argsort(owner, kind="stable")
+    part = (points.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((owner, part[owner]))
     keys, owner, found = keys[order], owner[order], found[order]
     run = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))[:len(owner)])
-    ends = np.append(run, len(owner))
-    return pa.table({
-        "point": pa.array(points[owner[run]]), "n": pa.array(sizes[first][owner[run]].astype(np.int64)),
-        "shared": pa.array(np.diff(ends).astype(np.int64)),
-        "keys": pa.array([_binary(keys[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-        "found": pa.array([_binary(found[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
+    held, ends = owner[run], np.append(run, len(owner))
+    at = np.searchsorted(part[held], np.arange(parts + 1))
+    rows = [p for p in range(parts) if at[p] < at[p + 1]]
 
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([_binary(values[at[p]:at[p + 1]]) for p in rows], pa.binary())
 
-def _rarest(percent: int):
-    """The rarest shared shingles of a point, one of which any neighbour has
-    among its own. Shingles of one point alone come before them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items, rare = [], []
-            for n, keys, found in zip(batch.column("n").to_pylist(), batch.column("keys").to_pylist(), batch.column("found").to_pylist()):
-                keys, found = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(found), np.uint32)
-                order = np.lexsort((keys, found))
-                most = len(keys) - -(-n * percent // 100) + 1
-                rare.append(keys[order[:most]].view(np.int64))
-                items.append(_binary(np.sort(keys)))
-            yield pa.RecordBatch.from_arrays([batch.column("point"), batch.column("n"), pa.array(items, pa.binary()),
-                                              pa.array(rare, pa.list_(pa.int64()))], ["point", "n", "items", "rare"])
-    return run
+    return pa.table({
+        "part": pa.array(rows, pa.int32()), "points": packed(points[held]), "sizes": packed(sizes[first][held]),
+        "counts": packed(np.diff(ends).astype(np.uint32)),
+        "keys": pa.array([_binary(keys[ends[at[p]]:ends[at[p + 1]]]) for p in rows], pa.binary()),
+        "found": pa.array([_binary(found[ends[at[p]]:ends[at[p + 1]]]) for p in rows], pa.binary())})
+
+
+def _rarest(table: pa.Table, percent: int) -> pa.Table:
+    """For each point of a part that shares enough of its shingles to have a
+    neighbour: all that it shares, and the rarest of them, one of which any
+    neighbour has among its own. Shingles of one point alone come before them."""
+    points, place = np.unique(_joined(table.column("points"), np.int64), return_inverse=True)
+    sizes = np.zeros(len(points), dtype=np.int64)
+    sizes[place] = _joined(table.column("sizes"), np.uint32)
+    owner = np.repeat(place, _joined(table.column("counts"), np.uint32))
+    keys, found = _joined(table.column("keys"), np.uint64), _joined(table.column("found"), np.uint32)
+    shared = np.bincount(owner, minlength=len(points))
+    crowded = 100 * shared >= percent * sizes
+    keep = crowded[owner]
+    keys, found, owner = keys[keep], found[keep], owner[keep]
+    shared, sizes, points = shared[crowded], sizes[crowded], points[crowded]
+    cuts = np.concatenate(([0], np.cumsum(shared)))
+    most = shared - -(-sizes * percent // 100) + 1
+    rare = (np.arange(len(keys)) - np.repeat(cuts[:-1], shared)) < np.repeat(most, shared)
+    items = keys[np.lexsort((keys, owner))]
+    return pa.table({
+        "point": points, "n": sizes, "items": pa.array([_binary(items[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+        "rare": pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(most))).astype(np.int32),
+                                         pa.array(keys[np.lexsort((keys, found, owner))][rare].view(np.int64)))})
 
 
 def _overlaps(items: np.ndarray, starts: np.ndarray, holders: np.ndarray, points: int) -> np.ndarray:
@@ -289,11 +306,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = min(65_536, max(1, math.ceil(total / BUCKET_SHINGLES)))
 
+    parts = max(LEAST_PARTS, buckets)
     found = texts.mapInArrow(_postings(words, buckets), "bucket int, points binary, sizes binary, counts binary, low binary") \
-        .groupBy("bucket").applyInArrow(_shared, "point long, n long, shared long, keys binary, found binary")
-    found.groupBy("point", "n").agg(F.sum("shared").alias("shared"), F.collect_list("keys").alias("keys"), F.collect_list("found").alias("found")) \
-        .where(f"100 * shared >= {percent} * n").drop("shared") \
-        .mapInArrow(_rarest(percent), "point long, n long, items binary, rare array<long>").write.parquet(f"{root}/crowded")
+        .groupBy("bucket").applyInArrow(lambda t: _shared(t, parts), "part int, points binary, sizes binary, counts binary, keys binary, found binary")
+    found.groupBy("part").applyInArrow(lambda t: _rarest(t, percent), "point long, n long, items binary, rare array<long>") \
+        .write.parquet(f"{root}/crowded")
     crowded = spark.read.parquet(f"{root}/crowded")
 
     cells = crowded.select("point", F.explode("rare").alias("cell"))
