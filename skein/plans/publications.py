@@ -10,6 +10,8 @@ from skein.session import work_dir
 from skein.sinks.files import stage
 
 PUBLICATION = ["base_code", "time_last_update_unix"]
+#: The years 1 to 9999 in seconds since 1970.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 # ---------------------------------------------------------------- operators
@@ -52,6 +54,35 @@ def overdue_fetches(events: DataFrame) -> DataFrame:
                                    (at - due).alias("overdue_seconds"))
 
 
+def month_averages(rates: DataFrame) -> DataFrame:
+    """Average and closing rate of each base, currency and UTC month in which
+    the base published. A rate holds until the next one, from its own first day
+    to the base's last. Publications of a time outside the years 1 to 9999 take
+    no part.
+
+    Rates stay as they are published, weighted by the days that they held, so
+    no row is made for each day. Every month of publications gets a row on its
+    first day, which takes over the rate of the months before.
+    """
+    day = F.floor(F.col("time_last_update_unix") / 86400)
+    dated = rates.where(F.col("time_last_update_unix").between(FIRST_SECOND, LAST_SECOND)).select(
+        "base_code", "currency", F.date_from_unix_date(day.cast("int")).alias("day"), F.struct("time_last_update_unix", "rate").alias("_last"))
+    daily = dated.groupBy("base_code", "currency", "day").agg(F.max("_last").alias("_last"))
+    months = daily.groupBy("base_code", F.trunc("day", "month").alias("month")).agg(F.max("day").alias("_end"))
+    ends = months.groupBy("base_code").agg(F.max("_end").alias("_end"))
+    began = daily.groupBy("base_code", "currency").agg(F.min("day").alias("_began"))
+    firsts = began.join(months.select("base_code", "month"), "base_code").where("month > _began").select(
+        "base_code", "currency", F.col("month").alias("day"), F.lit(None).cast(daily.schema["_last"].dataType).alias("_last"))
+    known = daily.unionByName(firsts).groupBy("base_code", "currency", "day").agg(F.max("_last").alias("_last"))
+    w = Window.partitionBy("base_code", "currency").orderBy("day")
+    held = known.select("base_code", "currency", "day", F.last("_last.rate", ignorenulls=True).over(w).alias("rate"), F.lead("day").over(w).alias("_next")) \
+        .join(ends, "base_code").withColumn("month", F.trunc("day", "month"))
+    until = F.least(F.col("_next"), F.date_add(F.last_day("day"), 1), F.date_add("_end", 1))
+    return held.withColumn("_days", F.datediff(until, "day")).groupBy("base_code", "currency", "month").agg(
+        F.sum("_days").cast("int").alias("days"), (F.sum(F.col("rate") * F.col("_days")) / F.sum("_days")).alias("average_rate"),
+        F.max_by("rate", "day").alias("closing_rate"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def rate_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +99,12 @@ def rate_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moved.where(F.col("previous_rate").isNotNull()).withColumn("change_ratio", F.col("rate") / F.col("previous_rate"))
 
 
+def rate_month_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly exchange rates for bookkeeping: days without a publication have
+    the rate last published before them."""
+    return month_averages(usable_rates(rates_history_merge(spark, tables_dir)))
+
+
 def rate_publication_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetches made when the feed already owed a newer publication of the base
     in their URL, with the seconds it was late by."""

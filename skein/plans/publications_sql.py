@@ -18,6 +18,20 @@ RATE_MOVEMENTS_SQL = (
     f"FROM ({_USABLE}) WINDOW w AS (PARTITION BY base_code, currency ORDER BY time_last_update_unix)) WHERE previous_rate IS NOT NULL"
 )
 
+# Day by day: each covered day with the rate last published by its end.
+RATE_MONTH_AVERAGES_SQL = (
+    f"WITH r AS (SELECT *, CAST(make_timestamp(time_last_update_unix * 1000000) AS DATE) AS day FROM ({_USABLE})), "
+    "daily AS (SELECT base_code, currency, day, arg_max(rate, time_last_update_unix) AS rate FROM r GROUP BY ALL), "
+    "ends AS (SELECT base_code, max(day) AS last_day FROM r GROUP BY ALL), "
+    "days AS (SELECT base_code, currency, CAST(unnest(generate_series(min(day), any_value(last_day), INTERVAL 1 DAY)) AS DATE) AS day "
+    "FROM r JOIN ends USING (base_code) GROUP BY base_code, currency), "
+    "held AS (SELECT d.base_code, d.currency, d.day, p.rate FROM days d ASOF JOIN daily p "
+    "ON d.base_code = p.base_code AND d.currency = p.currency AND d.day >= p.day) "
+    "SELECT base_code, currency, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days, "
+    "avg(rate) AS average_rate, arg_max(rate, day) AS closing_rate FROM held "
+    "WHERE (base_code, date_trunc('month', day)) IN (SELECT (base_code, date_trunc('month', day)) FROM r) GROUP BY ALL"
+)
+
 # For documents that list a rate; the envelope is the same on each of their rows.
 RATE_PUBLICATION_GAPS_SQL = (
     "WITH p AS (SELECT DISTINCT s.doc_id, f.fetched_at, s.base_code, s.time_last_update_unix AS t, s.time_next_update_unix AS due "

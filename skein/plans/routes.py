@@ -175,6 +175,33 @@ def cache_upsert(spark: SparkSession, tables_dir: str, table_root: str | None =
     return upsert_version(writes, root, ["key"], ["version", "value", "written_at"])
 
 
+def outdated_entries(cache: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Entries of ``cache`` whose route the service has answered since with
+    another length, each with its newest good reply. An entry without a
+    readable length differs from every reply."""
+    ok = outcomes.where(F.col("outcome") == "ok").select("route_key", "requested_at", "request_id", "length_m")
+    newest = latest_per_key(ok, ["route_key"], ["requested_at", "request_id"])  # if this one isn't later than the entry, none is
+    return cache.join(newest, F.col("key") == F.col("route_key")).withColumn("cached_m", decode_long(F.col("value"))) \
+        .where((F.col("requested_at") > F.col("written_at")) & ~F.col("cached_m").eqNullSafe(F.col("length_m")))
+
+
+def cache_revalidate(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Replace cached lengths that the routing service has since answered
+    differently, and return what was replaced.
+
+    The write log is folded into the stored cache under ``table_root`` first.
+    A new entry is one version above the old one and as old as its reply, so
+    another run finds nothing to replace.
+    """
+    root = table_root or work_dir(spark, "cache")
+    cache = cache_upsert(spark, tables_dir, root)
+    outdated = stage(outdated_entries(cache, distinct_outcomes(load_requests(spark, tables_dir))), f"{work_dir(spark, 'outdated')}/entries")
+    upsert_version(outdated.select("key", F.encode(F.col("length_m").cast("string"), "UTF-8").alias("value"),
+                                   (F.col("version") + 1).alias("version"), F.col("requested_at").alias("written_at")),
+                   root, ["key"], ["version", "value", "written_at"])
+    return outdated.select("route_key", "cached_m", "length_m", F.col("requested_at").alias("replied_at"))
+
+
 def cache_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cache write's bytes as text and as an integer distance, null
     where they do not decode; bad bytes never fail the job."""

@@ -62,6 +62,15 @@ DECODED_CACHE_SQL = (
     f"WHERE {_LONG} IS NOT NULL"
 )
 
+# Every later good reply is looked at, and the newest of them compared.
+CACHE_REVALIDATE_SQL = (
+    f"SELECT route_key, cached_m, length_m, requested_at AS replied_at FROM (SELECT r.*, {_LONG} AS cached_m, "
+    "row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, request_id DESC) AS rn "
+    f"FROM (SELECT *, {_TEXT} AS txt FROM ({CURRENT_CACHE_SQL})) c JOIN ({CLASSIFIED_REQUESTS_SQL}) r "
+    "ON r.route_key = c.key AND r.outcome = 'ok' AND r.requested_at > c.written_at) "
+    "WHERE rn = 1 AND cached_m IS DISTINCT FROM length_m"
+)
+
 ROUTE_CACHE_HITS_SQL = (
     "SELECT r.request_id, r.route_key, c.value, c.version FROM route_requests r "
     f"JOIN ({CURRENT_CACHE_SQL}) c ON r.route_key = c.key"

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import json
 import random
 
 import pytest
-from oracle import assert_matches_sql
+from oracle import assert_matches_sql, duck
 from pyspark.sql import functions as F
 
-from skein.plans import accounts, feeds, health, health_sql, publications, publications_sql, schedule, schedule_sql
+from skein.plans import (accounts, feeds, health, health_sql, publications, publications_sql, routes, routes_sql, schedule,
+                         schedule_sql)
 from skein.plans.routes import distinct_outcomes, load_requests
+from skein.sinks.versions import current_table
 from skein.streaming.routes import watch_stream
 
 CASES = [
@@ -20,6 +23,7 @@ CASES = [
     ("appointment_double_bookings", schedule.appointment_double_bookings, schedule_sql.APPOINTMENT_DOUBLE_BOOKINGS_SQL),
     ("rate_cross_rates", publications.rate_cross_rates, publications_sql.RATE_CROSS_RATES_SQL),
     ("rate_movements", publications.rate_movements, publications_sql.RATE_MOVEMENTS_SQL),
+    ("cache_revalidate", routes.cache_revalidate, routes_sql.CACHE_REVALIDATE_SQL),
     ("rate_publication_gaps", publications.rate_publication_gaps, publications_sql.RATE_PUBLICATION_GAPS_SQL),
     ("cache_hit_ratio_daily", health.cache_hit_ratio_daily, health_sql.CACHE_HIT_RATIO_DAILY_SQL),
 ]
@@ -30,6 +34,42 @@ def test_job_matches_sql(spark, small_tables, name, job, sql):
     assert_matches_sql(job(spark, small_tables), small_tables, sql)
 
 
+def test_revalidation_matches_sql_on_odd_rows(spark, odd_tables):
+    assert_matches_sql(routes.cache_revalidate(spark, odd_tables), odd_tables, routes_sql.CACHE_REVALIDATE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
+def test_month_averages_match_sql(spark, request, folder):
+    # Means of a month often lie halfway between two roundings, so they are compared as numbers.
+    tables = request.getfixturevalue(folder)
+    cols, want = duck(tables, publications_sql.RATE_MONTH_AVERAGES_SQL)
+    got = publications.rate_month_averages(spark, tables)
+    assert got.columns == cols
+    got, want = sorted(map(tuple, got.collect()), key=repr), sorted(want, key=repr)
+    assert [r[:4] + r[5:] for r in got] == [r[:4] + r[5:] for r in want] and want
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in want], rel=1e-12)
+
+
+def test_month_averages_over_gaps(spark):
+    # Rates made up for the test: EUR on 30 January, then nothing until 2 March; GBP from 2 March on.
+    at = lambda d: int(dt.datetime.fromisoformat(d).replace(tzinfo=dt.timezone.utc).timestamp())
+    rates = spark.createDataFrame([("X", at("2026-01-30T00:00:00"), "EUR", 2.0), ("X", at("2026-01-30T23:59:59"), "EUR", 4.0),
+                                   ("X", at("2026-03-02T00:00:00"), "EUR", 7.0), ("X", at("2026-03-02T00:00:00"), "GBP", 1.0),
+                                   ("X", at("2026-03-04T12:00:00"), "GBP", 4.0), ("X", 2 ** 60, "GBP", 9.0)],
+                                  "base_code string, time_last_update_unix long, currency string, rate double")
+    got = sorted((r.currency, r.month.isoformat(), r.days, r.average_rate, r.closing_rate) for r in publications.month_averages(rates).collect())
+    assert got == [("EUR", "2026-01-01", 2, 4.0, 4.0), ("EUR", "2026-03-01", 4, 6.25, 7.0), ("GBP", "2026-03-01", 3, 2.0, 4.0)]
+    assert publications.month_averages(rates.where("rate < 0")).count() == 0
+
+
+def test_renewed_cache_needs_no_second_run(spark, small_tables, scratch_dir):
+    root = f"{scratch_dir}/cache"
+    replaced = {r.route_key: r.length_m for r in routes.cache_revalidate(spark, small_tables, root).collect()}
+    stored = {r.key: r.value for r in current_table(spark, root).collect()}
+    assert replaced and all(bytes(stored[k]) == str(m).encode() for k, m in replaced.items())
+    assert routes.cache_revalidate(spark, small_tables, root).count() == 0
+
+
 def test_overlaps_match_brute_force(spark):
     # Appointments made up for the test, from a minute to many days long.
     draw = random.Random(3)
