@@ -132,11 +132,12 @@ def score_quality(docs: DataFrame, sample: DataFrame, host: Column, path: Column
         (1 / (1 + F.exp(-(F.col("evidence") + _odds(F.col("path_score")))))).alias("score"))
 
 
-def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def document_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``score_quality`` of a documents table, a source being a host and its
-    languages the paths, with ``keep``."""
+    languages the paths, with ``keep``. Labels belong to a ``doc_id``; the
+    result names rows by ``id_col``, which may be another column."""
     sample = labelled_sample(docs, labels, "quality", SAMPLE)
-    return score_quality(docs, sample, F.col("source"), F.col("lang")).withColumn("keep", F.col("score") >= LEAST)
+    return score_quality(docs, sample, F.col("source"), F.col("lang"), id_col).withColumn("keep", F.col("score") >= LEAST)
 
 
 def site_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
