@@ -22,21 +22,26 @@ from skein.session import work_dir
 from skein.sources.tables import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a number of its own, ``row``, as ids may be
+    repeated or null. Written, so that the numbers stay when tasks run again."""
+    path = f"{work_dir(spark, 'numbered')}/rows"
+    docs.select(F.struct(docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that their text and their site speak for."""
-    scored = document_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scored.where(~F.col("keep")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that their text and their site speak for. Each row is judged by
+    itself, also where rows share an id or have none."""
+    rows = numbered(spark, docs)
+    scored = document_quality(rows.select("row", "doc.doc_id", "doc.text", "doc.source", "doc.lang"), read_table(spark, sf_dir, "labels"), "row")
+    return rows.join(scored.where(~F.col("keep")).select("row"), "row", "left_anti").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: the one with the smallest id,
-    and one of them where rows share it or none has an id.
-
-    Rows are numbered and written first, as their ids may be repeated or null.
-    """
-    path = f"{work_dir(spark, 'numbered')}/rows"
-    docs.select(F.struct(docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    and one of them where rows share it or none has an id."""
+    rows = numbered(spark, docs)
     groups = similar_groups(rows.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key"), "doc.text"), id_col="key")
     others = groups.where("key.row <> component_id.row").select("key.row")
     return rows.join(others, "row", "left_anti").select("doc.*")
