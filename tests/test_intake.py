@@ -98,3 +98,10 @@ def test_ingest_rerun_stores_no_second_copy(spark, tables, scratch_dir):
     assert stored == judged.where("accepted").count()
     manifest = spark.read.parquet(os.path.join(scratch_dir, "run2", "manifest"))
     assert manifest.count() == stored
+
+
+@pytest.mark.parametrize("name", ["n" * 255, "n" * 256, "n" * 508, "é" * 400, "n" * 254 + "..", "😀" * 200 + ".pdf", "_" * 1000])
+def test_long_file_names_come_back_whole(spark, tmp_path, name):
+    files = [(f"scans/7/{name}", b"a"), (f"{name}/8/b", b"bc"), ("a\x1f/\x1fb", b"d")]
+    write_files(spark.createDataFrame(files, "path string, content binary"), str(tmp_path)).collect()
+    assert sorted((r.path, bytes(r.content)) for r in binary_folder_scan(spark, str(tmp_path)).collect()) == sorted(files)
