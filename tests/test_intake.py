@@ -105,3 +105,13 @@ def test_long_file_names_come_back_whole(spark, tmp_path, name):
     files = [(f"scans/7/{name}", b"a"), (f"{name}/8/b", b"bc"), ("a\x1f/\x1fb", b"d")]
     write_files(spark.createDataFrame(files, "path string, content binary"), str(tmp_path)).collect()
     assert sorted((r.path, bytes(r.content)) for r in binary_folder_scan(spark, str(tmp_path)).collect()) == sorted(files)
+
+
+def test_folder_ingest_stores_files_with_long_names(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "tree"), os.path.join(scratch_dir, "out")
+    name = "ü" * 200 + ".pdf"
+    write_files(spark.createDataFrame([(f"scans/7/{name}", b"abc"), ("root/8/a.png", b"d")], "path string, content binary"), root).collect()
+    got = sorted(intake.folder_ingest_files(spark, root, f"{out}/store", out).collect())
+    assert [(r.upload_id, r.base_name, r.size_bytes) for r in got] == [(7, name, 3), (8, "a.png", 1)]
+    stored = blob_get(spark.createDataFrame([(r.object_key,) for r in got], "key string"), f"{out}/store").collect()
+    assert sorted(bytes(r.content) for r in stored) == [b"abc", b"d"]
