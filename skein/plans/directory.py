@@ -25,7 +25,7 @@ from skein.plans.routes import current_cache, load_cache_writes
 from skein.session import work_dir
 from skein.sinks.files import parquet_overwrite, stage
 from skein.sinks.kv import FileKeyValueStore, kv_publish as publish_entries, kv_read
-from skein.sources.rest import DEFAULT_TIMEOUT, array_elements, fetch_once, is_array_reply
+from skein.sources.rest import DEFAULT_TIMEOUT, array_elements, read_arrays
 from skein.sources.tables import read_table
 
 PATIENT_COLUMNS = ["id", "patients_latitude", "patients_longitude", "patients_region",
@@ -164,13 +164,16 @@ def directory_from_feeds(spark: SparkSession, accounts_url: str, patients_url: s
     expected kind match no account. Only ids and locations reach the store, and
     the ward of patients.
     """
-    fetched = fetch_once(spark, [accounts_url, patients_url, councillors_url], timeout)
-    failed = fetched.where(~is_array_reply()).select("url", "status", "error").distinct().collect()  # three at most
+    fetched = read_arrays(spark, list(dict.fromkeys([accounts_url, patients_url, councillors_url])), timeout)
+    reason = F.coalesce("error", F.concat(F.lit("status "), "status", F.lit(", no JSON array")))
+    pieces = fetched.withColumn("reason", reason).repartition(spark.sparkContext.defaultParallelism)
+    records = stage(array_elements(pieces), f"{work_dir(spark, 'feed-records')}/records")  # each feed is fetched once
+    failed = records.where("failed").groupBy("url").agg(F.min("reason").alias("reason")).collect()  # three at most
     if failed:
-        raise FeedError("; ".join(f"{r.url}: {r.error or f'status {r.status}, no JSON array'}" for r in failed))
+        raise FeedError("; ".join(f"{r.url}: {r.reason}" for r in failed))
 
     def elements(url: str) -> DataFrame:
-        return array_elements(fetched.where(F.col("url") == url).limit(1))
+        return records.where(F.col("url") == url)
 
     def people(url: str) -> DataFrame:
         person = F.from_json("record", "id bigint, user_id bigint, ward string")

@@ -10,7 +10,9 @@ than a failed job. HTTP error replies keep their status and body.
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,11 @@ from skein.sinks.files import stage
 
 FETCH_SCHEMA = "url string, status int, body string, error string"
 DEFAULT_TIMEOUT = 10.0
+#: Characters of a long JSON array that are handed on at once.
+PIECE_CHARS = 1 << 20
+_SPACE = re.compile(r"[ \t\r\n]*")
+_OPENING = re.compile(r"[ \t\r\n]*\[")
+_COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*(?=[^ \t\r\n\]])")
 
 
 def http_get(url: str, timeout: float = DEFAULT_TIMEOUT) -> tuple[int | None, str | None, str | None]:
@@ -90,6 +98,82 @@ def read_urls(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIM
             .option("timeout", str(timeout)).load())
 
 
+def array_pieces(read: Callable[[int], str], most: int = PIECE_CHARS) -> Iterator[str]:
+    """The JSON array that ``read`` gives bit by bit, as arrays of about ``most``
+    characters with some of its elements each. All of them are valid only if
+    the whole text is; what follows a fault is one piece."""
+    decode = json.JSONDecoder(strict=False, parse_int=str, parse_float=str).raw_decode
+    text = read(most)
+    opening = _OPENING.match(text)
+    first = at = opening.end() if opening else 0
+    while True:
+        comma = None
+        if opening:
+            try:
+                end = decode(text, _SPACE.match(text, at).end())[1]
+                comma = _COMMA.match(text, end)
+            except (ValueError, RecursionError):  # a fault, or the element goes on
+                pass
+        if comma:
+            at = comma.end()
+            if end - first >= most:
+                yield f"[{text[first:end]}]"
+                first = at
+            continue
+        more = read(max(most, len(text) - first))  # twice as much each time for a long element
+        if not more:
+            break
+        text, at, first = text[first:] + more, at - first, 0
+    yield "[" * bool(opening) + text[first:]
+
+
+class RestArrayReader(RestReader):
+    """Like ``RestReader``, but a JSON array comes in pieces."""
+
+    def read(self, partition):
+        def row(status, body, error):
+            return pa.RecordBatch.from_arrays([pa.array([partition.url]), pa.array([status], pa.int32()), pa.array([body], pa.string()),
+                                               pa.array([error], pa.string())], ["url", "status", "body", "error"])
+
+        try:
+            with urllib.request.urlopen(partition.url, timeout=self.timeout) as reply:
+                decoder = codecs.getincrementaldecoder("utf-8")("replace")
+
+                def characters(n: int) -> str:
+                    while True:
+                        data = reply.read(n)
+                        text = decoder.decode(data, final=not data)
+                        if text or not data:
+                            return text
+
+                for piece in array_pieces(characters):
+                    yield row(getattr(reply, "status", None) or 200, piece, None)
+        except urllib.error.HTTPError as e:
+            yield row(e.code, e.read().decode("utf-8", errors="replace"), None)
+        except Exception as e:  # any transport failure is reported as a row
+            yield row(None, None, f"{type(e).__name__}: {e}")
+
+
+class RestArraySource(RestSource):
+    """``RestSource`` for long JSON arrays: one row or more for each URL."""
+
+    @classmethod
+    def name(cls):
+        return "rest_array"
+
+    def reader(self, schema):
+        return RestArrayReader(self.options)
+
+
+def read_arrays(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Like ``read_urls``, but a long JSON array gives several rows, each with an
+    array of some of its elements, so no row holds a whole feed. A reply is
+    good only if all of its rows are."""
+    ship_package(spark)
+    spark.dataSource.register(RestArraySource)
+    return spark.read.format("rest_array").option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load()
+
+
 def fetch_once(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """``read_urls`` with the replies written first, so that whatever reads the
     result, and however often, sees one reply for each URL."""
@@ -105,13 +189,12 @@ def array_elements(fetched: DataFrame) -> DataFrame:
     """One row per element of each reply's JSON array, as text in ``record``
     with ``failed`` false. A failed fetch, or a reply that is no JSON array,
     gives one row with ``failed`` true and the error or reply."""
+    kept = [c for c in fetched.columns if c not in ("status", "error", "body")]
     elements = F.when(is_array_reply(), F.from_json("body", "array<string>"))
-    rows = fetched.withColumn("_elements", elements).select(
-        *[c for c in fetched.columns if c not in ("status",)], F.col("_elements").isNull().alias("failed"),
-        F.posexplode_outer("_elements").alias("_at", "_element"))
-    return rows.where(F.col("failed") | F.col("_at").isNotNull()) \
-        .withColumn("record", F.when(F.col("failed"), F.coalesce("error", "body")).otherwise(F.col("_element"))) \
-        .drop("_at", "_element", "error", "body")
+    replies = fetched.select(*kept, F.coalesce("error", "body").alias("_text"), elements.alias("_elements")) \
+        .select(*kept, F.col("_elements").isNull().alias("failed"), F.coalesce("_elements", F.array("_text")).alias("_records"))
+    return replies.select(*kept, "failed", F.posexplode_outer("_records").alias("_at", "record")) \
+        .where(F.col("_at").isNotNull()).drop("_at")  # a reply isn't copied to its elements
 
 
 def _fetch_batches(batches: Iterator[pd.DataFrame], transport: Callable, timeout: float,

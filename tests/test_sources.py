@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from skein.sources.files import csv_inferred_scan, json_document_scan, json_inferred_scan
-from skein.sources.rest import http_get, multi_feed_scan, poll_urls
+from skein.sources.rest import array_elements, array_pieces, http_get, multi_feed_scan, poll_urls
 
 
 def _write(path, text):
@@ -129,3 +130,37 @@ def test_retries_wait_longer_each_time_and_spare_the_host(spark, scratch_dir):
         assert r.body == (None if r.status is None else f"reply {r.attempts}")
     times = [tuple(map(float, open(os.path.join(scratch_dir, f)).read().split())) for f in os.listdir(scratch_dir)]
     assert max(sum(a <= t < b for a, b in times) for t, _ in times) <= 4
+
+
+def test_array_elements_carry_no_copy_of_the_reply(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "replies")
+    replies = [("u", 200, '[{"a": 1}, 2, null]', None), ("empty", 200, "[]", None), ("down", None, None, "timed out"), ("object", 200, "{}", None),
+               ("refused", 500, "[1]", None)]
+    spark.createDataFrame(replies, "url string, status int, body string, error string").write.parquet(path)
+    rows = array_elements(spark.read.parquet(path))
+    explode = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate" in line]
+    assert len(explode) == 1 and not any(c in explode[0].split(")", 1)[1] for c in ("body", "_text", "_elements"))
+    assert sorted((tuple(r) for r in rows.collect()), key=str) == sorted(
+        [("u", False, '{"a":1}'), ("u", False, "2"), ("u", False, None), ("down", True, "timed out"), ("object", True, "{}"), ("refused", True, "[1]")], key=str)
+
+
+def test_long_arrays_come_in_pieces():
+    values = [1234567, "a,]\\\"[", {"b": [1, {"c": "}"}], "d": None}, [], "x" * 50, -1.5e3, True, None] * 5
+    for text in (json.dumps(values), json.dumps(values, indent=2), json.dumps(values, separators=(",", ":"))):
+        for most in (1, 2, 7, 64, 10_000):
+            pieces = list(array_pieces(io.StringIO(text).read, most))
+            assert [v for piece in pieces for v in json.loads(piece)] == values
+            assert most > 64 or len(pieces) > 3
+    assert [json.loads(piece) for piece in array_pieces(io.StringIO(" [ ] ").read, 2)] == [[]]
+
+
+def test_pieces_of_broken_arrays_are_broken():
+    for text in ("", "{}", "[1, 2", "[1, 2,]", "[1,, 2]", "[1] 2", "[1 2]", "[,1]", "[1, 2]]", '["a", "b]', "1, 2]", "[1, x, 3]"):
+        for most in (1, 3, 100):
+            faults = 0
+            for piece in array_pieces(io.StringIO(text).read, most):
+                try:
+                    faults += not isinstance(json.loads(piece), list)
+                except ValueError:
+                    faults += 1
+            assert faults, (text, most)
