@@ -89,27 +89,28 @@ def fetch_objects(requests: DataFrame, store_root: str) -> DataFrame:
         "upload_id", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "content")
 
 
+def path_names() -> list[F.Column]:
+    """upload_id and base_name of the column ``path``, <folder>/<upload_id>/<file_name>."""
+    parts = F.split("path", "/")
+    return [F.element_at(parts, -2).try_cast("bigint").alias("upload_id"), F.element_at(parts, -1).alias("base_name")]
+
+
 def folder_files(spark: SparkSession, root: str) -> DataFrame:
     """Files of a tree laid out as <folder>/<upload_id>/<file_name>, with
     upload_id and base_name taken from the path."""
-    files = binary_folder_scan(spark, root)
-    parts = F.split("path", "/")
-    return files.select(
-        "path", F.element_at(parts, -2).try_cast("bigint").alias("upload_id"),
-        F.element_at(parts, -1).alias("base_name"), "size_bytes", "content")
+    return binary_folder_scan(spark, root).select("path", *path_names(), "size_bytes", "content")
 
 
 def folder_ingest_files(spark: SparkSession, root: str, store_root: str, out_dir: str) -> DataFrame:
     """Store every file of the tree, unvalidated, under '<uuid-shaped>-<base
     name>' (the prefix derived from the file's path, so equal names in
-    different folders get different keys and reruns reuse them)."""
-    files = folder_files(spark, root).withColumn(
-        "object_key", F.concat(uuid_shaped(F.concat(F.lit("file:"), F.col("path"))), F.lit("-"),
-                               F.col("base_name")))
-    parquet_overwrite(files.drop("content"), f"{out_dir}/files")
+    different folders get different keys and reruns reuse them). Each file is
+    read once; the tables of files and of stored keys come from what was stored."""
+    key = F.concat(uuid_shaped(F.concat(F.lit("file:"), F.col("path"))), F.lit("-"), F.col("base_name"))
+    stored = blob_put(folder_files(spark, root).select(key.alias("key"), "content", "path"), store_root, keep=["path"])
+    parquet_overwrite(stored.select("path", *path_names(), "size_bytes", F.col("key").alias("object_key")), f"{out_dir}/files")
     listed = spark.read.parquet(f"{out_dir}/files")
-    stored = blob_put(files.select(F.col("object_key").alias("key"), "content"), store_root)
-    parquet_overwrite(stored, f"{out_dir}/manifest")
+    parquet_overwrite(listed.select(F.col("object_key").alias("key"), "size_bytes"), f"{out_dir}/manifest")
     return listed.select("upload_id", "base_name", "size_bytes", "object_key")
 
 

@@ -115,3 +115,24 @@ def test_folder_ingest_stores_files_with_long_names(spark, scratch_dir):
     assert [(r.upload_id, r.base_name, r.size_bytes) for r in got] == [(7, name, 3), (8, "a.png", 1)]
     stored = blob_get(spark.createDataFrame([(r.object_key,) for r in got], "key string"), f"{out}/store").collect()
     assert sorted(bytes(r.content) for r in stored) == [b"abc", b"d"]
+
+
+def test_folder_ingest_reads_each_file_once(spark, scratch_dir, monkeypatch):
+    root, out = os.path.join(scratch_dir, "tree"), os.path.join(scratch_dir, "out")
+    write_files(spark.createDataFrame([(f"scans/{i}/a.png", b"abc") for i in range(20)], "path string, content binary"), root).collect()
+    reads = spark.sparkContext.accumulator(0)
+    folder_files = intake.folder_files
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def scan(*args):
+        files = folder_files(*args)
+        return files.mapInArrow(counted, files.schema)
+
+    monkeypatch.setattr(intake, "folder_files", scan)
+    assert intake.folder_ingest_files(spark, root, f"{out}/store", out).count() == 20
+    assert spark.read.parquet(f"{out}/manifest").count() == 20
+    assert reads.value == 20
