@@ -11,11 +11,11 @@ class EliasFano:
     """Distinct sorted integers below ``2 ** 63``. The low ``width`` bits of each
     are packed as they are, the rest is unary: one bit for each integer, and a
     zero where the upper part grows by one. That takes two to three bits an
-    integer beside the low bits."""
+    integer beside the low bits. ``zeros`` counts those before each word of 64
+    unary bits; it is kept with them, so that opening a code reads none of it."""
 
-    def __init__(self, width: int, low: np.ndarray, upper: np.ndarray):
-        self.width, self.low, self.upper = width, low, upper
-        self.zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))))  # before each word of 64 bits
+    def __init__(self, width: int, low: np.ndarray, upper: np.ndarray, zeros: np.ndarray):
+        self.width, self.low, self.upper, self.zeros = width, low, upper, zeros
         self._words = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))  # eight bytes from each byte on
 
     @classmethod
@@ -28,11 +28,13 @@ class EliasFano:
         high = (values >> np.uint64(width)).astype(np.int64)
         bits = np.zeros((len(values) + (most >> width) + 2 + 63) // 64 * 64, dtype=np.uint8)
         bits[high + np.arange(len(values))] = 1
-        return cls(width, np.concatenate([*low, np.zeros(8, np.uint8)]), np.packbits(bits, bitorder="little").view(np.uint64))
+        upper = np.packbits(bits, bitorder="little").view(np.uint64)
+        zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64)))).astype(np.uint32)
+        return cls(width, np.concatenate([*low, np.zeros(8, np.uint8)]), upper, zeros)
 
     def _after_zero(self, nth: np.ndarray) -> np.ndarray:
         """Position after the ``nth`` zero of the upper bits, from 1; 0 for none."""
-        word = np.maximum(np.searchsorted(self.zeros, nth, "left") - 1, 0)
+        word = np.maximum(np.searchsorted(self.zeros, nth.astype(np.uint32), "left") - 1, 0)
         left, rest, at = (nth - self.zeros[word]), ~self.upper[word], word * 64
         for step in (32, 16, 8, 4, 2, 1):
             here = np.bitwise_count(rest & np.uint64((1 << step) - 1))

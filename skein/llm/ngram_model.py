@@ -41,6 +41,8 @@ CONTEXT = 3
 #: Text bytes for each file of one length of context.
 FILE_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
+#: Text bytes scored at once. Each time, the files they need are searched once.
+SCORED_BYTES = 16 << 20
 #: Tokens counted at once, so that numbers of contexts fit above ``NEXT_BITS``.
 COUNTED = 1 << 22
 DISCOUNT = 0.75
@@ -74,21 +76,37 @@ def _file_of(contexts: np.ndarray, files: int) -> np.ndarray:
     return (contexts >> np.uint64(32)) * np.uint64(files) >> np.uint64(32)
 
 
+def _names(contexts: np.ndarray, length: int) -> np.ndarray:
+    """Contexts as they are told apart within a file. Single words keep 60 bits,
+    as base scores rest on their exact counts; for longer contexts 40 are enough."""
+    return contexts >> WORD_SHIFT if length == 1 else contexts & NEXT_MASK
+
+
+def _packed(values: np.ndarray, size: int) -> bytes:
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _unpacked(raw: bytes, size: int) -> np.ndarray:
+    values = np.zeros((len(raw) // size, 8), dtype=np.uint8)
+    values[:, :size] = np.frombuffer(raw, np.uint8).reshape(-1, size)
+    return values.view("<u8").ravel()
+
+
 def _counted(length: int, before: np.ndarray, tokens: np.ndarray, files: int) -> pa.RecordBatch:
     """Counts of tokens after contexts of one length: a row for each file of the
     model, with contexts, numbers of successors, successors, counts."""
     words, rank = np.unique(before, return_inverse=True)
     keys, counts = np.unique(rank.astype(np.uint64) << NEXT_BITS | (tokens & NEXT_MASK), return_counts=True)
     firsts = np.searchsorted(keys >> NEXT_BITS, np.arange(len(words) + 1, dtype=np.uint64))
-    after = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
     cut = np.searchsorted(_file_of(words, files), np.arange(files + 1, dtype=np.uint64))
     rows = [(f, a, b) for f, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
+    names = _names(words, length)
     return pa.RecordBatch.from_arrays([
         pa.array([length] * len(rows), pa.int32()),
         pa.array([f for f, _, _ in rows], pa.int32()),
-        pa.array([words[a:b].tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([_packed(names[a:b], 8 if length == 1 else 5) for _, a, b in rows], pa.binary()),
         pa.array([np.diff(firsts[a:b + 1]).astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
-        pa.array([np.ascontiguousarray(after[firsts[a]:firsts[b]]).tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([_packed(keys[firsts[a]:firsts[b]], 5) for _, a, b in rows], pa.binary()),
         pa.array([counts[firsts[a]:firsts[b]].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary())],
         ["length", "file", "words", "sizes", "after", "counts"])
 
@@ -116,24 +134,24 @@ def _restored(codes: np.ndarray) -> np.ndarray:
 def _write_file(folder: str):
     """Merge the counts of one file, write its levels, and say what it holds."""
     def run(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        def joined(name: str) -> bytes:
+            return b"".join(table.column(name).to_pylist())
 
-        words, rank = np.unique(joined("words", np.uint64), return_inverse=True)
-        after = np.zeros((len(joined("counts", np.uint32)), 8), dtype=np.uint8)
-        after[:, :5] = joined("after", np.uint8).reshape(-1, 5)
-        keys = np.repeat(rank, joined("sizes", np.uint32)).astype(np.uint64) << NEXT_BITS | after.view(np.uint64).ravel()
+        length = table.column("length")[0].as_py()
+        words, rank = np.unique(_unpacked(joined("words"), 8 if length == 1 else 5), return_inverse=True)
+        keys = np.repeat(rank, np.frombuffer(joined("sizes"), np.uint32)).astype(np.uint64) << NEXT_BITS | _unpacked(joined("after"), 5)
         order = np.argsort(keys)
-        keys, counts = keys[order], joined("counts", np.uint32)[order].astype(np.int64)
+        keys, counts = keys[order], np.frombuffer(joined("counts"), np.uint32)[order].astype(np.int64)
         heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         keys, counts = keys[heads], np.add.reduceat(counts, heads)
         word = (keys >> NEXT_BITS).astype(np.int64)
         total = np.bincount(word, counts, len(words)).astype(np.int64)
         share = quantised((counts - DISCOUNT) / total[word])
         left = 1 - np.bincount(word, _restored(share), len(words))
-        upper, lower = EliasFano.build(words >> WORD_SHIFT), EliasFano.build(keys)
-        levels = {"widths": np.array([upper.width, lower.width], np.int64), "words_low": upper.low, "words_upper": upper.upper, "total": total, "left": quantised(left),
-                  "pairs_low": lower.low, "pairs_upper": lower.upper, "share": share}
+        upper, lower = EliasFano.build(words), EliasFano.build(keys)
+        levels = {"widths": np.array([upper.width, lower.width], np.int64), "words_low": upper.low, "words_upper": upper.upper, "words_zeros": upper.zeros,
+                  "total": total if length == 1 else total[:0], "left": quantised(left),
+                  "pairs_low": lower.low, "pairs_upper": lower.upper, "pairs_zeros": lower.zeros, "share": share}
         path = f"{folder}/{uuid.uuid4().hex}.trie"
         store, name = filesystem(path)
         store.create_dir(filesystem(folder)[1])
@@ -145,7 +163,7 @@ def _write_file(folder: str):
 
 
 class Level(NamedTuple):
-    """One mapped file."""
+    """One mapped file. Only single words have their ``total``."""
 
     words: EliasFano
     total: np.ndarray
@@ -165,8 +183,8 @@ def open_file(path: str) -> Level:
         return np.frombuffer(batch.column(column).buffers()[2], kind, (offsets[1] - offsets[0]) // np.dtype(kind).itemsize)
 
     words, pairs = level("widths", np.int64).tolist()
-    return Level(EliasFano(words, level("words_low"), level("words_upper", np.uint64)), level("total", np.int64), level("left", np.uint16),
-                 EliasFano(pairs, level("pairs_low"), level("pairs_upper", np.uint64)), level("share", np.uint16))
+    return Level(EliasFano(words, level("words_low"), level("words_upper", np.uint64), level("words_zeros", np.uint32)), level("total", np.int64), level("left", np.uint16),
+                 EliasFano(pairs, level("pairs_low"), level("pairs_upper", np.uint64), level("pairs_zeros", np.uint32)), level("share", np.uint16))
 
 
 def train(texts: DataFrame) -> DataFrame:
@@ -186,9 +204,9 @@ def train(texts: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{root}/list")
 
 
-def _look_up(paths: dict[int, str], files: int, context: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: how often training had its context, the token's share
-    after it, and what the discount left over there."""
+def _look_up(length: int, paths: dict[int, str], files: int, context: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token: how often training had its context (if that is one
+    word), the token's share after it, and what the discount left over there."""
     order = np.argsort(context)
     context, tokens = context[order], tokens[order]
     heads = np.concatenate(([True], context[1:] != context[:-1]))
@@ -200,10 +218,12 @@ def _look_up(paths: dict[int, str], files: int, context: np.ndarray, tokens: np.
         if a == b:
             continue
         level = open_file(path)
-        place = level.words.find(distinct[run[a]:run[b - 1] + 1] >> WORD_SHIFT)[run[a:b] - run[a]]
+        place = level.words.find(_names(distinct[run[a]:run[b - 1] + 1], length))[run[a:b] - run[a]]
         known = a + np.flatnonzero(place >= 0)
         place = place[place >= 0]
-        total[known], left[known] = level.total[place], _restored(level.left[place])
+        left[known] = _restored(level.left[place])
+        if length == 1:
+            total[known] = level.total[place]
         found = level.pairs.find(place.astype(np.uint64) << NEXT_BITS | (tokens[known] & NEXT_MASK))
         share[known[found >= 0]] = _restored(level.share[found[found >= 0]])
     back = np.empty_like(order)
@@ -229,10 +249,10 @@ def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            for _, data, offsets in text_slices(batch.column("text"), SCORED_BYTES):
                 tokens, firsts = _tokens(data, offsets)
                 for length, context in enumerate(_contexts(tokens, firsts), 1):
-                    total, share, left = _look_up(paths[length], files, context, tokens)
+                    total, share, left = _look_up(length, paths[length], files, context, tokens)
                     if length == 1:
                         seen = np.roll(total, -1)  # each token is the context of the next, an end that of the next text's first
                         base = chance = (seen + ADDED) / norm

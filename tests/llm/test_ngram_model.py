@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skein.llm.elias_fano import EliasFano
-from skein.llm.ngram_model import held_out, score, train
+from skein.llm.ngram_model import held_out, open_file, score, train
 
 
 @settings(deadline=None, max_examples=80)
@@ -87,3 +87,11 @@ def test_empty_training(spark):
     got = sorted(score(docs, train(docs.where("doc_id > 5"))).collect())
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]
     assert score(docs.where("doc_id > 5"), train(docs)).collect() == []
+
+
+def test_files_are_opened_without_reading_them(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "d c b a")], "doc_id long, text string")
+    for r in train(docs).collect():
+        level = open_file(r.path)
+        assert not level.words.zeros.flags.owndata and not level.pairs.zeros.flags.owndata
+        assert len(level.total) == (r.words if r.length == 1 else 0)
