@@ -24,9 +24,11 @@ from skein.sources.tables import read_table
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Each row as ``doc`` with a number of its own, ``row``, as ids may be
-    repeated or null. Written, so that the numbers stay when tasks run again."""
+    repeated or null. Written, so that the numbers stay when tasks run again, and
+    compressed well, as it is one more copy of all texts."""
     path = f"{work_dir(spark, 'numbered')}/rows"
-    docs.select(F.struct(docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    docs.select(F.struct(docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")) \
+        .write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

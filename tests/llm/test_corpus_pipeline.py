@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from corpus_pipeline import keep_good, keep_one_of_each_group
+import pyarrow.parquet as pq
+
+from corpus_pipeline import keep_good, keep_one_of_each_group, numbered
 
 
 def test_bad_rows_go_whatever_their_id(spark, scratch_dir):
@@ -29,3 +31,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = keep_one_of_each_group(spark, docs, "")
     assert kept.schema == docs.schema
     assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (1, d), (4, None)])
+
+
+def test_numbered_copy_is_compressed_well(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (None, None), (1, "a b c")], "doc_id long, text string")
+    rows = numbered(spark, docs)
+    assert rows.select("row").distinct().count() == 3
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in rows.inputFiles()]
+    assert {f.row_group(g).column(0).compression for f in files for g in range(f.num_row_groups)} == {"ZSTD"}
