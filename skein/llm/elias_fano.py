@@ -19,10 +19,12 @@ class EliasFano:
         self._words = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))  # eight bytes from each byte on
 
     @classmethod
-    def build(cls, values: np.ndarray) -> EliasFano:
+    def build(cls, values: np.ndarray, width: int | None = None) -> EliasFano:
+        """Without ``width`` the code is as short as can be."""
         values = values.astype("<u8")
         n, most = max(1, len(values)), int(values[-1]) if len(values) else 0
-        width = min(56, max(0, (most // n).bit_length() - 1))
+        if width is None:
+            width = min(56, max(0, (most // n).bit_length() - 1))
         low = [np.packbits(np.unpackbits(values[a:a + _AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :width], bitorder="little")
                for a in range(0, len(values), _AT_ONCE)]
         high = (values >> np.uint64(width)).astype(np.int64)
@@ -50,7 +52,12 @@ class EliasFano:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, -1 where it is absent."""
-        out = np.full(len(values), -1, dtype=np.int64)
+        return self.search(values)[0]
+
+    def search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each value, -1 where it is absent, and how many integers
+        share its upper part."""
+        out, near = np.full(len(values), -1, dtype=np.int64), np.zeros(len(values), dtype=np.int64)
         mask = np.uint64((1 << self.width) - 1)
         for a in range(0, len(values), _AT_ONCE):
             part = values[a:a + _AT_ONCE].astype(np.uint64)
@@ -58,6 +65,7 @@ class EliasFano:
             open_ = np.flatnonzero(high < self.zeros[-1])
             begin, low = self._after_zero(high[open_]) - high[open_], low[open_]
             end = last = self._after_zero(high[open_] + 1) - high[open_] - 1
+            near[a + open_] = last - begin
             while (search := np.flatnonzero(begin < end)).size:  # halve what is left of the integers with equal upper part
                 middle = (begin[search] + end[search]) >> 1
                 less = self._low(middle) < low[search]
@@ -67,4 +75,4 @@ class EliasFano:
             inside = np.flatnonzero(begin < last)
             same = inside[self._low(begin[inside]) == low[inside]]
             out[a + open_[same]] = begin[same]
-        return out
+        return out, near

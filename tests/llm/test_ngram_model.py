@@ -1,6 +1,7 @@
 """Counts, base scores and probabilities against plain Python."""
 
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -9,8 +10,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skein.llm import ngram_model
 from skein.llm.elias_fano import EliasFano
-from skein.llm.ngram_model import held_out, open_file, score, train
+from skein.llm.ngram_model import Counts, held_out, open_file, score, train
 
 
 @settings(deadline=None, max_examples=80)
@@ -95,3 +97,32 @@ def test_files_are_opened_without_reading_them(spark):
         level = open_file(r.path)
         assert not level.words.zeros.flags.owndata and not level.pairs.zeros.flags.owndata
         assert len(level.total) == (r.words if r.length == 1 else 0)
+
+
+def test_counts_of_any_size():
+    rng = random.Random(3)
+    counts = [rng.choice((1, 1, 1, 2, 254, 255, 256, 10 ** 10)) for _ in range(1000)]
+    held = Counts.build(np.array(counts))
+    assert held.get(np.arange(-1, 1000)).tolist() == [0, *counts]
+    assert Counts.build(np.array(counts[:0], dtype=np.int64)).get(np.full(2, -1)).tolist() == [0, 0]
+
+
+def test_many_files_score_like_one(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, " ".join("w%d" % rng.randrange(1, 2 + rng.randrange(300)) for _ in range(rng.randrange(40)))) for i in range(400)], "doc_id long, text string")
+    one = sorted(score(docs, train(docs.where(~held_out()))).collect())
+    monkeypatch.setattr(ngram_model, "FILE_BYTES", 5000)
+    monkeypatch.setattr(ngram_model, "WORD_FILE_BYTES", 10000)
+    model = train(docs.where(~held_out()))
+    assert model.where("length = 1").count() > 2 and model.where("length = 2").count() > 5
+    for a, b in zip(one, sorted(score(docs, model).collect()), strict=True):
+        assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-12)
+
+
+def test_model_is_small(spark):
+    """Every sequence of up to four words is kept, in a few bytes."""
+    rng = random.Random(9)
+    texts = [" ".join("w%d" % int(1.0007 ** rng.randrange(14000)) for _ in range(1000)) for _ in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = train(docs).collect()
+    assert sum(os.path.getsize(r.path.removeprefix("file:")) for r in model) < 14 * 200 * 1001
