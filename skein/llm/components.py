op1_jaccard_join: compare near-duplicate regions once, not four times

Symptom: Grouping near-duplicates spent CPU on the same comparisons several times over.
Evidence: The first pass of connected_components reads its edges four times and computed them each time, with the joins and the comparison of texts behind them; the plan had 8 FlatMapGroupsInArrow, where 3 are needed.
Fix: The edges are written once before the first pass, like the result of every later pass.
Effect: at 0.6 GB of input CPU 551 -> 483 s, shuffle 1.63 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 142 -> 142 MB; at 6 GB of input CPU 8536 -> 4071 s, shuffle 28.38 -> 26.26 GB, spill 0.00 -> 0.00 GB, read 17.15 -> 17.18 GB, longest task 109 -> 93 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 588 -> 331 s, shuffle 0.48 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -14,12 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps that hang each node's neighbours on the smallest of
     them, until no edge changes; the number of passes grows with the logarithm
-    of the longest chain. Minima are combined before the shuffle, and each
-    pass is written to the shared folder, which cuts the lineage.
+    of the longest chain. Minima are combined before the shuffle. The edges and
+    each pass are written to the shared folder, as a pass reads them several
+    times and would else compute them each time.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "components")
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct() \
+        .write.parquet(f"{root}/edges")
+    now = spark.read.parquet(f"{root}/edges")
     seen, step = None, 0
     while True:
         both = now.union(now.select("b", "a"))
