@@ -223,7 +223,19 @@ def route_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_per_key(load_requests(spark, tables_dir)).join(keys, "route_key", "left_anti")
 
 
-def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str], *keep: str) -> tuple[DataFrame, DataFrame]:
+def first_successes(classified: DataFrame, hits: DataFrame, order: list[str]) -> DataFrame:
+    """For each requested key without a hit, its first ok reply in ``order``:
+    when it came (``_first_at``) and its length (``_fill``)."""
+    seq = F.struct(*[F.col(o) for o in order])
+    return (classified.where(F.col("outcome") == "ok")
+            .groupBy("route_key")
+            .agg(F.min(F.struct(seq.alias("_at"), F.col("length_m").alias("_len"))).alias("_f"))
+            .select("route_key", F.col("_f._at").alias("_first_at"), F.col("_f._len").alias("_fill"))
+            .join(hits.select("route_key"), "route_key", "left_anti"))
+
+
+def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str], *keep: str,
+                   first_ok: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Serve classified, distinct requests given the cache ``hits``
     (route_key, distance_m) that decode.
 
@@ -231,15 +243,14 @@ def serve_requests(classified: DataFrame, hits: DataFrame, order: list[str], *ke
     in ``order`` until the first ok reply, whose length then fills the cache
     and serves every later request of that key. Returns the served requests
     (with the columns ``keep``) and the new cache entries (one per newly filled key).
+    Both are made from the ``first_successes``; a caller that has kept them
+    gives them as ``first_ok``.
     """
     c = classified
-    hits = hits.select("route_key", F.col("distance_m").alias("_hit"))
     seq = F.struct(*[F.col(o) for o in order])
-    first_ok = (c.where(F.col("outcome") == "ok")
-                .groupBy("route_key")
-                .agg(F.min(F.struct(seq.alias("_at"), F.col("length_m").alias("_len"))).alias("_f"))
-                .select("route_key", F.col("_f._at").alias("_first_at"), F.col("_f._len").alias("_fill"))
-                .join(hits, "route_key", "left_anti"))
+    if first_ok is None:
+        first_ok = first_successes(c, hits, order)
+    hits = hits.select("route_key", F.col("distance_m").alias("_hit"))
     # One row per key (cache hit or first success), joined once to the
     # requests; a key holding a large share of requests is split over tasks.
     per_key = hits.join(first_ok, "route_key", "full_outer").withColumnRenamed("route_key", "_key")

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.bytes import decode_long
-from skein.plans.routes import (classify_requests, decoded_cache, load_cache_writes, load_requests,
-                                requests_per_key, serve_requests)
+from skein.plans.routes import (classify_requests, decoded_cache, first_successes, load_cache_writes,
+                                load_requests, requests_per_key, serve_requests)
 from skein.session import work_dir
 from skein.sources.tables import table_path
 from skein.streaming.common import BATCH, ensure_table, file_stream, read_batch, read_batches, run_until_caught_up, write_batch
@@ -47,13 +47,17 @@ def enrich_stream(source: str, writes: DataFrame, out: str, spark: SparkSession)
         filled = read_batches(spark, f"{out}/fills", FILLS, before=batch_id).select(
             F.col("key").alias("route_key"), "distance_m")
         hits = initial.unionByName(filled)
-        classified = classify_requests(batch).persist()
-        served, fills = serve_requests(classified, hits, ["request_id"])
+        classified = batch.persist()
+        first_ok = first_successes(classified, hits, ["request_id"]).persist()
+        served, fills = serve_requests(classified, hits, ["request_id"], first_ok=first_ok)
         write_batch(served, f"{out}/served", batch_id)
         write_batch(fills, f"{out}/fills", batch_id)
+        first_ok.unpersist()
         classified.unpersist()
 
-    stream = file_stream(spark, source).dropDuplicates(["request_id"])
+    # Replies are read where they lie, so that only short rows are shuffled and kept.
+    classified = classify_requests(file_stream(spark, source)).select("request_id", "route_key", "outcome", "length_m")
+    stream = classified.dropDuplicates(["request_id"])
     run_until_caught_up(stream, process, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/served", SERVED)
 

@@ -7,7 +7,7 @@ import os
 from oracle import assert_matches_sql, duck, normalize
 from pyspark.sql import functions as F
 
-from skein.plans import intake, routes_sql
+from skein.plans import intake, routes, routes_sql
 from skein.streaming import ingest, ingest_sql
 from skein.streaming import routes as stream_routes
 
@@ -76,6 +76,29 @@ def test_enrich_stream_restart_serves_later_requests_from_cache(spark, tables, s
     assert normalize(final.collect()) == normalize(want)
 
 
+def test_enrich_stream_finds_first_replies_once_and_keeps_no_bodies(spark, scratch_dir, monkeypatch):
+    kept = []
+
+    def watched(classified, hits, order, **given):
+        kept.append((classified.columns, given["first_ok"].is_cached))
+        return routes.serve_requests(classified, hits, order, **given)
+
+    monkeypatch.setattr(stream_routes, "serve_requests", watched)
+    # Made-up replies, with repeated requests and keys that are null.
+    reply = '{"routes": [{"summary": {"lengthInMeters": %d}}]}'
+    rows = [(1, "a", 500, None), (2, "a", 200, reply % 70), (3, "a", 200, reply % 80), (3, "a", 200, reply % 80),
+            (4, "b", 200, reply % 90), (5, None, 200, reply % 10), (6, None, 200, reply % 20), (7, "c", None, None), (7, "c", None, None)]
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    spark.createDataFrame(rows, "request_id long, route_key string, status int, body string").write.parquet(landing)
+    writes = spark.createDataFrame([("b", b"5", 1, None)], "key string, value binary, version long, written_at timestamp")
+    served = stream_routes.enrich_stream(landing, writes, out, spark).collect()
+    assert {(r.request_id, r.route_key, r.distance_m, r.source, r.outcome == "ok") for r in served} == {
+        (1, "a", None, "fetch", False), (2, "a", 70, "fetch", True), (3, "a", 70, "cache", True), (4, "b", 5, "cache", True),
+        (5, None, 10, "fetch", True), (6, None, 20, "fetch", True), (7, "c", None, "fetch", False)}
+    assert len(served) == 7
+    assert kept == [(["request_id", "route_key", "outcome", "length_m"], True)]
+
+
 def test_watch_stream_restart_keeps_one_row_per_minute(spark, tables, scratch_dir):
     writes = spark.read.parquet(os.path.join(tables, "cache_writes.parquet"))
     secs = F.unix_seconds(F.col("written_at"))
