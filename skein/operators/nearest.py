patient_nearest_councillor: compare only places that can be the nearest

Symptom: The search for the nearest councillor grew faster than its tables.
Evidence: With ten times the rows, patients' spots were compared with 3,559,078 instead of 281,750 places, 12.6 times as many, each measured and sorted; finding the zones to search also tested every zone for every spot, which grows with patients times councillors.
Fix: A spot's known bound on its nearest distance now drops farther places before they are sorted, and spots are taken in order of height, so only zones near that height are tested.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 514 s, shuffle 0.41 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 437 -> 102 MB; at 6 GB of input CPU 1801 -> 1217 s, shuffle 2.64 -> 1.86 GB, spill 2.05 -> 0.00 GB, read 1.76 -> 1.58 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 911 -> 374 MB; with hot keys, at 1 GB of input CPU 572 -> 469 s, shuffle 0.41 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 437 -> 102 MB.

@@ -4,7 +4,7 @@ Places are cut into zones of about equal count: bands of latitude, each cut by
 longitude. A zone is known by a box around its places, as points in space, and
 by one of its places. For a point, the nearest of those places bounds how far
 its nearest place can be, so only zones whose box begins within that distance
-are searched. Straight distances through the globe order places as distances
+are searched, and only places within it are compared. Straight distances through the globe order places as distances
 along it do, so poles and the 180th meridian need no special care.
 """
 
@@ -25,6 +25,8 @@ EARTH_KM = 6371.0
 ZONE_PLACES = 64
 # At most MOST_BANDS^2 zones are made known to all tasks; beyond that, zones hold more places.
 MOST_BANDS = 128
+# What floating point may lose of a distance through a globe of radius 1.
+SLACK = 1e-9
 # Distances are compared to 0.1 mm, which covers what floating point loses.
 TIE_DIGITS = 7
 
@@ -62,6 +64,35 @@ def zoned(places: DataFrame, zone_places: int = ZONE_PLACES) -> DataFrame:
     return banded.withColumn("zone", F.col("_band") * bands + _step(F.col("longitude"), F.get(by_band, F.col("_band")))).drop("_band")
 
 
+def zones_in_reach(at: np.ndarray, low: np.ndarray, high: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each row of ``at`` (points in space), how far its nearest place can be,
+    and the zones whose box (``low`` to ``high``) begins within that distance.
+
+    Points are taken in order of height, so that the ones looked at together
+    need only the zones a little above and below them.
+    """
+    reach, found = np.empty(len(at)), [np.empty(0, int)] * len(at)
+    upwards = np.argsort(at[:, 2])
+    for a in range(0, len(at), 256):
+        rows = upwards[a:a + 256]
+        p = at[rows, None]
+        apart = np.maximum(np.maximum(low[:, 2] - at[rows[-1], 2], at[rows[0], 2] - high[:, 2]), 0)
+        beside = members[apart <= apart.min(initial=np.inf)]
+        most = np.sqrt(((p - beside) ** 2).sum(axis=2).min(axis=1, initial=np.inf).max())
+        close = np.flatnonzero(apart <= most + SLACK)
+        reach[rows] = np.sqrt(((p - members[close]) ** 2).sum(axis=2).min(axis=1, initial=np.inf)) + SLACK
+        gap = np.sqrt((np.maximum(np.maximum(low[close] - p, p - high[close]), 0) ** 2).sum(axis=2))
+        for row, near in zip(rows, gap <= reach[rows, None]):
+            found[row] = close[near]
+    return reach, found
+
+
+def pairs_in_reach(asked: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each asked spot with the places of its zones that are within its reach."""
+    km = sphere_km(F.col("_lat"), F.col("_lng"), F.col("latitude"), F.col("longitude"))
+    return hot_key_join(asked, spots, "_zone", "zone").withColumn("km", km).where(F.col("km") <= F.col("_reach_km"))
+
+
 def nearest(points: DataFrame, places: DataFrame, zone_places: int = ZONE_PLACES) -> DataFrame:
     """Each row of ``points`` (id, latitude, longitude) with ``nearest_id``, the
     nearest row of ``places`` (same columns), and ``distance_km``.
@@ -84,21 +115,16 @@ def nearest(points: DataFrame, places: DataFrame, zone_places: int = ZONE_PLACES
     low, high = (np.array([[z[f"{side}_{c}"] for c in "xyz"] for z in zones]).reshape(-1, 3) for side in ("min", "max"))
     members = np.array([list(z.member) for z in zones]).reshape(-1, 3)
 
-    @F.arrow_udf("array<int>")
-    def within_reach(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        at, found = np.stack([c.to_numpy(zero_copy_only=False) for c in (x, y, z)], axis=1), []
-        for a in range(0, len(at), 256):
-            p = at[a:a + 256, None]
-            reach = ((p - members) ** 2).sum(axis=2).min(axis=1, initial=np.inf)
-            gap = (np.maximum(np.maximum(low - p, p - high), 0) ** 2).sum(axis=2)
-            near = np.sqrt(gap) <= np.sqrt(reach)[:, None] + 1e-9
-            found += [numbers[row] for row in near]
-        return pa.array(found, pa.list_(pa.int32()))
+    @F.arrow_udf("struct<km double, zones array<int>>")
+    def search(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        reach, found = zones_in_reach(np.stack([c.to_numpy(zero_copy_only=False) for c in (x, y, z)], axis=1), low, high, members)
+        km = 2 * EARTH_KM * np.arcsin(np.minimum(reach / 2, 1))
+        return pa.StructArray.from_arrays([pa.array(km), pa.array([numbers[i] for i in found], pa.list_(pa.int32()))], ["km", "zones"])
 
     asked = points.select("spot", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng")).distinct()
-    asked = asked.withColumns(_in_space(F.col("_lat"), F.col("_lng"))).select("spot", "_lat", "_lng", F.explode(within_reach("x", "y", "z")).alias("_zone"))
-    km = sphere_km(F.col("_lat"), F.col("_lng"), F.col("latitude"), F.col("longitude"))
-    best = hot_key_join(stage(asked, f"{out}/asked"), spots, "_zone", "zone").withColumn("km", km).groupBy("spot") \
+    asked = asked.withColumns(_in_space(F.col("_lat"), F.col("_lng"))).withColumn("_search", search("x", "y", "z")) \
+        .select("spot", "_lat", "_lng", F.col("_search.km").alias("_reach_km"), F.explode("_search.zones").alias("_zone"))
+    best = pairs_in_reach(stage(asked, f"{out}/asked"), spots).groupBy("spot") \
         .agg(F.min(F.struct(F.round("km", TIE_DIGITS).alias("about"), "nearest_id", "km")).alias("_best"))
     best = stage(best.select(F.col("spot").alias("_spot"), "_best.nearest_id", F.col("_best.km").alias("distance_km")), f"{out}/best")
     return hot_key_join(points, best, "spot", "_spot").drop("spot", "_spot")

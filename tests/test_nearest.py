@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 
-from skein.operators.nearest import nearest
+import numpy as np
+
+from skein.operators import nearest as module
+from skein.operators.nearest import nearest, zones_in_reach
 
 SCHEMA = "id long, latitude double, longitude double"
 
@@ -47,3 +50,30 @@ def test_no_places_and_one_place(spark):
     assert nearest(points, none).collect() == [] and nearest(none, points).collect() == []
     far = nearest(points, spark.createDataFrame([(5, 90.0, 7.0)], SCHEMA)).first()
     assert far.nearest_id == 5 and abs(far.distance_km - 6371 * math.pi) < 1e-6
+
+
+def test_zones_in_reach_are_those_of_a_search_of_all_zones():
+    rng = np.random.default_rng(3)
+
+    def on_sphere(n):
+        at = rng.normal(size=(n, 3))
+        return at / np.linalg.norm(at, axis=1)[:, None]
+
+    members, at = on_sphere(500), on_sphere(700)
+    low, high = members - rng.uniform(0, 0.1, (500, 3)), members + rng.uniform(0, 0.1, (500, 3))
+    for zones in (slice(None), members[:, 2] > 0.9, slice(0, 1)):
+        reach, found = zones_in_reach(at, low[zones], high[zones], members[zones])
+        for p, far, near in zip(at, reach, found):
+            want = np.sqrt(((p - members[zones]) ** 2).sum(axis=1).min())
+            gap = np.sqrt((np.maximum(np.maximum(low[zones] - p, p - high[zones]), 0) ** 2).sum(axis=1))
+            assert abs(far - want) < 1e-8 and list(near) == list(np.flatnonzero(gap <= far))
+
+
+def test_far_places_of_a_zone_are_not_compared(spark, monkeypatch):
+    rng, pairs = random.Random(4), []
+    places, points = ([(i, rng.uniform(-60, 60), rng.uniform(-170, 170)) for i in range(n)] for n in (3000, 300))
+    compared = module.pairs_in_reach
+    monkeypatch.setattr(module, "pairs_in_reach", lambda *sides: pairs.append((compared(*sides), module.hot_key_join(*sides, "_zone", "zone"))) or pairs[0][0])
+    assert nearest(spark.createDataFrame(points, SCHEMA), spark.createDataFrame(places, SCHEMA)).count() == 300
+    (within, zones), = pairs
+    assert within.count() < zones.count() / 2
