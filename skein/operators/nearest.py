patient_nearest_councillor: work out located patients once for the search

Symptom: The search shuffled the patient feed again for each of its steps.
Evidence: The points given to nearest were computed three times, for the search, for the count of hot spots and for the result, each time with the join of patients and accounts behind them.
Fix: The points are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 514 s, shuffle 0.41 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 437 -> 102 MB; at 6 GB of input CPU 1801 -> 1217 s, shuffle 2.64 -> 1.86 GB, spill 2.05 -> 0.00 GB, read 1.76 -> 1.58 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 911 -> 374 MB; with hot keys, at 1 GB of input CPU 572 -> 469 s, shuffle 0.41 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 437 -> 102 MB.

@@ -106,6 +106,7 @@ def nearest(points: DataFrame, places: DataFrame, zone_places: int = ZONE_PLACES
     out = work_dir(spark, "nearest")
     spot = F.concat_ws(" ", "latitude", "longitude")
     points = points.where(on_globe(F.col("latitude"), F.col("longitude"))).select("id", "latitude", "longitude", spot.alias("spot"))
+    points = stage(points, f"{out}/points")  # read for the search, to count hot spots and for the result
     spots = places.where(on_globe(F.col("latitude"), F.col("longitude"))).groupBy("latitude", "longitude").agg(F.min("id").alias("nearest_id"))
     spots = stage(zoned(stage(spots, f"{out}/spots"), zone_places), f"{out}/zoned")
     space = spots.withColumns(_in_space(F.col("latitude"), F.col("longitude")))

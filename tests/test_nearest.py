@@ -77,3 +77,18 @@ def test_far_places_of_a_zone_are_not_compared(spark, monkeypatch):
     assert nearest(spark.createDataFrame(points, SCHEMA), spark.createDataFrame(places, SCHEMA)).count() == 300
     (within, zones), = pairs
     assert within.count() < zones.count() / 2
+
+
+def test_points_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 10.0, 20.0), (1, 10.0, 20.0), (2, 10.0, 20.0), (None, -5.0, 7.5), (4, None, 7.5)]
+    points = spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)
+    got = nearest(points, spark.createDataFrame([(8, 10.0, 21.0), (9, 0.0, 7.0)], SCHEMA)).collect()
+    assert sorted((r.id or 0, r.nearest_id) for r in got) == [(0, 9), (1, 8), (1, 8), (2, 8)]
+    assert computed.value == len(rows)
